@@ -1,0 +1,16 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
+    """Whether a count proves a lookup table small enough to broadcast."""
+    return df.count() <= max_rows
+
+
+def maybe_broadcast(df: DataFrame, broadcast: bool) -> DataFrame:
+    """Hint df for broadcast when its size was checked; otherwise the planner picks a shuffle join."""
+    return F.broadcast(df) if broadcast else df

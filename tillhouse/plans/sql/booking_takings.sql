@@ -1,0 +1 @@
+SELECT * FROM mart_booking_takings

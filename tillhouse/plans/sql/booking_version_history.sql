@@ -1,0 +1 @@
+SELECT * FROM fct_booking_version

@@ -1,0 +1,4 @@
+SELECT b.booking_key, b.platform, b.venue_key, v.venue_name, b.person_key, b.is_cancelled,
+       b.activity_date_local, b.activity_start_local, b.lead_time_days
+FROM fct_booking b JOIN dim_venue v ON v.venue_key = b.venue_key
+WHERE v.is_test = FALSE AND year(b.activity_date_local) = 2025

@@ -1,0 +1,13 @@
+SELECT platform, venue_name, lpad(CAST(hr AS VARCHAR), 2, '0') || ':00' AS busiest_hour, bookings
+FROM (
+    SELECT platform, venue_name, hr, bookings,
+           rank() OVER (PARTITION BY platform, venue_name ORDER BY bookings DESC) AS rk
+    FROM (
+        SELECT v.platform, v.venue_name, hour(b.activity_start_local) AS hr, count(*) AS bookings
+        FROM fct_booking b JOIN dim_venue v ON v.venue_key = b.venue_key
+        WHERE v.is_test = FALSE AND NOT b.is_cancelled AND year(b.activity_date_local) = 2025
+        GROUP BY v.platform, v.venue_name, hr
+    ) h
+) r
+WHERE rk = 1
+ORDER BY platform, venue_name, busiest_hour

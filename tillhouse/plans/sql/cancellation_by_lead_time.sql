@@ -1,0 +1,13 @@
+SELECT platform, lead_time, count(*) AS bookings, count(*) FILTER (WHERE is_cancelled) AS cancelled,
+       CAST(floor((2000 * count(*) FILTER (WHERE is_cancelled) + count(*)) / (2 * count(*))) / 10.0 AS DOUBLE) AS cancel_rate_pct
+FROM (
+    SELECT b.platform, b.is_cancelled,
+           CASE WHEN b.lead_time_days = 0 THEN '1. same day'
+                WHEN b.lead_time_days <= 7 THEN '2. 1-7 days'
+                WHEN b.lead_time_days <= 30 THEN '3. 8-30 days'
+                ELSE '4. 31+ days' END AS lead_time
+    FROM fct_booking b JOIN dim_venue v ON v.venue_key = b.venue_key
+    WHERE v.is_test = FALSE AND year(b.activity_date_local) = 2025
+) q
+GROUP BY platform, lead_time
+ORDER BY platform, lead_time

@@ -1,0 +1,5 @@
+SELECT venue_name, platform, strftime(activity_date_local, '%Y-%m') AS month,
+       CAST(round(sum(net_takings_usd), 2) AS DECIMAL(38,2)) AS net_takings_usd
+FROM mart_booking_takings
+WHERE is_test = FALSE AND year(activity_date_local) = 2025
+GROUP BY venue_name, platform, month

@@ -1,0 +1 @@
+SELECT * FROM money

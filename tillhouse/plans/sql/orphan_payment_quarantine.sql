@@ -1,0 +1 @@
+SELECT * FROM orphan_payments
