@@ -200,3 +200,24 @@ def stage_rates(rates: DataFrame, quote: str = "USD") -> DataFrame:
         F.col("base_ccy").alias("currency"),
         F.col("usd_per_unit").cast("decimal(18,6)").alias("usd_per_unit"),
     )
+
+
+def dedup_audit(extracts: dict[str, DataFrame], staged: dict[str, DataFrame]) -> DataFrame:
+    """Raw and staged row counts of the transaction extracts; the difference is duplicates removed.
+
+    Each side is one count aggregate; the pairs are stacked, never cross joined.
+    """
+    labels = {"reservation_versions": "hopscotch_reservation_versions",
+              "money_movements": "hopscotch_money_movements",
+              "tickets": "apex_tickets", "settlements": "apex_settlements"}
+    parts = []
+    for name, label in labels.items():
+        raw_n = extracts[name].select(F.lit(1).alias("_raw"), F.lit(0).alias("_staged"))
+        staged_n = staged[name].select(F.lit(0).alias("_raw"), F.lit(1).alias("_staged"))
+        parts.append(raw_n.unionByName(staged_n).agg(
+            F.lit(label).alias("tbl"), F.sum("_raw").cast("bigint").alias("raw_rows"),
+            F.sum("_staged").cast("bigint").alias("staged_rows")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -18,18 +18,30 @@ from tillhouse.operators.joins import fits_broadcast
 from tillhouse.settings import Settings
 from tillhouse.sources.extracts import read_extracts
 
-CORE_TABLES = ("dim_venue", "dim_customer", "dim_person", "dim_fx_daily", "fct_booking", "fct_booking_version",
-               "fct_payment", "mart_booking_takings", "orphan_payments")
+# Core tables in dependency order: each is built only from extracts and the tables before it.
+CORE_TABLES = ("dim_venue", "dim_customer", "dim_person", "dim_fx_daily", "fct_booking_version", "fct_booking",
+               "fct_payment", "orphan_payments", "mart_booking_takings")
 
 
 class Model:
     """Staged and core tables of one build."""
 
     def __init__(self, extracts: dict[str, DataFrame], settings: Settings | None = None,
-                 published: dict[str, DataFrame] | None = None):
+                 published: dict[str, DataFrame] | None = None, lookup_sizes: dict[str, bool] | None = None):
         self.extracts = extracts
         self.settings = settings or Settings()
         self.published = dict(published or {})
+        # Results of the lookup-size checks, shareable between models over the same extracts.
+        self.lookup_sizes = lookup_sizes if lookup_sizes is not None else {}
+
+    def with_published(self, published: dict[str, DataFrame]) -> "Model":
+        """The same model with some tables read from storage."""
+        return Model(self.extracts, self.settings, {**self.published, **published}, self.lookup_sizes)
+
+    def _fits(self, name: str, df_builder) -> bool:
+        if name not in self.lookup_sizes:
+            self.lookup_sizes[name] = fits_broadcast(df_builder(), self.settings.broadcast_rows)
+        return self.lookup_sizes[name]
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, settings: Settings | None = None) -> "Model":
@@ -40,21 +52,21 @@ class Model:
         return self.published[name] if name in self.published else build()
 
     # Lookup tables are broadcast only when a count proves them small.
-    @cached_property
+    @property
     def _small_operators(self) -> bool:
-        return fits_broadcast(self.extracts["operators"], self.settings.broadcast_rows)
+        return self._fits("operators", lambda: self.extracts["operators"])
 
-    @cached_property
+    @property
     def _small_sites(self) -> bool:
-        return fits_broadcast(self.extracts["sites"], self.settings.broadcast_rows)
+        return self._fits("sites", lambda: self.extracts["sites"])
 
-    @cached_property
+    @property
     def _small_venues(self) -> bool:
-        return fits_broadcast(self.dim_venue, self.settings.broadcast_rows)
+        return self._fits("dim_venue", lambda: self.dim_venue)
 
-    @cached_property
+    @property
     def _small_rates(self) -> bool:
-        return fits_broadcast(self.dim_fx_daily, self.settings.broadcast_rows)
+        return self._fits("dim_fx_daily", lambda: self.dim_fx_daily)
 
     # Staging
     @cached_property

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators import reports
+from tillhouse.functions.keys import scoped_id
+from tillhouse.operators import quality, reports
 from tillhouse.plans.model import Model
 from tillhouse.settings import Settings
 
@@ -102,3 +103,242 @@ def busiest_start_hour(spark: SparkSession, folder: str, year: int = 2025) -> Da
 def shared_customers(spark: SparkSession, folder: str, year: int = 2025) -> DataFrame:
     """People who booked, at several venues and on both platforms, with and without cancellations."""
     return reports.shared_customers(bookings_in_reporting_year(spark, folder, year), year)
+
+
+
+# Checks
+
+def key_uniqueness_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Surplus rows per core table key."""
+    m = _model(spark, folder)
+    return quality.key_uniqueness_checks(m.dim_venue, m.dim_customer, m.fct_booking, m.fct_booking_version,
+                                         m.fct_payment, m.dim_fx_daily)
+
+
+def referential_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings without venue or customer, and customers of another venue."""
+    m = _model(spark, folder)
+    return quality.referential_checks(m.fct_booking, m.dim_venue, m.dim_customer)
+
+
+def required_value_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Venues without zone or currency, bookings without both clocks, bookings without a rate."""
+    m = _model(spark, folder)
+    return quality.required_value_checks(m.dim_venue, m.fct_booking, m.mart_booking_takings)
+
+
+def time_order_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings made after the activity or cancelled before being made."""
+    return quality.time_order_checks(_model(spark, folder).fct_booking)
+
+
+def currency_agreement_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings in another currency than their venue, payments than their booking."""
+    m = _model(spark, folder)
+    return quality.currency_agreement_checks(m.fct_booking, m.dim_venue, m.fct_payment)
+
+
+def stale_rate_check(spark: SparkSession, folder: str, limit_days: int = 5) -> DataFrame:
+    """Daily rates carried forward longer than the staleness limit."""
+    return quality.stale_rate_check(_model(spark, folder).dim_fx_daily, limit_days)
+
+
+def version_integrity_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps in version numbers, current-version count and status, reinstatements."""
+    m = _model(spark, folder)
+    return quality.version_integrity_checks(m.fct_booking_version, m.fct_booking)
+
+
+def payment_sign_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Wrongly signed payments and bookings refunded more than collected."""
+    m = _model(spark, folder)
+    return quality.payment_sign_checks(m.fct_payment, m.mart_booking_takings)
+
+
+def takings_vs_price_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticket collections against price, live unrefunded reservations against price."""
+    m = _model(spark, folder)
+    s = m.settings
+    return quality.takings_vs_price_checks(m.mart_booking_takings, m.fct_booking, s.versioned_platform,
+                                           s.snapshot_platform)
+
+
+def money_conservation_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether staged money equals ledger plus quarantine."""
+    m = _model(spark, folder)
+    return quality.money_conservation_check(m.staged_movements, m.staged_settlements, m.fct_payment,
+                                            m.orphan_payments)
+
+
+def warning_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined payments and customers without a usable email."""
+    m = _model(spark, folder)
+    return quality.warning_checks(m.orphan_payments, m.dim_customer)
+
+
+# Build, report, gate and exports
+
+def _warehouse(spark: SparkSession, label: str) -> "Warehouse":
+    from tillhouse.plans.warehouse import Warehouse
+    from tillhouse.session import run_folder
+    return Warehouse(spark, run_folder(spark, label))
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """All 28 checks with a status, after publishing the model; writes the dq results table."""
+    wh = _warehouse(spark, "quality")
+    published = wh.publish_core(_model(spark, folder))
+    return wh.write_report(published)
+
+
+def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """The pass message, or a failing job naming the failed error-level checks."""
+    return quality.quality_gate(quality_report(spark, folder))
+
+
+def warehouse_rebuild(spark: SparkSession, folder: str, year: int = 2025) -> DataFrame:
+    """Full rebuild from the nine extracts; returns the quality report of the build."""
+    return _warehouse(spark, "warehouse").rebuild(folder, year)
+
+
+def raw_extract_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the nine extracts as raw text tables with lineage; rows per raw table."""
+    return _warehouse(spark, "raw").land(folder)
+
+
+def row_census(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of every core table and the quarantine after a build."""
+    wh = _warehouse(spark, "census")
+    return wh.row_census(wh.publish_core(_model(spark, folder)))
+
+
+def answers_export(spark: SparkSession, folder: str, year: int = 2025) -> DataFrame:
+    """Write the four answers as headed CSV once the gate passes; rows per answer."""
+    wh = _warehouse(spark, "answers")
+    published = wh.publish_core(_model(spark, folder))
+    wh.gate(wh.write_report(published))
+    return wh.export_answers(published, year)
+
+
+def staging_dedup_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw against staged row counts of the four transaction extracts."""
+    from tillhouse.operators.staging import dedup_audit
+    m = _model(spark, folder)
+    return dedup_audit(m.extracts, {"reservation_versions": m.staged_versions, "money_movements": m.staged_movements,
+                                    "tickets": m.staged_tickets, "settlements": m.staged_settlements})
+
+
+# Staging steps on their own
+
+def clean_customer_emails(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer email of both platforms, raw and cleaned."""
+    m = _model(spark, folder)
+    s = m.settings
+    pat = m.staged_patrons.select(F.lit(s.versioned_platform).alias("platform"),
+                                  F.col("patron_key").cast("string").alias("source_customer_id"), "email_raw", "email")
+    pro = m.staged_profiles.select(F.lit(s.snapshot_platform).alias("platform"),
+                                   scoped_id("site_no", "profile_no").alias("source_customer_id"), "email_raw", "email")
+    return pat.unionByName(pro)
+
+
+def venue_local_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct reservation versions with each instant in UTC and in the operator's wall clock."""
+    from tillhouse.operators.staging import versioned_local_times
+    m = _model(spark, folder)
+    d = versioned_local_times(m.extracts["reservation_versions"], m.extracts["operators"], m._small_operators)
+    return d.select(F.col("reservation_key").cast("bigint").alias("reservation_key"),
+                    F.col("version_seq").cast("int").alias("version_seq"), "activity_start_utc", "activity_start_local",
+                    "booked_at_utc", "booked_at_local", "valid_from_utc", "valid_from_local")
+
+
+def wall_clock_to_utc(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticket wall times read in the site zone and converted to UTC."""
+    from tillhouse.operators.staging import wall_times_to_utc
+    m = _model(spark, folder)
+    t = wall_times_to_utc(m.extracts["tickets"], m.extracts["sites"], m._small_sites)
+    return t.select(F.col("site_no").cast("bigint").alias("site_no"), F.col("ticket_no").cast("bigint").alias("ticket_no"),
+                    "booked_at_local", "booked_at_utc", "activity_start_local", "activity_start_utc",
+                    "cancelled_at_local", "cancelled_at_utc")
+
+
+def parse_iso_instants(spark: SparkSession, folder: str) -> DataFrame:
+    """Movement instants as naive UTC timestamps, offsets honoured."""
+    return _model(spark, folder).staged_movements.select("movement_key", "paid_at_utc")
+
+
+def exact_duplicate_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Settlements with exact repeats counted once; same-key rows that differ both stay."""
+    from tillhouse.operators.staging import SETTLEMENT_COLUMNS, drop_exact_duplicates
+    return drop_exact_duplicates(_model(spark, folder).extracts["settlements"], SETTLEMENT_COLUMNS)
+
+
+def minor_units_to_major(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticket prices converted from minor to major units."""
+    return _model(spark, folder).staged_tickets.select("site_no", "ticket_no", "price_gross")
+
+
+def signed_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Movements as signed amounts with a payment type."""
+    return _model(spark, folder).staged_movements.select("movement_key", "reservation_key", "payment_type", "amount",
+                                                         "currency", "method")
+
+
+def settlement_classification(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct settlements classified as collections or refunds, with the site currency."""
+    return _model(spark, folder).staged_settlements.select("site_no", "settle_no", "ticket_no", "payment_type",
+                                                           "amount", "currency", "method")
+
+
+def staged_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Published rates quoted in USD, typed."""
+    return _model(spark, folder).staged_rates
+
+
+def staged_operators_and_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Both platforms' venue lists, typed and tidied, before keys are added."""
+    m = _model(spark, folder)
+    s = m.settings
+    cols = ["venue_name", "vertical", "currency", "tz", "is_test"]
+    ops = m.staged_operators.select(F.lit(s.versioned_platform).alias("platform"),
+                                    F.col("operator_key").alias("source_id"), *cols)
+    sts = m.staged_sites.select(F.lit(s.snapshot_platform).alias("platform"), F.col("site_no").alias("source_id"), *cols)
+    return ops.unionByName(sts)
+
+
+def inferred_ticket_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Version history of snapshot tickets rebuilt from their final state."""
+    return _model(spark, folder).inferred_versions
+
+
+def fx_calendar_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Every day of the published range crossed with every quoted currency."""
+    from tillhouse.operators.rates import calendar_grid
+    return calendar_grid(_model(spark, folder).staged_rates)
+
+
+def fx_forward_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar grid filled with the last published rate, its date and the days carried."""
+    from tillhouse.operators.rates import calendar_grid, forward_fill
+    r = _model(spark, folder).staged_rates
+    return forward_fill(calendar_grid(r), r).withColumn(
+        "carried_days", F.datediff("rate_date", "published_on").cast("int"))
+
+
+def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every venue, customer, booking and payment key of the extracts, with its source id."""
+    from tillhouse.operators.keys import surrogate_keys as keys
+    m = _model(spark, folder)
+    return keys(m.extracts, m.settings.versioned_platform, m.settings.snapshot_platform)
+
+
+def currency_exponent_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticket prices in major units with each currency's own number of decimals."""
+    from tillhouse.functions.money import minor_to_major_by_currency
+    from tillhouse.operators.joins import maybe_broadcast
+    m = _model(spark, folder)
+    sites = maybe_broadcast(m.staged_sites.select("site_no", "currency"), m._small_sites)
+    t = m.extracts["tickets"].select(F.col("site_no").cast("bigint").alias("site_no"),
+                                     F.col("ticket_no").cast("bigint").alias("ticket_no"),
+                                     F.col("gross_minor").cast("bigint").alias("_minor"))
+    return t.join(sites, "site_no", "left").select(
+        "site_no", "ticket_no", "currency", minor_to_major_by_currency("_minor", "currency").alias("price_gross"))

@@ -1,0 +1,3 @@
+SELECT booking_key, version_no, valid_from_utc, is_cancelled, party_size, CAST(price_gross AS DECIMAL(12,2)) AS price_gross,
+       currency, is_inferred
+FROM versions_all WHERE is_inferred

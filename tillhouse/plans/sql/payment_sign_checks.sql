@@ -1,0 +1,5 @@
+SELECT 'error' AS severity, 'collections positive, refunds negative' AS check_name,
+       (SELECT count(*) FROM fct_payment WHERE (payment_type = 'collection' AND amount <= 0)
+                                           OR (payment_type = 'refund' AND amount >= 0)) AS failures
+UNION ALL SELECT 'error', 'refunds do not exceed collections',
+       (SELECT count(*) FROM mart_booking_takings WHERE refunded > collected)

@@ -1,0 +1,6 @@
+SELECT 'error' AS severity, 'venue has timezone and currency' AS check_name,
+       (SELECT count(*) FROM dim_venue WHERE tz IS NULL OR currency IS NULL) AS failures
+UNION ALL SELECT 'error', 'booking has local activity time',
+       (SELECT count(*) FROM fct_booking WHERE activity_start_local IS NULL OR activity_start_utc IS NULL)
+UNION ALL SELECT 'error', 'FX rate exists for every activity date',
+       (SELECT count(*) FROM mart_booking_takings WHERE fx_rate IS NULL)

@@ -1,0 +1,9 @@
+SELECT 'dim_venue' AS tbl, (SELECT count(*) FROM dim_venue) AS n
+UNION ALL SELECT 'dim_customer', (SELECT count(*) FROM dim_customer)
+UNION ALL SELECT 'dim_person', (SELECT count(*) FROM dim_person)
+UNION ALL SELECT 'dim_fx_daily', (SELECT count(*) FROM dim_fx_daily)
+UNION ALL SELECT 'fct_booking', (SELECT count(*) FROM fct_booking)
+UNION ALL SELECT 'fct_booking_version', (SELECT count(*) FROM fct_booking_version)
+UNION ALL SELECT 'fct_payment', (SELECT count(*) FROM fct_payment)
+UNION ALL SELECT 'mart_booking_takings', (SELECT count(*) FROM mart_booking_takings)
+UNION ALL SELECT 'quarantine.orphan_payments', (SELECT count(*) FROM orphan_payments)

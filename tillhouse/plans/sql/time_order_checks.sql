@@ -1,0 +1,4 @@
+SELECT 'error' AS severity, 'booked before activity' AS check_name,
+       (SELECT count(*) FROM fct_booking WHERE booked_at_utc > activity_start_utc) AS failures
+UNION ALL SELECT 'error', 'cancelled after booked',
+       (SELECT count(*) FROM fct_booking WHERE cancelled_at_utc < booked_at_utc)

@@ -1,0 +1,4 @@
+SELECT 'warn' AS severity, 'payments quarantined (booking not in extract)' AS check_name,
+       (SELECT count(*) FROM orphan_payments) AS failures
+UNION ALL SELECT 'warn', 'customers with no usable email (cannot be matched)',
+       (SELECT count(*) FROM dim_customer WHERE email IS NULL)
