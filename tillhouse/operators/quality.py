@@ -200,24 +200,31 @@ def warning_checks(orphan_payments: DataFrame, dim_customer: DataFrame) -> DataF
     ])
 
 
-def all_checks(model, stale_days: int = 5) -> DataFrame:
-    """The 28 checks over a model's tables."""
+def check_groups(model, stale_days: int = 5) -> dict[str, DataFrame]:
+    """The checks over a model's tables, by group; each group is one small plan."""
     m = model
     s = m.settings
-    return _union([
-        key_uniqueness_checks(m.dim_venue, m.dim_customer, m.fct_booking, m.fct_booking_version, m.fct_payment,
-                              m.dim_fx_daily),
-        referential_checks(m.fct_booking, m.dim_venue, m.dim_customer),
-        required_value_checks(m.dim_venue, m.fct_booking, m.mart_booking_takings),
-        time_order_checks(m.fct_booking),
-        currency_agreement_checks(m.fct_booking, m.dim_venue, m.fct_payment),
-        stale_rate_check(m.dim_fx_daily, stale_days),
-        version_integrity_checks(m.fct_booking_version, m.fct_booking),
-        payment_sign_checks(m.fct_payment, m.mart_booking_takings),
-        takings_vs_price_checks(m.mart_booking_takings, m.fct_booking, s.versioned_platform, s.snapshot_platform),
-        money_conservation_check(m.staged_movements, m.staged_settlements, m.fct_payment, m.orphan_payments),
-        warning_checks(m.orphan_payments, m.dim_customer),
-    ])
+    return {
+        "key_uniqueness": key_uniqueness_checks(m.dim_venue, m.dim_customer, m.fct_booking, m.fct_booking_version,
+                                                m.fct_payment, m.dim_fx_daily),
+        "referential": referential_checks(m.fct_booking, m.dim_venue, m.dim_customer),
+        "required_value": required_value_checks(m.dim_venue, m.fct_booking, m.mart_booking_takings),
+        "time_order": time_order_checks(m.fct_booking),
+        "currency_agreement": currency_agreement_checks(m.fct_booking, m.dim_venue, m.fct_payment),
+        "stale_rate": stale_rate_check(m.dim_fx_daily, stale_days),
+        "version_integrity": version_integrity_checks(m.fct_booking_version, m.fct_booking),
+        "payment_sign": payment_sign_checks(m.fct_payment, m.mart_booking_takings),
+        "takings_vs_price": takings_vs_price_checks(m.mart_booking_takings, m.fct_booking, s.versioned_platform,
+                                                    s.snapshot_platform),
+        "money_conservation": money_conservation_check(m.staged_movements, m.staged_settlements, m.fct_payment,
+                                                       m.orphan_payments),
+        "warning": warning_checks(m.orphan_payments, m.dim_customer),
+    }
+
+
+def all_checks(model, stale_days: int = 5) -> DataFrame:
+    """The 28 checks over a model's tables."""
+    return _union(list(check_groups(model, stale_days).values()))
 
 
 def quality_report(checks: DataFrame) -> DataFrame:
