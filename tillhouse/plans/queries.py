@@ -7,11 +7,13 @@ small, bounded values (the rate calendar's two bounds, lookup-table row counts).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import scoped_id
-from tillhouse.operators import quality, reports
+from tillhouse.operators import analytics, history, monitoring, quality, reports
 from tillhouse.plans.model import Model
 from tillhouse.settings import Settings
 
@@ -342,3 +344,73 @@ def currency_exponent_units(spark: SparkSession, folder: str) -> DataFrame:
                                      F.col("gross_minor").cast("bigint").alias("_minor"))
     return t.join(sites, "site_no", "left").select(
         "site_no", "ticket_no", "currency", minor_to_major_by_currency("_minor", "currency").alias("price_gross"))
+
+
+# Analytics and monitoring
+
+DEFAULT_AS_OF = dt.datetime(2025, 6, 30, 23, 59, 59)
+DEFAULT_NOW = dt.datetime(2026, 1, 31, 0, 0, 0)
+
+
+def venue_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings, cancellations, guests and net takings per venue and local activity date."""
+    m = _model(spark, folder)
+    return analytics.venue_daily_kpis(m.mart_booking_takings, m.fct_booking)
+
+
+def refund_outcome_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings per platform and money outcome, with split payments."""
+    m = _model(spark, folder)
+    return analytics.refund_outcome_profile(m.mart_booking_takings, m.fct_payment)
+
+
+def email_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned emails shared by records with different names."""
+    return analytics.email_name_conflicts(_model(spark, folder).dim_customer)
+
+
+def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar rows covering every local activity and booking date."""
+    return analytics.date_dimension(_model(spark, folder).fct_booking)
+
+
+def product_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct products per platform and vertical with keys and booking counts."""
+    m = _model(spark, folder)
+    return analytics.product_dimension(m.fct_booking, m.dim_venue, m._small_venues)
+
+
+def booking_status_as_of(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Each booking's version as it stood at a UTC instant."""
+    return history.status_as_of(_model(spark, folder).fct_booking_version, as_of)
+
+
+def snapshot_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Real ticket history from the daily ticket change extracts."""
+    from tillhouse.sources.extracts import read_extract
+    return history.snapshot_change_history(read_extract(spark, folder, "ticket_snapshots"))
+
+
+def tenant_freshness(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Per venue, the latest event seen and the whole hours since."""
+    m = _model(spark, folder)
+    s = m.settings
+    return monitoring.tenant_freshness(m.dim_venue, m.staged_versions, m.staged_tickets, m.fct_payment, now,
+                                       s.versioned_platform, s.snapshot_platform)
+
+
+def quarantine_size_and_age(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Count, money and age of quarantined payments per platform."""
+    return monitoring.quarantine_size_and_age(_model(spark, folder).orphan_payments, now)
+
+
+def daily_money_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged money against ledger plus quarantine per venue and local payment date."""
+    m = _model(spark, folder)
+    return monitoring.daily_money_reconciliation(m.all_payments, m.fct_booking, m.dim_venue, m.fct_payment,
+                                                 m.orphan_payments, m._small_venues)
+
+
+def tenant_daily_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Venue-days whose new-booking count is far from the venue's recent mean."""
+    return monitoring.daily_volume_anomalies(_model(spark, folder).fct_booking)

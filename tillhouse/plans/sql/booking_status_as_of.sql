@@ -1,0 +1,4 @@
+SELECT booking_key, version_no, is_cancelled, party_size, price_gross
+FROM fct_booking_version
+WHERE valid_from_utc <= TIMESTAMP '2025-06-30 23:59:59'
+  AND (valid_to_utc IS NULL OR TIMESTAMP '2025-06-30 23:59:59' < valid_to_utc)

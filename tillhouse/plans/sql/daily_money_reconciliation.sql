@@ -1,0 +1,14 @@
+, src AS (
+    SELECT b.venue_key,
+           CASE WHEN b.venue_key IS NULL THEN CAST(p.paid_at_utc AS DATE)
+                ELSE CAST(timezone(v.tz, timezone('UTC', p.paid_at_utc)) AS DATE) END AS pay_date,
+           p.amount AS s, 0 AS l, 0 AS q
+    FROM pay p LEFT JOIN fct_booking b ON b.booking_key = p.booking_key LEFT JOIN dim_venue v ON v.venue_key = b.venue_key
+), stacked AS (
+    SELECT * FROM src
+    UNION ALL SELECT venue_key, CAST(paid_at_local AS DATE), 0, amount, 0 FROM fct_payment
+    UNION ALL SELECT CAST(NULL AS VARCHAR), CAST(paid_at_utc AS DATE), 0, 0, amount FROM orphan_payments
+)
+SELECT venue_key, pay_date, CAST(sum(s) AS DECIMAL(22,2)) AS source_total, CAST(sum(l) AS DECIMAL(22,2)) AS ledger_total,
+       CAST(sum(q) AS DECIMAL(22,2)) AS quarantine_total, CAST(sum(s) - sum(l) - sum(q) AS DECIMAL(22,2)) AS difference
+FROM stacked GROUP BY venue_key, pay_date

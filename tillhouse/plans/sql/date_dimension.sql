@@ -1,0 +1,9 @@
+SELECT CAST(d AS DATE) AS date, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+       CAST(day(d) AS INTEGER) AS day, CAST(isodow(d) AS INTEGER) AS iso_weekday, strftime(d, '%Y-%m') AS month_label,
+       isodow(d) >= 6 AS is_weekend
+FROM (
+    SELECT unnest(generate_series(
+        least(min(activity_date_local), min(CAST(booked_at_local AS DATE)))::TIMESTAMP,
+        greatest(max(activity_date_local), max(CAST(booked_at_local AS DATE)))::TIMESTAMP, INTERVAL 1 DAY)) AS d
+    FROM fct_booking
+)

@@ -1,0 +1,3 @@
+SELECT md5(b.platform || '|product|' || b.product) AS product_key, b.platform, v.vertical, b.product, count(*) AS bookings
+FROM fct_booking b JOIN dim_venue v ON v.venue_key = b.venue_key
+GROUP BY b.platform, v.vertical, b.product

@@ -1,0 +1,4 @@
+SELECT platform, count(*) AS payments, CAST(sum(amount) AS DECIMAL(22,2)) AS amount_total,
+       min(paid_at_utc) AS oldest_paid_at_utc,
+       CAST(floor(epoch(TIMESTAMP '2026-01-31 00:00:00' - min(paid_at_utc)) / 86400) AS BIGINT) AS max_age_days
+FROM orphan_payments GROUP BY platform

@@ -1,0 +1,17 @@
+, coll AS (
+    SELECT booking_key, count(*) FILTER (WHERE payment_type = 'collection') AS n FROM fct_payment GROUP BY booking_key
+)
+SELECT platform, outcome, count(*) AS bookings, count(*) FILTER (WHERE n > 1) AS split_payments
+FROM (
+    SELECT t.platform, c.n,
+           CASE WHEN t.is_cancelled AND t.refunded = 0 THEN 'cancelled, nothing refunded'
+                WHEN t.is_cancelled AND t.refunded > 0 AND t.refunded < t.collected THEN 'cancelled, part refunded'
+                WHEN t.is_cancelled AND t.collected > 0 AND t.refunded >= t.collected THEN 'cancelled, fully refunded'
+                WHEN t.is_cancelled AND t.collected = 0 THEN 'cancelled, unpaid'
+                WHEN t.is_cancelled THEN 'cancelled, other'
+                WHEN t.refunded > 0 THEN 'live, refund given'
+                WHEN t.collected = 0 THEN 'live, unpaid'
+                ELSE 'live, paid' END AS outcome
+    FROM mart_booking_takings t LEFT JOIN coll c ON c.booking_key = t.booking_key
+) x
+GROUP BY platform, outcome

@@ -1,0 +1,18 @@
+, daily AS (
+    SELECT venue_key, CAST(booked_at_local AS DATE) AS booking_date, count(*) AS n
+    FROM fct_booking WHERE booked_at_local IS NOT NULL GROUP BY venue_key, booking_date
+), spans AS (
+    SELECT venue_key, min(booking_date) AS lo, max(booking_date) AS hi FROM daily GROUP BY venue_key
+), days AS (
+    SELECT venue_key, CAST(unnest(generate_series(lo::TIMESTAMP, hi::TIMESTAMP, INTERVAL 1 DAY)) AS DATE) AS booking_date FROM spans
+), scored AS (
+    SELECT d.venue_key, d.booking_date, CAST(coalesce(x.n, 0) AS BIGINT) AS bookings,
+           avg(coalesce(x.n, 0)) OVER (PARTITION BY d.venue_key ORDER BY d.booking_date
+                                       ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS baseline
+    FROM days d LEFT JOIN daily x ON x.venue_key = d.venue_key AND x.booking_date = d.booking_date
+)
+SELECT venue_key, booking_date, bookings, baseline,
+       CASE WHEN baseline <> 0 THEN bookings / baseline END AS ratio
+FROM scored
+WHERE (CASE WHEN baseline <> 0 THEN bookings / baseline END) < 0.25
+   OR (CASE WHEN baseline <> 0 THEN bookings / baseline END) > 4

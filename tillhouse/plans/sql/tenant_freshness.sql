@@ -1,0 +1,10 @@
+, ev AS (
+    SELECT md5('hopscotch|operator|' || operator_key) AS venue_key, valid_from_utc AS t FROM ver
+    UNION ALL SELECT md5('apex|site|' || site_no), greatest(booked_at_utc, cancelled_at_utc) FROM tk
+    UNION ALL SELECT venue_key, paid_at_utc FROM fct_payment
+), last AS (
+    SELECT venue_key, max(t) AS last_event_utc FROM ev GROUP BY venue_key
+)
+SELECT v.venue_key, l.last_event_utc,
+       CAST(floor(epoch(TIMESTAMP '2026-01-31 00:00:00' - l.last_event_utc) / 3600) AS BIGINT) AS hours_since
+FROM dim_venue v LEFT JOIN last l ON l.venue_key = v.venue_key

@@ -1,0 +1,6 @@
+SELECT t.venue_key, t.activity_date_local, count(*) AS bookings, count(*) FILTER (WHERE t.is_cancelled) AS cancelled,
+       CAST(coalesce(sum(b.party_size) FILTER (WHERE NOT t.is_cancelled), 0) AS BIGINT) AS guests,
+       CAST(sum(t.net_takings) AS DECIMAL(22,2)) AS net_takings,
+       CASE WHEN count(t.fx_rate) = count(*) THEN CAST(round(sum(t.net_takings_usd), 2) AS DECIMAL(38,2)) END AS net_takings_usd
+FROM mart_booking_takings t LEFT JOIN fct_booking b ON b.booking_key = t.booking_key
+GROUP BY t.venue_key, t.activity_date_local
