@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import scoped_id
-from tillhouse.operators import analytics, history, monitoring, quality, reports
+from tillhouse.operators import analytics, estimates, history, monitoring, privacy, quality, reports
 from tillhouse.plans.model import Model
 from tillhouse.settings import Settings
 
@@ -414,3 +414,61 @@ def daily_money_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def tenant_daily_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Venue-days whose new-booking count is far from the venue's recent mean."""
     return monitoring.daily_volume_anomalies(_model(spark, folder).fct_booking)
+
+
+# Estimates
+
+def approx_people_per_venue_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct people per venue and local activity month."""
+    return estimates.people_per_venue_month(_model(spark, folder).fct_booking)
+
+
+def approx_lead_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median and 90th percentile of lead time per venue."""
+    return estimates.lead_time_quantiles(_model(spark, folder).fct_booking)
+
+
+def approx_net_takings_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated quartiles of USD net takings per booking, per platform and vertical."""
+    m = _model(spark, folder)
+    return estimates.net_takings_quantiles(m.mart_booking_takings, m.dim_venue, m._small_venues)
+
+
+def approx_busy_hours_by_vertical(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of live bookings per local start hour and vertical."""
+    m = _model(spark, folder)
+    return estimates.busy_hours_by_vertical(m.fct_booking, m.dim_venue, m._small_venues)
+
+
+# Personal data and schemas
+
+def _token_secret(spark: SparkSession, secret: str | None) -> str:
+    if secret:
+        return secret
+    configured = spark.conf.get("tillhouse.email_token_key", None)
+    if configured:
+        return configured
+    # Without a configured key, tokens are only comparable within this run.
+    import secrets
+    return secrets.token_hex(32)
+
+
+def pseudonymous_person_keys(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """Keyed HMAC tokens of cleaned emails per customer record, for matching without addresses.
+
+    The key is the argument, else the session setting tillhouse.email_token_key, else a
+    random key for this run only.
+    """
+    return privacy.email_tokens(_model(spark, folder).dim_customer, _token_secret(spark, secret))
+
+
+def personal_data_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer records after applying the erasure requests."""
+    from tillhouse.sources.extracts import read_extract
+    return privacy.apply_erasure(_model(spark, folder).dim_customer, read_extract(spark, folder, "erasure_requests"))
+
+
+def source_schema_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """Each extract's columns against the expected ones: ok, added, missing or retyped."""
+    from tillhouse.operators.schema_contract import schema_status
+    return schema_status(spark, _model(spark, folder).extracts)

@@ -1,0 +1,6 @@
+, c AS (
+    SELECT v.vertical, CAST(hour(b.activity_start_local) AS INTEGER) AS hour, count(*) AS n
+    FROM fct_booking b JOIN dim_venue v ON v.venue_key = b.venue_key
+    WHERE NOT b.is_cancelled GROUP BY v.vertical, hour
+)
+SELECT vertical, hour, n / sum(n) OVER (PARTITION BY vertical) AS share FROM c
