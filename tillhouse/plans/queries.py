@@ -472,3 +472,22 @@ def source_schema_contract(spark: SparkSession, folder: str) -> DataFrame:
     """Each extract's columns against the expected ones: ok, added, missing or retyped."""
     from tillhouse.operators.schema_contract import schema_status
     return schema_status(spark, _model(spark, folder).extracts)
+
+
+# Cancellation risk
+
+RISK_CUTOFF = dt.date(2025, 10, 1)
+
+
+def cancellation_risk_model(spark: SparkSession, folder: str, cutoff: dt.date = RISK_CUTOFF) -> DataFrame:
+    """Cancellation probability of every booking with activity on or after the cutoff.
+
+    The model is trained on earlier bookings; it and its holdout AUC are kept in this run's
+    folder for later scoring.
+    """
+    from tillhouse.operators import risk
+    from tillhouse.session import run_folder
+    m = _model(spark, folder)
+    features = risk.booking_features(m.fct_booking, m.fct_booking_version, m.dim_venue, m._small_venues)
+    scored, _ = risk.train_and_score(features, cutoff, run_folder(spark, "cancellation-model"))
+    return scored
