@@ -25,14 +25,16 @@ def conform_payments(staged_movements: DataFrame, staged_settlements: DataFrame,
         F.lit(versioned).alias("platform"),
         F.col("movement_key").cast("string").alias("source_payment_id"),
         F.col("reservation_key").cast("string").alias("source_booking_id"),
-        "payment_type", "amount", "currency", "method", "memo", "paid_at_utc")
+        "payment_type", "amount", "currency", "method", "memo", "paid_at_utc",
+        *(["row_hash"] if "row_hash" in staged_movements.columns else []))
     sett = staged_settlements.select(
         source_key(snapshot, "settlement", "settle_no", scope="site_no").alias("payment_key"),
         source_key(snapshot, "ticket", "ticket_no", scope="site_no").alias("booking_key"),
         F.lit(snapshot).alias("platform"),
         scoped_id("site_no", "settle_no").alias("source_payment_id"),
         scoped_id("site_no", "ticket_no").alias("source_booking_id"),
-        "payment_type", "amount", "currency", "method", F.lit(None).cast("string").alias("memo"), "paid_at_utc")
+        "payment_type", "amount", "currency", "method", F.lit(None).cast("string").alias("memo"), "paid_at_utc",
+        *(["row_hash"] if "row_hash" in staged_settlements.columns else []))
     return mov.unionByName(sett)
 
 

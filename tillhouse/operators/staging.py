@@ -21,6 +21,16 @@ VERSION_COLUMNS = [c for c, _ in EXPECTED_COLUMNS["reservation_versions"]]
 SETTLEMENT_COLUMNS = [c for c, _ in EXPECTED_COLUMNS["settlements"]]
 
 
+def row_hash(columns: list[str]):
+    """MD5 of a row's source columns as JSON: the identity of a source row, NULLs included."""
+    return F.md5(F.to_json(F.struct(*columns)))
+
+
+def _carried(df: DataFrame) -> list[str]:
+    # A row hash added before staging travels with the row.
+    return ["row_hash"] if "row_hash" in df.columns else []
+
+
 def drop_exact_duplicates(df: DataFrame, columns: list[str]) -> DataFrame:
     """Rows equal in every listed column count once; NULLs compare equal.
 
@@ -141,6 +151,7 @@ def stage_movements(movements: DataFrame) -> DataFrame:
         F.lower("rail").alias("method"),
         F.col("memo"),
         parse_instant("moved_ts").alias("paid_at_utc"),
+        *_carried(movements),
     )
 
 
@@ -175,8 +186,11 @@ def stage_tickets(tickets: DataFrame, sites: DataFrame, broadcast: bool = False)
 
 
 def stage_settlements(settlements: DataFrame, sites: DataFrame, broadcast: bool = False) -> DataFrame:
-    """Settlements: deduplicated, classified by sign, the site's currency, both clocks."""
-    d = drop_exact_duplicates(settlements, SETTLEMENT_COLUMNS)
+    """Settlements: deduplicated, classified by sign, the site's currency, both clocks.
+
+    Rows that carry a row hash are left for the consumer to deduplicate by it.
+    """
+    d = settlements if _carried(settlements) else drop_exact_duplicates(settlements, SETTLEMENT_COLUMNS)
     d = d.join(_site_zones(sites, broadcast), F.col("site_no").cast("bigint") == F.col("_site"), "left")
     amount = F.col("settle_value").cast("decimal(12,2)")
     paid = parse_wall("settle_local")
@@ -190,6 +204,7 @@ def stage_settlements(settlements: DataFrame, sites: DataFrame, broadcast: bool
         F.lower("instrument").alias("method"),
         paid.alias("paid_at_local"),
         local_to_utc(paid, "_tz").alias("paid_at_utc"),
+        *_carried(d),
     )
 
 
