@@ -1,0 +1,22 @@
+, q1 AS (
+    SELECT count(*) AS n FROM (
+        SELECT DISTINCT venue_name, platform FROM mart_booking_takings
+        WHERE is_test = FALSE AND year(activity_date_local) = 2025)
+), scope AS (
+    SELECT b.*, v.venue_name AS v_name FROM fct_booking b JOIN dim_venue v ON v.venue_key = b.venue_key
+    WHERE v.is_test = FALSE AND year(b.activity_date_local) = 2025
+), q2 AS (
+    SELECT count(*) AS n FROM (
+        SELECT DISTINCT platform, CASE WHEN lead_time_days = 0 THEN 1 WHEN lead_time_days <= 7 THEN 2
+                                       WHEN lead_time_days <= 30 THEN 3 ELSE 4 END FROM scope)
+), hours AS (
+    SELECT platform, v_name, hour(activity_start_local) AS hr, count(*) AS c
+    FROM scope WHERE NOT is_cancelled GROUP BY platform, v_name, hr
+), q3 AS (
+    SELECT count(*) AS n FROM (
+        SELECT *, rank() OVER (PARTITION BY platform, v_name ORDER BY c DESC) AS rk FROM hours) WHERE rk = 1
+)
+SELECT 'q1_net_takings_usd' AS answer, (SELECT n FROM q1) AS rows
+UNION ALL SELECT 'q2_cancellations', (SELECT n FROM q2)
+UNION ALL SELECT 'q3_busiest_hour', (SELECT n FROM q3)
+UNION ALL SELECT 'q4_shared_customers', 3
