@@ -8,32 +8,39 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO 8601 date-time with an optional 'Z' or numeric offset; fractional seconds optional.
-_INSTANT = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)(Z|[+-]\d{2}(?::?\d{2})?)?$"
+# The naive timestamp of the Unix epoch, to which an instant's microseconds are added.
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _has_offset(text: Column) -> Column:
+    # 'Z', or a sign before '+HH', '+HHMM' or '+HH:MM' at the end; cheaper than a regular expression.
+    signs = ("+", "-")
+    return ((F.substring(text, -1, 1) == "Z") | F.substring(text, -3, 1).isin(*signs)
+            | F.substring(text, -5, 1).isin(*signs) | F.substring(text, -6, 1).isin(*signs))
+
+
 def parse_instant(c: Column | str) -> Column:
     """Read ISO 8601 text as a naive UTC timestamp, subtracting any explicit offset.
 
     'Z' and a missing offset both mean UTC. Fractional seconds are kept to the microsecond.
-    NULL gives NULL; text that is not an instant fails the job instead of becoming NULL.
+    The text is read as an instant and its microseconds since the epoch are added to the
+    naive epoch, so the result does not depend on the session time zone. NULL gives NULL;
+    text that is not an instant fails the job instead of becoming NULL.
     """
     text = _col(c)
-    body = F.regexp_extract(text, _INSTANT, 1)
-    zone = F.regexp_extract(text, _INSTANT, 2)
-    digits = F.regexp_replace(zone, "[^0-9]", "")
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    hours = F.when(F.length(digits) >= 2, F.substring(digits, 1, 2).cast("int")).otherwise(F.lit(0))
-    minutes = F.when(F.length(digits) == 4, F.substring(digits, 3, 2).cast("int")).otherwise(F.lit(0))
-    wall = F.to_timestamp_ntz(F.when(body != "", body))
-    utc = wall - F.make_dt_interval(F.lit(0), sign * hours, sign * minutes, F.lit(0))
+    absolute = F.when(_has_offset(text), text).otherwise(F.concat(text, F.lit("Z")))
+    instant = F.try_to_timestamp(absolute)
+    micros = F.unix_micros(instant)
+    utc = F.expr(_EPOCH) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0),
+                                              (micros / F.lit(1_000_000)).cast("decimal(18,6)"))
     return (
         F.when(text.isNull(), F.lit(None).cast("timestamp_ntz"))
-        .when(wall.isNull(), F.raise_error(F.concat(F.lit("not an ISO 8601 instant: "), text)).cast("timestamp_ntz"))
+        .when(instant.isNull() | ~F.substring(text, 11, 1).isin("T", " "),
+              F.raise_error(F.concat(F.lit("not an ISO 8601 instant: "), text)).cast("timestamp_ntz"))
         .otherwise(utc)
     )
 
