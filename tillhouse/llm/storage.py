@@ -1,0 +1,13 @@
+"""Cutting lineage in the cluster's shared checkpoint folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tillhouse.session import shared_root
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The frame's rows, kept in the shared checkpoint folder, so that a lost executor costs nothing."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
