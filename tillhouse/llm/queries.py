@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import bpe, imatch, packing, simhash, token_counts, vector_search
+from tillhouse.llm import bpe, imatch, packing, simhash, token_counts, toxicity, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,3 +47,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of all documents, and which have more than 512."""
     counts = token_counts.count_tokens(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity scores of all documents, learned from those that are not held out."""
+    return toxicity.score_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
