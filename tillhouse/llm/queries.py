@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import bpe, imatch, packing, simhash, token_counts, toxicity, vector_search
+from tillhouse.llm import bpe, imatch, packing, quality, simhash, token_counts, toxicity, vector_search
+from tillhouse.llm import personal_data as personal_data_spans
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,3 +53,13 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity scores of all documents, learned from those that are not held out."""
     return toxicity.score_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality scores of all documents, learned from heuristic votes alone."""
+    return quality.score_documents(_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Emails, IP addresses, card and phone numbers in all documents."""
+    return personal_data_spans.find_personal_data(_table(spark, folder, "documents"))

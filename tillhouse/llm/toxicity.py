@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.logistic import fit, predict
+
 # Words known without any labels, with the weight of a plain match.
 INSULTS = ["idiot", "moron", "stupid", "imbecile", "worthless", "pathetic", "scum", "disgusting", "loser", "dumbass"]
 THREATS = ["kill", "murder", "strangle", "stab", "shoot", "beat", "hurt", "destroy"]
@@ -102,16 +104,6 @@ def learn_insults(labelled: DataFrame, least_documents: int = 3, least_weight: f
     return {r.stem: r.weight for r in kept.select("stem", "weight").collect()}
 
 
-def _fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, rounds: int = 25) -> np.ndarray:
-    """Logistic regression by Newton steps; the last weight is the constant."""
-    x = np.column_stack([x, np.ones(len(x))])
-    w = np.zeros(x.shape[1])
-    for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(w)), x.T @ (p - y) + ridge * w)
-    return w
-
-
 def toxicity_score(labelled: DataFrame, sample: int = 10_000):
     """A column function text -> score from 0 to 1, higher for texts that are likelier toxic.
 
@@ -136,13 +128,13 @@ def toxicity_score(labelled: DataFrame, sample: int = 10_000):
 
     taught = labelled.where(turn % 2 == 1).select(measure("text").alias("x"), "toxic").toPandas()
     if taught["toxic"].nunique() == 2:
-        curve = _fit(np.stack(taught["x"].to_numpy()), taught["toxic"].to_numpy(float))
+        curve = fit(np.stack(taught["x"].to_numpy()), taught["toxic"].to_numpy(float))
     else:
         curve = np.array([1.0, 0.0, 0.0, 0.0, -PRIOR_WEIGHT / 2])
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(1 / (1 + np.exp(-np.clip(measured(texts) @ curve[:4] + curve[4], -30, 30))))
+        return pd.Series(predict(measured(texts), curve))
 
     return lambda text: score(F.coalesce(text, F.lit("")))
 
