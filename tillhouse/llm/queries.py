@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import bpe, imatch, packing, quality, simhash, token_counts, toxicity, vector_search
+from tillhouse.llm import bpe, imatch, main_text, packing, quality, simhash, token_counts, toxicity, vector_search
 from tillhouse.llm import personal_data as personal_data_spans
 
 
@@ -63,3 +63,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Emails, IP addresses, card and phone numbers in all documents."""
     return personal_data_spans.find_personal_data(_table(spark, folder, "documents"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of all web pages."""
+    return main_text.extract_main_text(_table(spark, folder, "pages"))
