@@ -53,11 +53,14 @@ def _from_planes(data: bytes, n: int) -> np.ndarray:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """As ``numbered``, each with a name that a repeated run of the task gives again."""
+    """As ``numbered``, each with a number that a repeated run of the task gives again.
+
+    The number holds the task, the block's place in it and, as a guard against changed input, its size.
+    """
     task, n = TaskContext.get().partitionId(), 0
     for batch in batches:
         for keys, counts, codes, words in numbered(batch):
-            yield f"{task}-{n}-{len(codes)}-{len(words)}", keys, counts, codes, words
+            yield task << 38 | n << 18 | (len(codes) + len(words)) % (1 << 18), keys, counts, codes, words
             n += 1
 
 
@@ -68,7 +71,7 @@ def map_words(docs: DataFrame, encode: Callable[[list[str]], list[bytes]],
     ``docs`` has the columns doc_id and words (array of strings). ``encode`` gives each word's
     value as bytes. ``fields`` and ``types`` describe what ``assemble`` returns, as DDL and as an
     Arrow schema. Blocks are made twice, once for their words and once for the documents, which
-    costs time but no storage; names that disagree stop the job.
+    costs time but no storage; numbers that disagree stop the job.
     """
     docs = docs.select("doc_id", "words")
 
@@ -77,7 +80,7 @@ def map_words(docs: DataFrame, encode: Callable[[list[str]], list[bytes]],
             for at in range(0, len(words), 50_000):
                 part = words.slice(at, 50_000)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([block]).take(pa.array(np.zeros(len(part), np.int32))),
+                    [pa.array(np.full(len(part), block, np.int64)),
                      pa.array(np.arange(at, at + len(part), dtype=np.int32)), part], ["block", "n", "word"])
 
     def codes_of(batches):
@@ -108,8 +111,8 @@ def map_words(docs: DataFrame, encode: Callable[[list[str]], list[bytes]],
                         schema=pa.schema([pa.field("doc_id", pa.int64()), *types]))
 
     # Sorted, a partition's equal words stand together, so each is encoded once.
-    values = (docs.mapInArrow(words_of, "block string, n int, word string").repartition("word")
-              .sortWithinPartitions("word").mapInArrow(values_of, "block string, n int, value binary"))
-    codes = docs.mapInArrow(codes_of, "block string, ids array<bigint>, counts array<bigint>, codes binary")
+    values = (docs.mapInArrow(words_of, "block bigint, n int, word string").repartition("word")
+              .sortWithinPartitions("word").mapInArrow(values_of, "block bigint, n int, value binary"))
+    codes = docs.mapInArrow(codes_of, "block bigint, ids array<bigint>, counts array<bigint>, codes binary")
     return codes.groupBy("block").cogroup(values.groupBy("block")).applyInArrow(
         documents_of, f"doc_id bigint, {fields}")

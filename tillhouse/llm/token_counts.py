@@ -63,11 +63,11 @@ def count_tokens(docs: DataFrame, vocabulary_path: str) -> DataFrame:
                 n = count_merged(raw, ranks)
             else:  # also a text that came in one piece
                 n = sum(1 if p in specials else sum(count_merged(w.encode(), ranks) for w in split(p)) for p in whole(word))
-            out.append(np.array([len(raw), n], "<i8").tobytes())
+            out.append(np.array([len(raw), n], "<u4").tobytes())
         return out
 
     def total(codes, values):
-        found = np.frombuffer(b"".join([values[c] for c in codes.tolist()]), "<i8").reshape(-1, 2).sum(axis=0)
+        found = np.frombuffer(b"".join([values[c] for c in codes.tolist()]), "<u4").reshape(-1, 2).sum(axis=0, dtype=np.int64)
         return int(found[0]), int(found[1])
 
     words = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"),
