@@ -52,6 +52,21 @@ def _from_planes(data: bytes, n: int) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(4, n).T).view("<u4").reshape(-1)
 
 
+def _pack(numbers: np.ndarray, values: list[bytes]) -> tuple[int, bytes]:
+    """Numbered values in one compressed piece, with its full size."""
+    raw = b"".join([np.array([len(values)], "<u4").tobytes(), numbers.astype("<u4").tobytes(),
+                    np.array([len(v) for v in values], "<u4").tobytes(), *values])
+    return len(raw), pa.compress(raw, "zstd", asbytes=True)
+
+
+def _unpack(size: int, packed: bytes) -> Iterator[tuple[int, bytes]]:
+    raw = pa.decompress(packed, size, "zstd", asbytes=True)
+    n = int(np.frombuffer(raw, "<u4", 1)[0])
+    numbers, sizes = np.frombuffer(raw, "<u4", 2 * n, 4).reshape(2, n)
+    ends = 4 + 8 * n + np.cumsum(sizes, dtype=np.int64)
+    return zip(numbers.tolist(), [raw[a:b] for a, b in zip((ends - sizes).tolist(), ends.tolist())])
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """As ``numbered``, each with a number that a repeated run of the task gives again.
 
@@ -65,7 +80,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def map_words(docs: DataFrame, encode: Callable[[list[str]], list[bytes]],
-              assemble: Callable[[np.ndarray, list[bytes]], tuple], fields: str, types: pa.Schema) -> DataFrame:
+              assemble: Callable[[np.ndarray, dict[int, bytes]], tuple], fields: str, types: pa.Schema) -> DataFrame:
     """Per document, ``assemble(word numbers, values)`` over values worked out once per distinct word.
 
     ``docs`` has the columns doc_id and words (array of strings). ``encode`` gives each word's
@@ -93,16 +108,22 @@ def map_words(docs: DataFrame, encode: Callable[[list[str]], list[bytes]],
     def values_of(batches):
         for batch in batches:
             found = batch.column(2).dictionary_encode()
-            values = pa.array(encode(found.dictionary.to_pylist()), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), values.take(found.indices)],
-                                             ["block", "n", "value"])
+            values, codes = encode(found.dictionary.to_pylist()), found.indices.to_numpy()
+            blocks, numbers = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            order = np.argsort(blocks, kind="stable")
+            own, starts = np.unique(blocks[order], return_index=True)
+            packed = [_pack(numbers[rows], [values[c] for c in codes[rows].tolist()]) for rows in np.split(order, starts[1:]) if len(rows)]
+            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array([p[0] for p in packed], pa.int64()),
+                                              pa.array([p[1] for p in packed], pa.binary())], ["block", "size", "packed"])
 
     def documents_of(left: pa.Table, right: pa.Table) -> pa.Table:
         if left.num_rows != 1:
             raise RuntimeError("the input's rows changed between two reads")
         ids, counts, codes = (left.column(c)[0] for c in ("ids", "counts", "codes"))
         counts = np.array(counts.as_py(), np.int64)
-        values: list[bytes] = right.sort_by("n").column("value").to_pylist()
+        values: dict[int, bytes] = {}
+        for size, packed in zip(right.column("size").to_pylist(), right.column("packed").to_pylist()):
+            values.update(_unpack(size, packed))
         ends = np.cumsum(counts)
         codes = _from_planes(codes.as_py(), int(counts.sum()))
         rows = [assemble(codes[e - c:e], values) for c, e in zip(counts, ends)]
@@ -112,7 +133,7 @@ def map_words(docs: DataFrame, encode: Callable[[list[str]], list[bytes]],
 
     # Sorted, a partition's equal words stand together, so each is encoded once.
     values = (docs.mapInArrow(words_of, "block bigint, n int, word string").repartition("word")
-              .sortWithinPartitions("word").mapInArrow(values_of, "block bigint, n int, value binary"))
+              .sortWithinPartitions("word").mapInArrow(values_of, "block bigint, size bigint, packed binary"))
     codes = docs.mapInArrow(codes_of, "block bigint, ids array<bigint>, counts array<bigint>, codes binary")
     return codes.groupBy("block").cogroup(values.groupBy("block")).applyInArrow(
         documents_of, f"doc_id bigint, {fields}")
