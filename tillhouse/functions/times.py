@@ -5,6 +5,8 @@ All results are TIMESTAMP_NTZ and none depends on the session time zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -73,3 +75,10 @@ def local_to_utc(ts_local: Column | str, tz: Column | str) -> Column:
     plain = F.convert_timezone(zone, F.lit("UTC"), wall)
     later = F.convert_timezone(zone, F.lit("UTC"), wall + day) - day
     return F.when(utc_to_local(later, zone) == wall, later).otherwise(plain)
+
+
+def utc_instant(t: dt.datetime) -> Column:
+    """A literal for a UTC instant, the same in every session time zone."""
+    if t.tzinfo is not None:
+        t = t.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import fold_name
-from tillhouse.operators.joins import maybe_broadcast
 
 
 def venue_daily_kpis(mart: DataFrame, fct_booking: DataFrame) -> DataFrame:
@@ -79,9 +78,9 @@ def date_dimension(fct_booking: DataFrame) -> DataFrame:
         (iso >= 6).alias("is_weekend"))
 
 
-def product_dimension(fct_booking: DataFrame, dim_venue: DataFrame, broadcast_venues: bool = False) -> DataFrame:
+def product_dimension(fct_booking: DataFrame, dim_venue: DataFrame) -> DataFrame:
     """Distinct products booked per platform and vertical, with a key and a booking count."""
-    venues = maybe_broadcast(dim_venue.select("venue_key", "vertical"), broadcast_venues)
+    venues = dim_venue.select("venue_key", "vertical")
     j = fct_booking.select("venue_key", "platform", "product").join(venues, "venue_key")
     g = j.groupBy("platform", "vertical", "product").agg(F.count(F.lit(1)).alias("bookings"))
     key = F.md5(F.concat(F.col("platform"), F.lit("|product|"), F.col("product")))

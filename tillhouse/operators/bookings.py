@@ -108,17 +108,22 @@ def ticket_bookings(staged_tickets: DataFrame, snapshot: str = "apex") -> DataFr
         F.when(F.col("is_cancelled"), F.lit(2)).otherwise(F.lit(1)).cast("bigint").alias("version_count"))
 
 
-def conform_bookings(reservations: DataFrame, tickets: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """Both platforms' bookings with matched person, local activity date and lead time.
+def conform_bookings(reservations: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Both platforms' bookings with local activity date and lead time.
 
     Lead time is the difference of local calendar dates, so a booking at 23:50 for 00:10 the
     next day has a lead time of one day.
     """
     b = reservations.select(*BOOKING_COLUMNS).unionByName(tickets.select(*BOOKING_COLUMNS))
-    people = dim_customer.select("customer_key", "person_key")
-    b = b.join(people, "customer_key", "left")
     activity_date = F.to_date("activity_start_local")
     return b.select(
-        *BOOKING_COLUMNS, "person_key",
+        *BOOKING_COLUMNS,
         activity_date.alias("activity_date_local"),
         F.datediff(activity_date, F.to_date("booked_at_local")).cast("bigint").alias("lead_time_days"))
+
+
+def match_people(bookings: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Adds the person behind each booking's customer record."""
+    people = dim_customer.select("customer_key", "person_key")
+    return bookings.join(people, "customer_key", "left").select(
+        *BOOKING_COLUMNS, "person_key", "activity_date_local", "lead_time_days")

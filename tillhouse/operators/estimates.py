@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import maybe_broadcast
 
 # Sketch size (log2 of buckets) for distinct counts: relative standard error about 0.8%, and
 # small sets are counted exactly from their list of hashed values.
@@ -35,9 +34,9 @@ def lead_time_quantiles(fct_booking: DataFrame) -> DataFrame:
                     F.col("_q")[1].cast("bigint").alias("p90_days"))
 
 
-def net_takings_quantiles(mart: DataFrame, dim_venue: DataFrame, broadcast_venues: bool = False) -> DataFrame:
+def net_takings_quantiles(mart: DataFrame, dim_venue: DataFrame) -> DataFrame:
     """Estimated quartiles of USD net takings per booking, per platform and vertical."""
-    venues = maybe_broadcast(dim_venue.select("venue_key", "vertical"), broadcast_venues)
+    venues = dim_venue.select("venue_key", "vertical")
     t = mart.where(F.col("net_takings_usd").isNotNull()).join(venues, "venue_key")
     q = F.percentile_approx(F.col("net_takings_usd").cast("double"), [0.25, 0.5, 0.75], PERCENTILE_ACCURACY)
     g = t.groupBy("platform", "vertical").agg(F.count(F.lit(1)).alias("bookings"), q.alias("_q"))
@@ -45,13 +44,13 @@ def net_takings_quantiles(mart: DataFrame, dim_venue: DataFrame, broadcast_venue
                     F.col("_q")[2].alias("q75"))
 
 
-def busy_hours_by_vertical(fct_booking: DataFrame, dim_venue: DataFrame, broadcast_venues: bool = False) -> DataFrame:
+def busy_hours_by_vertical(fct_booking: DataFrame, dim_venue: DataFrame) -> DataFrame:
     """Share of live bookings starting in each local hour, per vertical.
 
     Counting per vertical and hour is already cheap: the grouped counts combine on each
     executor and at most 24 rows per vertical cross the shuffle, so the shares are exact.
     """
-    venues = maybe_broadcast(dim_venue.select("venue_key", "vertical"), broadcast_venues)
+    venues = dim_venue.select("venue_key", "vertical")
     live = fct_booking.where(~F.col("is_cancelled")).select("venue_key", "activity_start_local").join(venues, "venue_key")
     counts = live.groupBy("vertical", F.hour("activity_start_local").alias("hour")).agg(F.count(F.lit(1)).alias("_n"))
     total = F.sum("_n").over(Window.partitionBy("vertical"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import scoped_id, source_key
 from tillhouse.functions.times import utc_to_local
-from tillhouse.operators.joins import maybe_broadcast
 
 PAYMENT_COLUMNS = ["payment_key", "booking_key", "platform", "source_payment_id", "source_booking_id",
                    "payment_type", "amount", "currency", "method", "memo", "paid_at_utc"]
@@ -38,11 +37,10 @@ def conform_payments(staged_movements: DataFrame, staged_settlements: DataFrame,
     return mov.unionByName(sett)
 
 
-def place_payments(payments: DataFrame, fct_booking: DataFrame, dim_venue: DataFrame,
-                   broadcast_venues: bool = False) -> DataFrame:
+def place_payments(payments: DataFrame, fct_booking: DataFrame, dim_venue: DataFrame) -> DataFrame:
     """Payments whose booking exists and whose booking's venue exists, with local payment time."""
     bookings = fct_booking.select("booking_key", "venue_key")
-    venues = maybe_broadcast(dim_venue.select("venue_key", F.col("tz").alias("_tz")), broadcast_venues)
+    venues = dim_venue.select("venue_key", F.col("tz").alias("_tz"))
     placed = payments.join(bookings, "booking_key").join(venues, "venue_key")
     return placed.select(*LEDGER_COLUMNS[:-1], utc_to_local("paid_at_utc", "_tz").alias("paid_at_local"))
 
@@ -63,18 +61,16 @@ def net_by_booking(fct_payment: DataFrame) -> DataFrame:
     )
 
 
-def booking_takings(fct_booking: DataFrame, dim_venue: DataFrame, money: DataFrame, dim_fx_daily: DataFrame,
-                    broadcast_venues: bool = False, broadcast_rates: bool = False) -> DataFrame:
+def booking_takings(fct_booking: DataFrame, dim_venue: DataFrame, money: DataFrame, dim_fx_daily: DataFrame) -> DataFrame:
     """Net takings per booking in its own currency and in the quote currency.
 
     Money is dated by the booking's local activity date, never by the payment date, and
     converted at that day's rate without rounding. Unpaid bookings get zeros; a missing rate
     gives NULL.
     """
-    venues = maybe_broadcast(dim_venue.select("venue_key", "venue_name", "is_test"), broadcast_venues)
-    rates = maybe_broadcast(dim_fx_daily.select(
-        F.col("rate_date").alias("activity_date_local"), "currency", F.col("usd_per_unit").alias("fx_rate")),
-        broadcast_rates)
+    venues = dim_venue.select("venue_key", "venue_name", "is_test")
+    rates = dim_fx_daily.select(
+        F.col("rate_date").alias("activity_date_local"), "currency", F.col("usd_per_unit").alias("fx_rate"))
     b = fct_booking.select("booking_key", "platform", "venue_key", "activity_date_local", "is_cancelled", "currency")
     t = b.join(venues, "venue_key").join(money, "booking_key", "left").join(
         rates, ["activity_date_local", "currency"], "left")

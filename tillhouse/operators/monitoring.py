@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import source_key
-from tillhouse.functions.times import utc_to_local
-from tillhouse.operators.joins import maybe_broadcast
+from tillhouse.functions.times import utc_instant, utc_to_local
 
 
 def _whole_units_between(start: str, end, seconds_per_unit: int):
@@ -38,14 +37,14 @@ def tenant_freshness(dim_venue: DataFrame, staged_versions: DataFrame, staged_ti
         m = e.groupBy("venue_key").agg(F.max("_t").alias("_t"))
         latest = m if latest is None else latest.unionByName(m)
     latest = latest.groupBy("venue_key").agg(F.max("_t").alias("last_event_utc"))
-    t = F.lit(now).cast("timestamp_ntz")
+    t = utc_instant(now)
     return dim_venue.select("venue_key").join(latest, "venue_key", "left").select(
         "venue_key", "last_event_utc", _whole_units_between("last_event_utc", t, 3600).alias("hours_since"))
 
 
 def quarantine_size_and_age(orphan_payments: DataFrame, now: dt.datetime) -> DataFrame:
     """Count, money and age of unplaced payments per platform."""
-    t = F.lit(now).cast("timestamp_ntz")
+    t = utc_instant(now)
     g = orphan_payments.groupBy("platform").agg(
         F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(22,2)").alias("amount_total"),
         F.min("paid_at_utc").alias("oldest_paid_at_utc"))
@@ -54,14 +53,13 @@ def quarantine_size_and_age(orphan_payments: DataFrame, now: dt.datetime) -> Dat
 
 
 def daily_money_reconciliation(all_payments: DataFrame, fct_booking: DataFrame, dim_venue: DataFrame,
-                               fct_payment: DataFrame, orphan_payments: DataFrame,
-                               broadcast_venues: bool = False) -> DataFrame:
+                               fct_payment: DataFrame, orphan_payments: DataFrame) -> DataFrame:
     """Money per venue and local payment date: staged sources against ledger plus quarantine.
 
     Orphans belong to no venue and are dated in UTC. The three sides are stacked and summed
     in one aggregate, so no join between them is needed and a NULL venue is its own group.
     """
-    venues = maybe_broadcast(dim_venue.select("venue_key", F.col("tz").alias("_tz")), broadcast_venues)
+    venues = dim_venue.select("venue_key", F.col("tz").alias("_tz"))
     attributed = all_payments.join(fct_booking.select("booking_key", "venue_key"), "booking_key", "left").join(
         venues, "venue_key", "left")
     src_date = F.when(F.col("venue_key").isNull(), F.to_date("paid_at_utc")).otherwise(

@@ -19,7 +19,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import maybe_broadcast
 from tillhouse.operators.reports import lead_time_bucket
 
 # Months are left out: a model trained on earlier months scores later, unseen ones.
@@ -28,12 +27,11 @@ CATEGORICAL = ["platform_lead", "platform", "venue_key", "vertical", "product",
 NUMERIC = ["first_party_size", "first_price", "lead_days", "booked_hour", "party_missing"]
 
 
-def booking_features(fct_booking: DataFrame, fct_booking_version: DataFrame, dim_venue: DataFrame,
-                     broadcast_venues: bool = False) -> DataFrame:
+def booking_features(fct_booking: DataFrame, fct_booking_version: DataFrame, dim_venue: DataFrame) -> DataFrame:
     """One row per booking with its label and booking-time features."""
     first = fct_booking_version.where(F.col("version_no") == 1).groupBy("booking_key").agg(
         F.min("party_size").alias("_party"), F.min("price_gross").alias("_price"))
-    venues = maybe_broadcast(dim_venue.select("venue_key", "vertical"), broadcast_venues)
+    venues = dim_venue.select("venue_key", "vertical")
     b = fct_booking.join(first, "booking_key", "left").join(venues, "venue_key", "left")
 
     def text(c: str):
@@ -51,7 +49,7 @@ def booking_features(fct_booking: DataFrame, fct_booking_version: DataFrame, dim
         F.hour("activity_start_local").cast("string").alias("activity_hour"),
         F.coalesce(F.col("_party").cast("double"), F.lit(0.0)).alias("first_party_size"),
         F.coalesce(F.col("_price").cast("double"), F.lit(0.0)).alias("first_price"),
-        F.coalesce(F.least(F.col("lead_time_days"), F.lit(400)).cast("double"), F.lit(0.0)).alias("lead_days"),
+        F.coalesce(F.col("lead_time_days").cast("double"), F.lit(0.0)).alias("lead_days"),
         F.coalesce(F.hour("booked_at_local").cast("double"), F.lit(0.0)).alias("booked_hour"),
         F.col("_party").isNull().cast("double").alias("party_missing"),
     )

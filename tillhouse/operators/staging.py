@@ -79,16 +79,15 @@ def stage_patrons(patrons: DataFrame, placeholders=PLACEHOLDER_EMAILS) -> DataFr
     )
 
 
-def _site_zones(sites: DataFrame, broadcast: bool) -> DataFrame:
+def _site_zones(sites: DataFrame) -> DataFrame:
     z = sites.select(F.col("site_no").cast("bigint").alias("_site"),
                      F.col("olson_tz").alias("_tz"), F.col("iso_currency").alias("_currency"))
-    return F.broadcast(z) if broadcast else z
+    return z
 
 
-def stage_profiles(profiles: DataFrame, sites: DataFrame, placeholders=PLACEHOLDER_EMAILS,
-                   broadcast: bool = False) -> DataFrame:
+def stage_profiles(profiles: DataFrame, sites: DataFrame, placeholders=PLACEHOLDER_EMAILS) -> DataFrame:
     """Snapshot-source customer records; the joining wall time is converted in the site zone."""
-    p = profiles.join(_site_zones(sites, broadcast), F.col("site_no").cast("bigint") == F.col("_site"), "left")
+    p = profiles.join(_site_zones(sites), F.col("site_no").cast("bigint") == F.col("_site"), "left")
     joined = parse_wall("joined_local")
     return p.select(
         F.col("site_no").cast("bigint").alias("site_no"),
@@ -102,11 +101,10 @@ def stage_profiles(profiles: DataFrame, sites: DataFrame, placeholders=PLACEHOLD
     )
 
 
-def versioned_local_times(versions: DataFrame, operators: DataFrame, broadcast: bool = False) -> DataFrame:
+def versioned_local_times(versions: DataFrame, operators: DataFrame) -> DataFrame:
     """Distinct version rows with each instant as naive UTC and as the operator's wall clock."""
     d = drop_exact_duplicates(versions, VERSION_COLUMNS)
     zones = operators.select(F.col("operator_key").cast("bigint").alias("_op"), F.col("tz_name").alias("_tz"))
-    zones = F.broadcast(zones) if broadcast else zones
     d = d.join(zones, F.col("operator_key").cast("bigint") == F.col("_op"), "left")
     start, booked, valid = (parse_instant("session_start_ts"), parse_instant("booked_ts"),
                             parse_instant("valid_from_ts"))
@@ -118,9 +116,9 @@ def versioned_local_times(versions: DataFrame, operators: DataFrame, broadcast:
     )
 
 
-def stage_versions(versions: DataFrame, operators: DataFrame, broadcast: bool = False) -> DataFrame:
+def stage_versions(versions: DataFrame, operators: DataFrame) -> DataFrame:
     """Reservation versions: deduplicated, typed, gross price, both clocks."""
-    d = versioned_local_times(versions, operators, broadcast)
+    d = versioned_local_times(versions, operators)
     net = F.col("price_net").cast("decimal(12,2)")
     tax = F.col("price_tax").cast("decimal(12,2)")
     return d.select(
@@ -155,9 +153,9 @@ def stage_movements(movements: DataFrame) -> DataFrame:
     )
 
 
-def wall_times_to_utc(tickets: DataFrame, sites: DataFrame, broadcast: bool = False) -> DataFrame:
+def wall_times_to_utc(tickets: DataFrame, sites: DataFrame) -> DataFrame:
     """Tickets joined to their site zone, with each wall time read and converted to UTC."""
-    t = tickets.join(_site_zones(sites, broadcast), F.col("site_no").cast("bigint") == F.col("_site"), "left")
+    t = tickets.join(_site_zones(sites), F.col("site_no").cast("bigint") == F.col("_site"), "left")
     opened, session, withdrawn = parse_wall("opened_local"), parse_wall("session_local"), parse_wall("withdrawn_local")
     return t.select(
         "*",
@@ -167,9 +165,9 @@ def wall_times_to_utc(tickets: DataFrame, sites: DataFrame, broadcast: bool = Fa
     )
 
 
-def stage_tickets(tickets: DataFrame, sites: DataFrame, broadcast: bool = False) -> DataFrame:
+def stage_tickets(tickets: DataFrame, sites: DataFrame) -> DataFrame:
     """Tickets: typed, price in major units, the site's currency, both clocks."""
-    t = wall_times_to_utc(tickets, sites, broadcast)
+    t = wall_times_to_utc(tickets, sites)
     return t.select(
         F.col("site_no").cast("bigint").alias("site_no"),
         F.col("ticket_no").cast("bigint").alias("ticket_no"),
@@ -185,13 +183,13 @@ def stage_tickets(tickets: DataFrame, sites: DataFrame, broadcast: bool = False)
     )
 
 
-def stage_settlements(settlements: DataFrame, sites: DataFrame, broadcast: bool = False) -> DataFrame:
+def stage_settlements(settlements: DataFrame, sites: DataFrame) -> DataFrame:
     """Settlements: deduplicated, classified by sign, the site's currency, both clocks.
 
     Rows that carry a row hash are left for the consumer to deduplicate by it.
     """
     d = settlements if _carried(settlements) else drop_exact_duplicates(settlements, SETTLEMENT_COLUMNS)
-    d = d.join(_site_zones(sites, broadcast), F.col("site_no").cast("bigint") == F.col("_site"), "left")
+    d = d.join(_site_zones(sites), F.col("site_no").cast("bigint") == F.col("_site"), "left")
     amount = F.col("settle_value").cast("decimal(12,2)")
     paid = parse_wall("settle_local")
     return d.select(

@@ -14,7 +14,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import bookings, dimensions, ledger, rates, staging
-from tillhouse.operators.joins import fits_broadcast
 from tillhouse.settings import Settings
 from tillhouse.sources.extracts import read_extracts
 
@@ -27,21 +26,14 @@ class Model:
     """Staged and core tables of one build."""
 
     def __init__(self, extracts: dict[str, DataFrame], settings: Settings | None = None,
-                 published: dict[str, DataFrame] | None = None, lookup_sizes: dict[str, bool] | None = None):
+                 published: dict[str, DataFrame] | None = None):
         self.extracts = extracts
         self.settings = settings or Settings()
         self.published = dict(published or {})
-        # Results of the lookup-size checks, shareable between models over the same extracts.
-        self.lookup_sizes = lookup_sizes if lookup_sizes is not None else {}
 
     def with_published(self, published: dict[str, DataFrame]) -> "Model":
         """The same model with some tables read from storage."""
-        return Model(self.extracts, self.settings, {**self.published, **published}, self.lookup_sizes)
-
-    def _fits(self, name: str, df_builder) -> bool:
-        if name not in self.lookup_sizes:
-            self.lookup_sizes[name] = fits_broadcast(df_builder(), self.settings.broadcast_rows)
-        return self.lookup_sizes[name]
+        return Model(self.extracts, self.settings, {**self.published, **published})
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, settings: Settings | None = None) -> "Model":
@@ -51,23 +43,6 @@ class Model:
     def _table(self, name: str, build) -> DataFrame:
         return self.published[name] if name in self.published else build()
 
-    # Lookup tables are broadcast only when a count proves them small.
-    @property
-    def _small_operators(self) -> bool:
-        return self._fits("operators", lambda: self.extracts["operators"])
-
-    @property
-    def _small_sites(self) -> bool:
-        return self._fits("sites", lambda: self.extracts["sites"])
-
-    @property
-    def _small_venues(self) -> bool:
-        return self._fits("dim_venue", lambda: self.dim_venue)
-
-    @property
-    def _small_rates(self) -> bool:
-        return self._fits("dim_fx_daily", lambda: self.dim_fx_daily)
-
     # Staging
     @cached_property
     def staged_operators(self) -> DataFrame:
@@ -84,12 +59,11 @@ class Model:
     @cached_property
     def staged_profiles(self) -> DataFrame:
         return staging.stage_profiles(self.extracts["profiles"], self.extracts["sites"],
-                                      self.settings.placeholder_emails, self._small_sites)
+                                      self.settings.placeholder_emails)
 
     @cached_property
     def staged_versions(self) -> DataFrame:
-        return staging.stage_versions(self.extracts["reservation_versions"], self.extracts["operators"],
-                                      self._small_operators)
+        return staging.stage_versions(self.extracts["reservation_versions"], self.extracts["operators"])
 
     @cached_property
     def staged_movements(self) -> DataFrame:
@@ -97,11 +71,11 @@ class Model:
 
     @cached_property
     def staged_tickets(self) -> DataFrame:
-        return staging.stage_tickets(self.extracts["tickets"], self.extracts["sites"], self._small_sites)
+        return staging.stage_tickets(self.extracts["tickets"], self.extracts["sites"])
 
     @cached_property
     def staged_settlements(self) -> DataFrame:
-        return staging.stage_settlements(self.extracts["settlements"], self.extracts["sites"], self._small_sites)
+        return staging.stage_settlements(self.extracts["settlements"], self.extracts["sites"])
 
     @cached_property
     def staged_rates(self) -> DataFrame:
@@ -142,12 +116,16 @@ class Model:
             self.real_versions.unionByName(self.inferred_versions)))
 
     @cached_property
-    def fct_booking(self) -> DataFrame:
+    def unmatched_bookings(self) -> DataFrame:
+        """fct_booking without person_key, so that money and time questions never read the customers."""
         s = self.settings
         return self._table("fct_booking", lambda: bookings.conform_bookings(
             bookings.latest_reservation_state(self.staged_versions, s.versioned_platform),
-            bookings.ticket_bookings(self.staged_tickets, s.snapshot_platform),
-            self.dim_customer))
+            bookings.ticket_bookings(self.staged_tickets, s.snapshot_platform)))
+
+    @cached_property
+    def fct_booking(self) -> DataFrame:
+        return self._table("fct_booking", lambda: bookings.match_people(self.unmatched_bookings, self.dim_customer))
 
     @cached_property
     def all_payments(self) -> DataFrame:
@@ -158,11 +136,11 @@ class Model:
     @cached_property
     def fct_payment(self) -> DataFrame:
         return self._table("fct_payment", lambda: ledger.place_payments(
-            self.all_payments, self.fct_booking, self.dim_venue, self._small_venues))
+            self.all_payments, self.unmatched_bookings, self.dim_venue))
 
     @cached_property
     def orphan_payments(self) -> DataFrame:
-        return self._table("orphan_payments", lambda: ledger.quarantine_orphans(self.all_payments, self.fct_booking))
+        return self._table("orphan_payments", lambda: ledger.quarantine_orphans(self.all_payments, self.unmatched_bookings))
 
     @cached_property
     def net_by_booking(self) -> DataFrame:
@@ -171,8 +149,7 @@ class Model:
     @cached_property
     def mart_booking_takings(self) -> DataFrame:
         return self._table("mart_booking_takings", lambda: ledger.booking_takings(
-            self.fct_booking, self.dim_venue, self.net_by_booking, self.dim_fx_daily, self._small_venues,
-            self._small_rates))
+            self.unmatched_bookings, self.dim_venue, self.net_by_booking, self.dim_fx_daily))
 
     def core_tables(self) -> dict[str, DataFrame]:
         """Every core table and the quarantine, by table name."""

@@ -79,7 +79,13 @@ def booking_takings(spark: SparkSession, folder: str) -> DataFrame:
 def bookings_in_reporting_year(spark: SparkSession, folder: str, year: int = 2025) -> DataFrame:
     """Bookings of non-test venues with a local activity date in the reporting year."""
     m = _model(spark, folder)
-    return reports.reporting_scope(m.fct_booking, m.dim_venue, year, m._small_venues)
+    return reports.reporting_scope(m.fct_booking, m.dim_venue, year)
+
+
+def _unmatched_in_year(spark: SparkSession, folder: str, year: int) -> DataFrame:
+    """The same bookings without their person, for answers that don't count people."""
+    m = _model(spark, folder)
+    return reports.reporting_scope(m.unmatched_bookings, m.dim_venue, year)
 
 
 def monthly_net_takings(spark: SparkSession, folder: str, year: int = 2025) -> DataFrame:
@@ -94,12 +100,12 @@ def net_takings_matrix(spark: SparkSession, folder: str, year: int = 2025) -> Da
 
 def cancellation_by_lead_time(spark: SparkSession, folder: str, year: int = 2025) -> DataFrame:
     """Cancellation rate by platform and lead-time bucket in the reporting year."""
-    return reports.cancellation_by_lead_time(bookings_in_reporting_year(spark, folder, year))
+    return reports.cancellation_by_lead_time(_unmatched_in_year(spark, folder, year))
 
 
 def busiest_start_hour(spark: SparkSession, folder: str, year: int = 2025) -> DataFrame:
     """Each venue's most frequent local start hour among live bookings, ties kept."""
-    return reports.busiest_start_hour(bookings_in_reporting_year(spark, folder, year))
+    return reports.busiest_start_hour(_unmatched_in_year(spark, folder, year))
 
 
 def shared_customers(spark: SparkSession, folder: str, year: int = 2025) -> DataFrame:
@@ -131,7 +137,7 @@ def required_value_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 def time_order_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings made after the activity or cancelled before being made."""
-    return quality.time_order_checks(_model(spark, folder).fct_booking)
+    return quality.time_order_checks(_model(spark, folder).unmatched_bookings)
 
 
 def currency_agreement_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,7 +154,7 @@ def stale_rate_check(spark: SparkSession, folder: str, limit_days: int = 5) -> D
 def version_integrity_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Gaps in version numbers, current-version count and status, reinstatements."""
     m = _model(spark, folder)
-    return quality.version_integrity_checks(m.fct_booking_version, m.fct_booking)
+    return quality.version_integrity_checks(m.fct_booking_version, m.unmatched_bookings)
 
 
 def payment_sign_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,7 +253,7 @@ def venue_local_times(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct reservation versions with each instant in UTC and in the operator's wall clock."""
     from tillhouse.operators.staging import versioned_local_times
     m = _model(spark, folder)
-    d = versioned_local_times(m.extracts["reservation_versions"], m.extracts["operators"], m._small_operators)
+    d = versioned_local_times(m.extracts["reservation_versions"], m.extracts["operators"])
     return d.select(F.col("reservation_key").cast("bigint").alias("reservation_key"),
                     F.col("version_seq").cast("int").alias("version_seq"), "activity_start_utc", "activity_start_local",
                     "booked_at_utc", "booked_at_local", "valid_from_utc", "valid_from_local")
@@ -257,7 +263,7 @@ def wall_clock_to_utc(spark: SparkSession, folder: str) -> DataFrame:
     """Ticket wall times read in the site zone and converted to UTC."""
     from tillhouse.operators.staging import wall_times_to_utc
     m = _model(spark, folder)
-    t = wall_times_to_utc(m.extracts["tickets"], m.extracts["sites"], m._small_sites)
+    t = wall_times_to_utc(m.extracts["tickets"], m.extracts["sites"])
     return t.select(F.col("site_no").cast("bigint").alias("site_no"), F.col("ticket_no").cast("bigint").alias("ticket_no"),
                     "booked_at_local", "booked_at_utc", "activity_start_local", "activity_start_utc",
                     "cancelled_at_local", "cancelled_at_utc")
@@ -336,9 +342,8 @@ def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 def currency_exponent_units(spark: SparkSession, folder: str) -> DataFrame:
     """Ticket prices in major units with each currency's own number of decimals."""
     from tillhouse.functions.money import minor_to_major_by_currency
-    from tillhouse.operators.joins import maybe_broadcast
     m = _model(spark, folder)
-    sites = maybe_broadcast(m.staged_sites.select("site_no", "currency"), m._small_sites)
+    sites = m.staged_sites.select("site_no", "currency")
     t = m.extracts["tickets"].select(F.col("site_no").cast("bigint").alias("site_no"),
                                      F.col("ticket_no").cast("bigint").alias("ticket_no"),
                                      F.col("gross_minor").cast("bigint").alias("_minor"))
@@ -355,7 +360,7 @@ DEFAULT_NOW = dt.datetime(2026, 1, 31, 0, 0, 0)
 def venue_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings, cancellations, guests and net takings per venue and local activity date."""
     m = _model(spark, folder)
-    return analytics.venue_daily_kpis(m.mart_booking_takings, m.fct_booking)
+    return analytics.venue_daily_kpis(m.mart_booking_takings, m.unmatched_bookings)
 
 
 def refund_outcome_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -371,13 +376,13 @@ def email_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Calendar rows covering every local activity and booking date."""
-    return analytics.date_dimension(_model(spark, folder).fct_booking)
+    return analytics.date_dimension(_model(spark, folder).unmatched_bookings)
 
 
 def product_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct products per platform and vertical with keys and booking counts."""
     m = _model(spark, folder)
-    return analytics.product_dimension(m.fct_booking, m.dim_venue, m._small_venues)
+    return analytics.product_dimension(m.unmatched_bookings, m.dim_venue)
 
 
 def booking_status_as_of(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -408,12 +413,12 @@ def daily_money_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Staged money against ledger plus quarantine per venue and local payment date."""
     m = _model(spark, folder)
     return monitoring.daily_money_reconciliation(m.all_payments, m.fct_booking, m.dim_venue, m.fct_payment,
-                                                 m.orphan_payments, m._small_venues)
+                                                 m.orphan_payments)
 
 
 def tenant_daily_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Venue-days whose new-booking count is far from the venue's recent mean."""
-    return monitoring.daily_volume_anomalies(_model(spark, folder).fct_booking)
+    return monitoring.daily_volume_anomalies(_model(spark, folder).unmatched_bookings)
 
 
 # Estimates
@@ -425,19 +430,19 @@ def approx_people_per_venue_month(spark: SparkSession, folder: str) -> DataFrame
 
 def approx_lead_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated median and 90th percentile of lead time per venue."""
-    return estimates.lead_time_quantiles(_model(spark, folder).fct_booking)
+    return estimates.lead_time_quantiles(_model(spark, folder).unmatched_bookings)
 
 
 def approx_net_takings_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated quartiles of USD net takings per booking, per platform and vertical."""
     m = _model(spark, folder)
-    return estimates.net_takings_quantiles(m.mart_booking_takings, m.dim_venue, m._small_venues)
+    return estimates.net_takings_quantiles(m.mart_booking_takings, m.dim_venue)
 
 
 def approx_busy_hours_by_vertical(spark: SparkSession, folder: str) -> DataFrame:
     """Share of live bookings per local start hour and vertical."""
     m = _model(spark, folder)
-    return estimates.busy_hours_by_vertical(m.fct_booking, m.dim_venue, m._small_venues)
+    return estimates.busy_hours_by_vertical(m.unmatched_bookings, m.dim_venue)
 
 
 # Personal data and schemas
@@ -488,6 +493,6 @@ def cancellation_risk_model(spark: SparkSession, folder: str, cutoff: dt.date =
     from tillhouse.operators import risk
     from tillhouse.session import run_folder
     m = _model(spark, folder)
-    features = risk.booking_features(m.fct_booking, m.fct_booking_version, m.dim_venue, m._small_venues)
+    features = risk.booking_features(m.fct_booking, m.fct_booking_version, m.dim_venue)
     scored, _ = risk.train_and_score(features, cutoff, run_folder(spark, "cancellation-model"))
     return scored

@@ -105,7 +105,7 @@ class Warehouse:
     def answers(self, model: Model, year: int | None = None) -> dict[str, DataFrame]:
         """The four business answers over a model."""
         y = self.settings.year if year is None else year
-        scope = reports.reporting_scope(model.fct_booking, model.dim_venue, y, model._small_venues)
+        scope = reports.reporting_scope(model.fct_booking, model.dim_venue, y)
         return {
             "q1_net_takings_usd": reports.takings_matrix(reports.monthly_takings(model.mart_booking_takings, y)),
             "q2_cancellations": reports.cancellation_by_lead_time(scope),

@@ -15,8 +15,7 @@ class Settings:
     versioned_platform / snapshot_platform are the labels that keys and reports use for the
     two sources. quote_currency is the reporting currency of the rate feed. stale_days is the
     longest a published rate may be carried forward before the stale-rate check fails.
-    year is the reporting year of the answers. broadcast_rows is the largest row count of a
-    lookup table that joins are allowed to broadcast.
+    year is the reporting year of the answers.
     """
 
     versioned_platform: str = "hopscotch"
@@ -26,4 +25,3 @@ class Settings:
     stale_days: int = 5
     year: int = 2025
     placeholder_emails: tuple[str, ...] = field(default=PLACEHOLDER_EMAILS)
-    broadcast_rows: int = 2_000_000

@@ -13,6 +13,12 @@ def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) ->
     w.parquet(path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at path; a store that can't be read raises its error."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """A published table."""
     return spark.read.parquet(path)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import utc_to_local
 from tillhouse.operators import ledger, staging
 from tillhouse.operators.ledger import LEDGER_COLUMNS, ORPHAN_REASON, PAYMENT_COLUMNS
+from tillhouse.sources.sinks import exists
 
 # Columns of the event stream: one row per booking or payment event.
 EVENT_SCHEMA = ("kind string, event_time timestamp_ntz, row_hash string, booking_key string, venue_key string, "
@@ -66,10 +67,9 @@ class PaymentPlacement:
         return f"{self.root}/{name}" + ("" if batch_id is None else f"/batch_id={batch_id}")
 
     def _read(self, name: str, schema: str, before: int | None = None) -> DataFrame:
-        try:
-            df = self.spark.read.schema(schema + ", batch_id long").parquet(self._path(name))
-        except Exception:  # the table has no batch yet
+        if not exists(self.spark, self._path(name)):
             return self.spark.createDataFrame([], schema)
+        df = self.spark.read.schema(schema + ", batch_id long").parquet(self._path(name))
         if before is not None:
             df = df.where(F.col("batch_id") < before)
         return df.drop("batch_id")
@@ -83,14 +83,21 @@ class PaymentPlacement:
     _LEDGER = _HELD + ", venue_key string, paid_at_local timestamp_ntz"
 
     def _latest_held(self, batch_id: int) -> DataFrame:
-        try:
-            ids = self.spark.read.parquet(self._path("held_snapshots")).where(F.col("batch_id") < batch_id) \
-                .agg(F.max("batch_id")).first()[0]
-        except Exception:
-            ids = None
-        if ids is None:
+        """Payments held after the last batch before this one; every batch writes a snapshot, also an empty one."""
+        if batch_id <= 0 or not exists(self.spark, self._path("held_snapshots")):
             return self.spark.createDataFrame([], self._HELD)
-        return self.spark.read.schema(self._HELD).parquet(self._path("held_snapshots", ids))
+        held = self.spark.read.schema(self._HELD + ", batch_id long").parquet(self._path("held_snapshots"))
+        last = held.where(F.col("batch_id") < batch_id)
+        ids = [b for b in self._snapshots() if b < batch_id]
+        return last.where(F.col("batch_id") == max(ids, default=-1)).drop("batch_id")
+
+    def _snapshots(self) -> list[int]:
+        """Batch ids of the stored snapshots, from their folder names, so that empty ones count."""
+        jvm = self.spark._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self._path("held_snapshots"))
+        found = root.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(root)
+        names = [f.getPath().getName() for f in found]
+        return [int(n.split("=")[1]) for n in names if n.startswith("batch_id=")]
 
     def process(self, events: DataFrame, batch_id: int) -> None:
         """Place one micro-batch of events; safe to run again for the same batch id."""
