@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import builders as B
 from tillhouse.operators import estimates, privacy
-from tillhouse.operators.schema_contract import SchemaDriftError, enforce, schema_status
+from tillhouse.operators.schema_contract import breaking, schema_status
 from tillhouse.plans import queries
 from tillhouse.plans.model import Model
 
@@ -122,12 +122,11 @@ def test_schema_contract(spark, data_dir):
     m = Model.from_folder(spark, f"{data_dir}/sf0.001")
     status = schema_status(spark, m.extracts)
     assert {r["status"] for r in status.collect()} == {"ok"}
-    enforce(status)
+    assert breaking(status) == []
     ex = dict(m.extracts)
     ex["sites"] = ex["sites"].drop("olson_tz").withColumn("extra", F.lit(1))
     ex["tickets"] = ex["tickets"].withColumn("head_count", F.col("head_count").cast("double"))
     drift = {(r[0], r[1]): r[2] for r in schema_status(spark, ex).collect()}
     assert drift[("sites", "olson_tz")] == "missing" and drift[("sites", "extra")] == "added"
     assert drift[("tickets", "head_count")] == "retyped"
-    with pytest.raises(SchemaDriftError):
-        enforce(schema_status(spark, ex))
+    assert breaking(schema_status(spark, ex)) == [("sites", "olson_tz", "missing"), ("tickets", "head_count", "retyped")]

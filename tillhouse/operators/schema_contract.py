@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, StringType, _parse_datatype_string
+from pyspark.sql.types import DataType, DecimalType, StringType, _parse_datatype_string
 
 from tillhouse.sources.extracts import EXPECTED_COLUMNS
 
@@ -15,9 +15,11 @@ class SchemaDriftError(RuntimeError):
 def _readable_as(actual: DataType, expected: DataType) -> bool:
     if actual == expected:
         return True
-    # Raw landings hold text, which staging casts strictly; integers widen to larger ones.
+    # Extracts may come as text, which staging casts strictly; numbers widen to larger ones.
     if isinstance(actual, StringType):
         return True
+    if isinstance(actual, DecimalType) and isinstance(expected, DecimalType):
+        return actual.scale <= expected.scale and actual.precision - actual.scale <= expected.precision - expected.scale
     widen = {"int": {"bigint"}, "smallint": {"int", "bigint"}, "tinyint": {"smallint", "int", "bigint"}}
     return expected.simpleString() in widen.get(actual.simpleString(), set())
 
@@ -42,8 +44,6 @@ def schema_status(spark: SparkSession, extracts: dict[str, DataFrame]) -> DataFr
     return spark.createDataFrame(rows, "extract string, column_name string, status string")
 
 
-def enforce(status: DataFrame) -> None:
-    """Stop the load of any source whose extract has a breaking change."""
-    bad = status.where("status in ('missing', 'retyped')").collect()
-    if bad:
-        raise SchemaDriftError("; ".join(f"{r['extract']}.{r['column_name']} {r['status']}" for r in bad))
+def breaking(status: DataFrame) -> list[tuple[str, str, str]]:
+    """The columns whose change stops the load of their extract, as (extract, column, status)."""
+    return [tuple(r) for r in status.where("status in ('missing', 'retyped')").orderBy("extract", "column_name").collect()]

@@ -17,6 +17,10 @@ from tillhouse.operators import bookings, dimensions, ledger, rates, staging
 from tillhouse.settings import Settings
 from tillhouse.sources.extracts import read_extracts
 
+# Staged tables: the extracts typed, tidied and free of exact repeats.
+STAGED_TABLES = ("staged_operators", "staged_sites", "staged_patrons", "staged_profiles", "staged_versions",
+                 "staged_movements", "staged_tickets", "staged_settlements", "staged_rates")
+
 # Core tables in dependency order: each is built only from extracts and the tables before it.
 CORE_TABLES = ("dim_venue", "dim_customer", "dim_person", "dim_fx_daily", "fct_booking_version", "fct_booking",
                "fct_payment", "orphan_payments", "mart_booking_takings")
@@ -46,40 +50,46 @@ class Model:
     # Staging
     @cached_property
     def staged_operators(self) -> DataFrame:
-        return staging.stage_operators(self.extracts["operators"])
+        return self._table("staged_operators", lambda: staging.stage_operators(self.extracts["operators"]))
 
     @cached_property
     def staged_sites(self) -> DataFrame:
-        return staging.stage_sites(self.extracts["sites"], self.settings.snapshot_vertical)
+        return self._table("staged_sites", lambda: staging.stage_sites(
+            self.extracts["sites"], self.settings.snapshot_vertical))
 
     @cached_property
     def staged_patrons(self) -> DataFrame:
-        return staging.stage_patrons(self.extracts["patrons"], self.settings.placeholder_emails)
+        return self._table("staged_patrons", lambda: staging.stage_patrons(
+            self.extracts["patrons"], self.settings.placeholder_emails))
 
     @cached_property
     def staged_profiles(self) -> DataFrame:
-        return staging.stage_profiles(self.extracts["profiles"], self.extracts["sites"],
-                                      self.settings.placeholder_emails)
+        return self._table("staged_profiles", lambda: staging.stage_profiles(
+            self.extracts["profiles"], self.extracts["sites"], self.settings.placeholder_emails))
 
     @cached_property
     def staged_versions(self) -> DataFrame:
-        return staging.stage_versions(self.extracts["reservation_versions"], self.extracts["operators"])
+        return self._table("staged_versions", lambda: staging.stage_versions(
+            self.extracts["reservation_versions"], self.extracts["operators"]))
 
     @cached_property
     def staged_movements(self) -> DataFrame:
-        return staging.stage_movements(self.extracts["money_movements"])
+        return self._table("staged_movements", lambda: staging.stage_movements(self.extracts["money_movements"]))
 
     @cached_property
     def staged_tickets(self) -> DataFrame:
-        return staging.stage_tickets(self.extracts["tickets"], self.extracts["sites"])
+        return self._table("staged_tickets", lambda: staging.stage_tickets(
+            self.extracts["tickets"], self.extracts["sites"]))
 
     @cached_property
     def staged_settlements(self) -> DataFrame:
-        return staging.stage_settlements(self.extracts["settlements"], self.extracts["sites"])
+        return self._table("staged_settlements", lambda: staging.stage_settlements(
+            self.extracts["settlements"], self.extracts["sites"]))
 
     @cached_property
     def staged_rates(self) -> DataFrame:
-        return staging.stage_rates(self.extracts["rates_daily"], self.settings.quote_currency)
+        return self._table("staged_rates", lambda: staging.stage_rates(
+            self.extracts["rates_daily"], self.settings.quote_currency))
 
     # Core
     @cached_property

@@ -2,7 +2,7 @@
 
 These are the jobs a data team runs against one set of extracts. Each builds the model
 lazily over the folder and returns the plan of its answer; nothing is collected except
-small, bounded values (the rate calendar's two bounds, lookup-table row counts).
+small, bounded values (the rate calendar's two bounds, the names of failed checks).
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.keys import scoped_id
 from tillhouse.operators import analytics, estimates, history, monitoring, privacy, quality, reports
 from tillhouse.plans.model import Model
+from tillhouse.plans.warehouse import Warehouse
+from tillhouse.session import warehouse_folder
 from tillhouse.settings import Settings
 
 
@@ -22,46 +24,56 @@ def _model(spark: SparkSession, folder: str, settings: Settings | None = None) -
     return Model.from_folder(spark, folder, settings)
 
 
-# Core tables
+def _warehouse(spark: SparkSession) -> Warehouse:
+    """The warehouse whose tables the jobs replace."""
+    return Warehouse(spark, warehouse_folder(spark))
+
+
+def _replaced(spark: SparkSession, folder: str, *names: str) -> DataFrame:
+    """Replaces the named tables of the warehouse and returns the last one, read back."""
+    return getattr(_warehouse(spark).replace(_model(spark, folder), *names), names[-1])
+
+
+# Core tables: each job replaces its table in the warehouse
 
 def venue_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """One venue table from both platforms' venue lists, with collision-free keys."""
-    return _model(spark, folder).dim_venue
+    return _replaced(spark, folder, "dim_venue")
 
 
 def customer_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Customer records of both platforms with cleaned email and a person key linking shared emails."""
-    return _model(spark, folder).dim_customer
+    return _replaced(spark, folder, "dim_customer")
 
 
 def person_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """One row per matched person: email, how matched, record count and platform count."""
-    return _model(spark, folder).dim_person
+    return _replaced(spark, folder, "dim_person")
 
 
 def daily_fx_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Published rates densified to every calendar day per currency, plus the quote currency at 1."""
-    return _model(spark, folder).dim_fx_daily
+    return _replaced(spark, folder, "dim_fx_daily")
 
 
 def booking_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Type-2 history: real reservation versions and inferred ticket versions with validity intervals."""
-    return _model(spark, folder).fct_booking_version
+    return _replaced(spark, folder, "fct_booking_version")
 
 
 def booking_current_state(spark: SparkSession, folder: str) -> DataFrame:
     """One row per booking with its latest state, both clocks, activity date, lead time and person."""
-    return _model(spark, folder).fct_booking
+    return _replaced(spark, folder, "fct_booking")
 
 
 def payment_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """Signed payments placed on existing bookings and venues, with both clocks."""
-    return _model(spark, folder).fct_payment
+    """Signed payments placed on existing bookings and venues, with both clocks; the rest go to the quarantine."""
+    return _replaced(spark, folder, "orphan_payments", "fct_payment")
 
 
 def orphan_payment_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Payments whose booking is not in the extract, kept with a reason."""
-    return _model(spark, folder).orphan_payments
+    return _replaced(spark, folder, "orphan_payments")
 
 
 def net_by_booking(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +83,7 @@ def net_by_booking(spark: SparkSession, folder: str) -> DataFrame:
 
 def booking_takings(spark: SparkSession, folder: str) -> DataFrame:
     """Net takings per booking in its currency and in USD at its activity date's rate."""
-    return _model(spark, folder).mart_booking_takings
+    return _replaced(spark, folder, "mart_booking_takings")
 
 
 # Answers
@@ -186,15 +198,9 @@ def warning_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 # Build, report, gate and exports
 
-def _warehouse(spark: SparkSession, label: str) -> "Warehouse":
-    from tillhouse.plans.warehouse import Warehouse
-    from tillhouse.session import run_folder
-    return Warehouse(spark, run_folder(spark, label))
-
-
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """All 28 checks with a status, after publishing the model; writes the dq results table."""
-    wh = _warehouse(spark, "quality")
+    wh = _warehouse(spark)
     published = wh.publish_core(_model(spark, folder))
     return wh.write_report(published)
 
@@ -206,23 +212,23 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_rebuild(spark: SparkSession, folder: str, year: int = 2025) -> DataFrame:
     """Full rebuild from the nine extracts; returns the quality report of the build."""
-    return _warehouse(spark, "warehouse").rebuild(folder, year)
+    return _warehouse(spark).rebuild(folder, year)
 
 
 def raw_extract_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Land the nine extracts as raw text tables with lineage; rows per raw table."""
-    return _warehouse(spark, "raw").land(folder)
+    return _warehouse(spark).land(folder)
 
 
 def row_census(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of every core table and the quarantine after a build."""
-    wh = _warehouse(spark, "census")
+    wh = _warehouse(spark)
     return wh.row_census(wh.publish_core(_model(spark, folder)))
 
 
 def answers_export(spark: SparkSession, folder: str, year: int = 2025) -> DataFrame:
     """Write the four answers as headed CSV once the gate passes; rows per answer."""
-    wh = _warehouse(spark, "answers")
+    wh = _warehouse(spark)
     published = wh.publish_core(_model(spark, folder))
     wh.gate(wh.write_report(published))
     return wh.export_answers(published, year)
@@ -475,8 +481,7 @@ def personal_data_erasure(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_schema_contract(spark: SparkSession, folder: str) -> DataFrame:
     """Each extract's columns against the expected ones: ok, added, missing or retyped."""
-    from tillhouse.operators.schema_contract import schema_status
-    return schema_status(spark, _model(spark, folder).extracts)
+    return _warehouse(spark).check_schemas(_model(spark, folder).extracts)
 
 
 # Cancellation risk

@@ -1,10 +1,12 @@
 """The full rebuild: land, stage, conform, quarantine, check, gate and export.
 
-Layers are folders under one warehouse root: raw/, core/, quarantine/, dq/ and answers/.
-Every write replaces its table, so a rerun on the same input leaves the same tables. Core
-tables are written and read back before the checks run, which cuts the lineage: the 28
-checks and the four answers read stored tables instead of recomputing the model. Answers are
-exported only after the gate passes, so a failed build leaves earlier answer files alone.
+Layers are folders under one warehouse root: raw/, staging/, core/, quarantine/, dq/ and
+answers/. Every write replaces its table, so a rerun on the same input leaves the same
+tables. Staged and core tables are written and read back before the checks run, which cuts
+the lineage: each extract is staged once, and the 28 checks and the four answers read stored
+tables. Bookings and takings are partitioned by local activity month, so that the answers of
+a year read only that year. Answers are exported only after the gate passes, so a failed
+build leaves earlier answer files alone.
 """
 
 from __future__ import annotations
@@ -15,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import quality, reports
-from tillhouse.plans.model import CORE_TABLES, Model
+from tillhouse.operators.schema_contract import SchemaDriftError, breaking, schema_status
+from tillhouse.plans.model import CORE_TABLES, STAGED_TABLES, Model
 from tillhouse.settings import Settings
 from tillhouse.sources import raw as rawsrc
 from tillhouse.sources.extracts import RAW_TABLES, read_extract
@@ -24,7 +27,11 @@ from tillhouse.sources.sinks import export_csv, publish, read_table
 # File names of the four exported answers.
 ANSWER_FILES = ("q1_net_takings_usd", "q2_cancellations", "q3_busiest_hour", "q4_shared_customers")
 
-CORE_FOLDERS = {name: ("quarantine" if name == "orphan_payments" else "core") for name in CORE_TABLES}
+LAYERS = {name: "staging" for name in STAGED_TABLES} | {
+    name: ("quarantine" if name == "orphan_payments" else "core") for name in CORE_TABLES}
+
+# Facts stored in one folder per local activity month, a number such as 202506.
+MONTHLY = ("fct_booking", "mart_booking_takings")
 
 
 class DataQualityError(RuntimeError):
@@ -43,12 +50,35 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{layer}/{name}"
 
     # Raw
-    def land(self, source_folder: str) -> DataFrame:
-        """Write the nine extracts as raw text tables with lineage and return their row counts."""
+    def land(self, source_folder: str, source_format: str = "parquet") -> DataFrame:
+        """Write the nine extracts as raw text tables with lineage and return their row counts.
+
+        ``source_format`` is parquet or csv (headed files, ``<extract>.csv``). An extract with a
+        missing or retyped column is not loaded and keeps its earlier raw table; the others are,
+        and then SchemaDriftError names the columns.
+        """
+        if source_format == "csv":
+            extracts = {e: rawsrc.read_csv_extract(self.spark, f"{source_folder.rstrip('/')}/{e}.csv") for e in RAW_TABLES.values()}
+        else:
+            extracts = {e: read_extract(self.spark, source_folder, e) for e in RAW_TABLES.values()}
+        broken = breaking(self.check_schemas(extracts))
+        stopped = {extract for extract, _, _ in broken}
         for tbl, extract in RAW_TABLES.items():
-            publish(rawsrc.land(read_extract(self.spark, source_folder, extract)), self.path("raw", tbl))
+            if extract not in stopped:
+                publish(rawsrc.land(extracts[extract]), self.path("raw", tbl))
+        if broken:
+            raise SchemaDriftError("; ".join(f"{extract}.{column} {status}" for extract, column, status in broken))
         return self.raw_census()
 
+    def check_schemas(self, extracts: dict[str, DataFrame]) -> DataFrame:
+        """Each column's schema status; columns that are not as expected are also added to dq/schema_drift."""
+        status = schema_status(self.spark, extracts)
+        drift = status.where("status <> 'ok'")
+        if not drift.isEmpty():
+            drift.withColumn("seen_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(
+                self.path("dq", "schema_drift"))
+        return status
+
     def raw_census(self) -> DataFrame:
         """Rows per raw table."""
         parts = [read_table(self.spark, self.path("raw", tbl)).agg(F.count(F.lit(1)).alias("n"))
@@ -63,18 +93,35 @@ class Warehouse:
         return {extract: read_table(self.spark, self.path("raw", tbl)) for tbl, extract in RAW_TABLES.items()}
 
     # Core
-    def publish_core(self, model: Model) -> Model:
-        """Replace the core and quarantine tables; return a model that reads them back.
-
-        Tables are written in dependency order and each is built from the stored tables
-        before it, so no part of the model is computed twice.
+    def table(self, name: str, year: int | None = None) -> DataFrame:
+        """A stored staged or core table; of bookings and takings, optionally only one activity year."""
+        df = read_table(self.spark, self.path(LAYERS[name], name))
+        if name not in MONTHLY:
+            return df
+        if year is not None:
+            df = df.where(F.col("activity_month").between(year * 100 + 1, year * 100 + 12))
+        return df.drop("activity_month")
+
+    def replace(self, model: Model, *names: str) -> Model:
+        """Replace the named tables in the order given; return a model that reads them back.
+
+        Each is built from the stored tables before it.
         """
-        current = model
-        for name in CORE_TABLES:
-            path = self.path(CORE_FOLDERS[name], name)
-            publish(getattr(current, name), path)
-            current = current.with_published({name: read_table(self.spark, path)})
-        return current
+        for name in names:
+            df, path = getattr(model, name), self.path(LAYERS[name], name)
+            if name in MONTHLY:
+                day = F.col("activity_date_local")
+                df = df.withColumn("activity_month", F.year(day) * 100 + F.month(day))
+                # Gathers a month's rows into few files, and splits months too large for one task.
+                publish(df.hint("rebalance", "activity_month"), path, ["activity_month"])
+            else:
+                publish(df, path)
+            model = model.with_published({name: self.table(name)})
+        return model
+
+    def publish_core(self, model: Model) -> Model:
+        """Replace the staged, core and quarantine tables; return a model that reads them back."""
+        return self.replace(model, *STAGED_TABLES, *CORE_TABLES)
 
     def row_census(self, model: Model) -> DataFrame:
         """Rows per core table and the quarantine."""
@@ -114,7 +161,9 @@ class Warehouse:
         }
 
     def export_answers(self, model: Model, year: int | None = None) -> DataFrame:
-        """Write each answer as one headed CSV and return its data row count."""
+        """Write each answer as one headed CSV and return its data row count; the core tables must be stored."""
+        y = self.settings.year if year is None else year
+        model = model.with_published({name: self.table(name, y) for name in MONTHLY})
         rows = []
         for name, df in self.answers(model, year).items():
             path = self.path("answers", name)
@@ -124,12 +173,12 @@ class Warehouse:
         return self.spark.createDataFrame(rows, "answer string, rows bigint")
 
     # Everything
-    def rebuild(self, source_folder: str, year: int | None = None) -> DataFrame:
+    def rebuild(self, source_folder: str, year: int | None = None, source_format: str = "parquet") -> DataFrame:
         """Land, stage and conform, publish, check, gate, then export; returns the quality report.
 
         Raises DataQualityError, before any answer is written, when an error-level check fails.
         """
-        self.land(source_folder)
+        self.land(source_folder, source_format)
         staged = Model(self.raw_extracts(), self.settings)
         published = self.publish_core(staged)
         report = self.write_report(published)

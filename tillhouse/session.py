@@ -28,6 +28,11 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def warehouse_folder(spark: SparkSession) -> str:
+    """Where the published tables live: the setting ``tillhouse.warehouse.dir``, else a folder under the shared root."""
+    return spark.conf.get("tillhouse.warehouse.dir", None) or f"{shared_root(spark)}/warehouse"
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new folder name under the shared root for one run's tables."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -6,24 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def as_text(df: DataFrame) -> DataFrame:
-    """Every column as text: numbers as plain decimals, dates as ISO text, NULL kept NULL."""
-    return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
-
-
-def with_lineage(df: DataFrame) -> DataFrame:
-    """Add _source_file (the file each row was read from) and _loaded_at (the load time)."""
-    return df.select("*", F.col("_metadata.file_path").alias("_source_file"),
-                     F.current_timestamp().alias("_loaded_at"))
-
-
-def read_csv_extract(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_csv_extract(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """A headed CSV extract with every column as text; doubled quotes escape a quote.
 
-    multiline allows quoted line breaks, at the cost of reading each file in one task.
+    multiline allows quoted line breaks, at the cost of reading each file in one task: a large
+    extract should come as several files. A field without any text is NULL, and "" is empty text.
     """
+    # With the default mark for NULL, which is empty text, both would be read as NULL.
     return (spark.read.option("header", True).option("inferSchema", False).option("escape", '"')
-            .option("multiLine", multiline).option("mode", "FAILFAST").csv(path))
+            .option("nullValue", "\0").option("multiLine", multiline).option("mode", "FAILFAST").csv(path))
 
 
 def land(extract: DataFrame) -> DataFrame:
