@@ -11,6 +11,10 @@ batch replayed after a restart from the checkpoint rewrites its own output inste
 to it: nothing is lost and nothing repeats. The held set is stored as a snapshot per batch;
 a batch reads the latest snapshot before its own id. Settlement rows that repeat exactly are
 recognised by a hash of their source columns, however far apart they arrive.
+
+Each batch also sums the payments it placed by venue and activity date. The running takings
+are the sum of these small tables, so a late payment changes its activity date's figure
+whenever it comes, and a replayed batch is counted once.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ from tillhouse.sources.sinks import exists
 
 # Columns of the event stream: one row per booking or payment event.
 EVENT_SCHEMA = ("kind string, event_time timestamp_ntz, row_hash string, booking_key string, venue_key string, "
+                "activity_date_local date, "
                 "payment_key string, platform string, source_payment_id string, source_booking_id string, "
                 "payment_type string, amount decimal(12,2), currency string, method string, memo string, "
                 "paid_at_utc timestamp_ntz")
@@ -39,6 +44,7 @@ def payment_events(movements: DataFrame, settlements: DataFrame, sites: DataFram
     p = ledger.conform_payments(mov, sett, versioned, snapshot)
     return p.select(F.lit("payment").alias("kind"), F.col("paid_at_utc").alias("event_time"), "row_hash",
                     "booking_key", F.lit(None).cast("string").alias("venue_key"),
+                    F.lit(None).cast("date").alias("activity_date_local"),
                     *[c for c in PAYMENT_COLUMNS if c != "booking_key"])
 
 
@@ -47,7 +53,7 @@ def booking_events(fct_booking: DataFrame) -> DataFrame:
     blank = {c: F.lit(None) for c in PAYMENT_COLUMNS if c != "booking_key"}
     return fct_booking.select(
         F.lit("booking").alias("kind"), F.col("booked_at_utc").alias("event_time"),
-        F.lit(None).cast("string").alias("row_hash"), "booking_key", "venue_key",
+        F.lit(None).cast("string").alias("row_hash"), "booking_key", "venue_key", "activity_date_local",
         *[blank[c].cast(t).alias(c) for c, t in [
             ("payment_key", "string"), ("platform", "string"), ("source_payment_id", "string"),
             ("source_booking_id", "string"), ("payment_type", "string"), ("amount", "decimal(12,2)"),
@@ -62,6 +68,7 @@ class PaymentPlacement:
         self.root = root.rstrip("/")
         # Venue zones: a small dimension, read for every batch.
         self.venues = venues.select("venue_key", F.col("tz").alias("_tz"))
+        self.currencies = venues.select("venue_key", "currency")
 
     def _path(self, name: str, batch_id: int | None = None) -> str:
         return f"{self.root}/{name}" + ("" if batch_id is None else f"/batch_id={batch_id}")
@@ -74,13 +81,14 @@ class PaymentPlacement:
             df = df.where(F.col("batch_id") < before)
         return df.drop("batch_id")
 
-    _BOOKINGS = "booking_key string, venue_key string"
+    _BOOKINGS = "booking_key string, venue_key string, activity_date_local date"
     _HELD = ("row_hash string, booking_key string, " + ", ".join(
         f"{c} {t}" for c, t in [("payment_key", "string"), ("platform", "string"), ("source_payment_id", "string"),
                                 ("source_booking_id", "string"), ("payment_type", "string"),
                                 ("amount", "decimal(12,2)"), ("currency", "string"), ("method", "string"),
                                 ("memo", "string"), ("paid_at_utc", "timestamp_ntz")]))
-    _LEDGER = _HELD + ", venue_key string, paid_at_local timestamp_ntz"
+    _LEDGER = _HELD + ", venue_key string, activity_date_local date, paid_at_local timestamp_ntz"
+    _TAKINGS = "venue_key string, activity_date_local date, net_takings decimal(22,2)"
 
     def _latest_held(self, batch_id: int) -> DataFrame:
         """Payments held after the last batch before this one; every batch writes a snapshot, also an empty one."""
@@ -101,7 +109,8 @@ class PaymentPlacement:
 
     def process(self, events: DataFrame, batch_id: int) -> None:
         """Place one micro-batch of events; safe to run again for the same batch id."""
-        new_bookings = events.where(F.col("kind") == "booking").select("booking_key", "venue_key").distinct()
+        new_bookings = events.where(F.col("kind") == "booking").select(
+            "booking_key", "venue_key", "activity_date_local").distinct()
         new_bookings.write.mode("overwrite").parquet(self._path("bookings", batch_id))
         bookings = self._read("bookings", self._BOOKINGS, before=batch_id + 1).distinct()
         seen = (self._read("ledger", self._LEDGER, before=batch_id).select("row_hash")
@@ -113,6 +122,8 @@ class PaymentPlacement:
         placed = candidates.join(bookings, "booking_key").join(self.venues, "venue_key").withColumn(
             "paid_at_local", utc_to_local("paid_at_utc", "_tz")).drop("_tz")
         placed.write.mode("overwrite").parquet(self._path("ledger", batch_id))
+        self.spark.read.parquet(self._path("ledger", batch_id)).groupBy("venue_key", "activity_date_local").agg(
+            F.sum("amount").alias("net_takings")).write.mode("overwrite").parquet(self._path("takings", batch_id))
         known = bookings.select("booking_key")
         held = candidates.join(known, "booking_key", "left_anti")
         held.write.mode("overwrite").parquet(self._path("held_snapshots", batch_id))
@@ -127,6 +138,15 @@ class PaymentPlacement:
         """Every placed payment, with the ledger's columns."""
         return self._read("ledger", self._LEDGER).select(*LEDGER_COLUMNS)
 
+    def venue_daily_takings(self, dim_fx_daily: DataFrame) -> DataFrame:
+        """Net takings so far per venue and local activity date, in the venue's currency and at that day's rate."""
+        total = self._read("takings", self._TAKINGS).groupBy("venue_key", "activity_date_local").agg(
+            F.sum("net_takings").cast("decimal(19,2)").alias("_net"))  # so that the product with a rate is exact
+        rates = dim_fx_daily.select(F.col("rate_date").alias("activity_date_local"), "currency", "usd_per_unit")
+        return total.join(self.currencies, "venue_key").join(rates, ["activity_date_local", "currency"], "left").select(
+            "venue_key", "activity_date_local", F.col("_net").cast("decimal(22,2)").alias("net_takings"),
+            (F.col("_net") * F.col("usd_per_unit")).cast("decimal(38,8)").alias("net_takings_usd"))
+
     def quarantine(self) -> DataFrame:
         """Payments still held after the last batch, with the quarantine's columns."""
         held = self._latest_held(1 << 62)
