@@ -43,6 +43,14 @@ def test_changed_rows_replace_earlier_ones(loaded, table):
     assert not problem, problem
 
 
+def test_only_months_with_changes_are_written_again(loaded):
+    """The ticket's month and the months of the restated rate's bookings change; the others keep their files."""
+    warehouse, _ = loaded
+    for table in ("fct_booking", "fct_payment", "mart_booking_takings"):
+        batches = list(warehouse.month_batches(table, 1).values())
+        assert 0 < batches.count(1) <= 3 and batches.count(0) > 6
+
+
 def test_unreadable_state_stops_the_load(spark, tmp_path):
     folder = tmp_path / "commits"
     folder.mkdir()

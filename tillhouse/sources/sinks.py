@@ -19,6 +19,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
+def partitions(spark: SparkSession, path: str) -> list[int]:
+    """The values of a stored table's whole-number partition column, from its folder names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = target.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(target)
+    return [int(name.split("=")[1]) for name in (f.getPath().getName() for f in found) if "=" in name]
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """A published table."""
     return spark.read.parquet(path)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import utc_to_local
 from tillhouse.operators import ledger, staging
 from tillhouse.operators.ledger import LEDGER_COLUMNS, ORPHAN_REASON, PAYMENT_COLUMNS
-from tillhouse.sources.sinks import exists
+from tillhouse.sources.sinks import exists, partitions
 
 # Columns of the event stream: one row per booking or payment event.
 EVENT_SCHEMA = ("kind string, event_time timestamp_ntz, row_hash string, booking_key string, venue_key string, "
@@ -96,17 +96,10 @@ class PaymentPlacement:
             return self.spark.createDataFrame([], self._HELD)
         held = self.spark.read.schema(self._HELD + ", batch_id long").parquet(self._path("held_snapshots"))
         last = held.where(F.col("batch_id") < batch_id)
-        ids = [b for b in self._snapshots() if b < batch_id]
+        # Folder names tell the batches, so that empty snapshots count.
+        ids = [b for b in partitions(self.spark, self._path("held_snapshots")) if b < batch_id]
         return last.where(F.col("batch_id") == max(ids, default=-1)).drop("batch_id")
 
-    def _snapshots(self) -> list[int]:
-        """Batch ids of the stored snapshots, from their folder names, so that empty ones count."""
-        jvm = self.spark._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self._path("held_snapshots"))
-        found = root.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(root)
-        names = [f.getPath().getName() for f in found]
-        return [int(n.split("=")[1]) for n in names if n.startswith("batch_id=")]
-
     def process(self, events: DataFrame, batch_id: int) -> None:
         """Place one micro-batch of events; safe to run again for the same batch id."""
         new_bookings = events.where(F.col("kind") == "booking").select(
