@@ -47,7 +47,10 @@ def apply_erasure(dim_customer: DataFrame, erasure_requests: DataFrame) -> DataF
     An erased record becomes its own unmatched person. Bookings and payments keep their
     customer keys, so no fact table changes.
     """
-    j = dim_customer.join(requested_emails(erasure_requests), F.col("email") == F.col("_erase"), "left")
+    # Records without an email match nothing; in the join they would all meet in one task.
+    found = dim_customer.where(F.col("email").isNotNull()).join(
+        requested_emails(erasure_requests), F.col("email") == F.col("_erase"), "left")
+    j = found.unionByName(dim_customer.where(F.col("email").isNull()).withColumn("_erase", F.lit(None).cast("string")))
     erased = F.col("_erase").isNotNull()
     blank = F.lit(None).cast("string")
     return j.select(

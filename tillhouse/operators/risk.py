@@ -56,13 +56,13 @@ def booking_features(fct_booking: DataFrame, fct_booking_version: DataFrame, dim
 
 
 def _pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + NUMERIC, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.02,
                             elasticNetParam=0.0, standardization=True)
-    return Pipeline(stages=indexers + [encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def split(features: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataFrame]:
@@ -92,6 +92,10 @@ def holdout_auc(scored: DataFrame) -> float:
 
 def train_and_score(features: DataFrame, cutoff: dt.date, model_path: str | None = None) -> tuple[DataFrame, float]:
     """Train before the cutoff, score the rest; keep the model and its holdout AUC at model_path."""
+    if model_path:
+        # Training passes over the features many times; stored, they are worked out once.
+        features.write.mode("overwrite").parquet(f"{model_path}/features")
+        features = features.sparkSession.read.parquet(f"{model_path}/features")
     training, later = split(features, cutoff)
     model = train(training)
     scored = score(model, later)

@@ -474,9 +474,12 @@ def pseudonymous_person_keys(spark: SparkSession, folder: str, secret: str | Non
 
 
 def personal_data_erasure(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer records after applying the erasure requests."""
+    """Customer records after applying the erasure requests; each request is logged with the records it erased."""
     from tillhouse.sources.extracts import read_extract
-    return privacy.apply_erasure(_model(spark, folder).dim_customer, read_extract(spark, folder, "erasure_requests"))
+    from tillhouse.sources.sinks import publish
+    customers, requests = _model(spark, folder).dim_customer, read_extract(spark, folder, "erasure_requests")
+    publish(privacy.erasure_log(customers, requests), _warehouse(spark).path("dq", "erasure_log"))
+    return privacy.apply_erasure(customers, requests)
 
 
 def source_schema_contract(spark: SparkSession, folder: str) -> DataFrame:
