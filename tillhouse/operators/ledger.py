@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import scoped_id, source_key
-from tillhouse.functions.times import utc_to_local
+from tillhouse.functions.times import parse_instant, parse_wall, utc_to_local
 
 PAYMENT_COLUMNS = ["payment_key", "booking_key", "platform", "source_payment_id", "source_booking_id",
                    "payment_type", "amount", "currency", "method", "memo", "paid_at_utc"]
@@ -51,6 +51,34 @@ def quarantine_orphans(payments: DataFrame, fct_booking: DataFrame, reason: str
     return orphans.select(*PAYMENT_COLUMNS, F.lit(reason).alias("reason"))
 
 
+def late_promotions(extracts: dict[str, DataFrame], fct_booking: DataFrame, dim_venue: DataFrame,
+                    versioned: str = "hopscotch", snapshot: str = "apex") -> DataFrame:
+    """Payments that were quarantined when they landed, and whether their booking released them later.
+
+    Extracts land daily. A booking lands on its first extract date in ``reservation_feed`` or
+    ``ticket_snapshots``, and after everything else if it is in neither. A payment lands the day
+    after its date, and before everything else without one. It is held while its booking has not
+    landed, so comparing the two days tells what re-checking the quarantine every day would do.
+    """
+    feed, states = extracts["reservation_feed"], extracts["ticket_snapshots"]
+    ticket = source_key(snapshot, "ticket", "ticket_no", scope="site_no").alias("booking_key")
+    reservation = source_key(versioned, "reservation", "reservation_key").alias("booking_key")
+    landed = feed.select(reservation, "extract_date").unionByName(states.select(ticket, "extract_date")).groupBy(
+        "booking_key").agg(F.min("extract_date").alias("_landed"))
+    venues = dim_venue.select("venue_key", F.lit(True).alias("_venue")).distinct()
+    bookings = fct_booking.select("booking_key", "venue_key").join(venues, "venue_key", "left").groupBy("booking_key").agg(
+        F.coalesce(F.max("_venue"), F.lit(False)).alias("_has_venue")).join(landed, "booking_key", "left")
+    payments = extracts["money_movements"].select(
+        source_key(versioned, "movement", "movement_key").alias("payment_key"), reservation,
+        F.to_date(parse_instant("moved_ts")).alias("_paid")).unionByName(extracts["settlements"].select(
+            source_key(snapshot, "settlement", "settle_no", scope="site_no").alias("payment_key"), ticket,
+            F.to_date(parse_wall("settle_local")).alias("_paid")))
+    missing = F.col("_has_venue").isNull()
+    early = F.coalesce(F.date_add("_paid", 1) < F.col("_landed"), F.lit(True))
+    return payments.join(bookings, "booking_key", "left").where(missing | early).groupBy("payment_key").agg(
+        F.max(F.coalesce("_has_venue", F.lit(False))).alias("promoted"), F.max(missing).alias("still_quarantined"))
+
+
 def net_by_booking(fct_payment: DataFrame) -> DataFrame:
     """Per booking: money collected, money refunded (positive) and net of all amounts."""
     t = F.col("payment_type")

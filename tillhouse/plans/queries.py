@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import scoped_id
-from tillhouse.operators import analytics, estimates, history, monitoring, privacy, quality, reports
+from tillhouse.operators import analytics, estimates, history, ledger, monitoring, privacy, quality, reports
 from tillhouse.plans.model import Model
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import warehouse_folder
 from tillhouse.settings import Settings
+from tillhouse.sources.extracts import read_extracts
 
 
 def _model(spark: SparkSession, folder: str, settings: Settings | None = None) -> Model:
@@ -76,6 +77,18 @@ def orphan_payment_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return _replaced(spark, folder, "orphan_payments")
 
 
+def late_orphan_promotion(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments ever held because they landed before their booking, and whether they were placed later.
+
+    Replaces the ledger and the quarantine with their state after the last landing day.
+    """
+    m = _model(spark, folder)
+    feeds = read_extracts(spark, folder, ("reservation_feed", "ticket_snapshots"))
+    _warehouse(spark).replace(m, "orphan_payments", "fct_payment")
+    return ledger.late_promotions({**m.extracts, **feeds}, m.unmatched_bookings, m.dim_venue,
+                                  m.settings.versioned_platform, m.settings.snapshot_platform)
+
+
 def net_by_booking(spark: SparkSession, folder: str) -> DataFrame:
     """Collected, refunded and net money per booking with placed payments."""
     return _model(spark, folder).net_by_booking
