@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import builders
 import compare
+from tillhouse.operators.analytics import prepaid_balance_by_month
 from tillhouse.operators.schema_contract import SchemaDriftError
 from tillhouse.plans import queries
 from tillhouse.plans.model import CORE_TABLES, STAGED_TABLES, Model
@@ -94,3 +95,13 @@ def test_table_jobs_replace_one_stored_copy(spark, data_dir, tmp_path):
         assert wh.table("mart_booking_takings", 2025).count() == taken.where("year(activity_date_local) = 2025").count() < taken.count()
     finally:
         spark.conf.unset("tillhouse.warehouse.dir")
+
+
+def test_prepaid_balance_closes_at_zero(spark):
+    """Made-up payments: 30 taken in January and 5 given back in February, for an activity in March."""
+    paid = spark.sql("SELECT 'b' booking_key, 'v' venue_key, CAST(amount AS decimal(12,2)) amount, CAST(at AS timestamp_ntz) paid_at_local "
+                     "FROM VALUES (30, '2025-01-09 10:00:00'), (-5, '2025-02-01 00:00:00'), (7, NULL) AS t(amount, at)")
+    booked = spark.sql("SELECT 'b' booking_key, 'v' venue_key, DATE'2025-03-02' activity_date_local")
+    rows = prepaid_balance_by_month(paid, booked).orderBy("month").collect()
+    assert [(r.month, *map(int, r[2:])) for r in rows] == [
+        ("2025-01", 0, 30, 0, 30), ("2025-02", 30, -5, 0, 25), ("2025-03", 25, 0, 25, 0)]

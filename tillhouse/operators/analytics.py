@@ -3,7 +3,7 @@ calendar and product dimensions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import fold_name
@@ -51,6 +51,28 @@ def refund_outcome_profile(mart: DataFrame, fct_payment: DataFrame) -> DataFrame
         F.count_if(F.col("_collections") > 1).alias("split_payments"))
 
 
+def prepaid_balance_by_month(fct_payment: DataFrame, fct_booking: DataFrame) -> DataFrame:
+    """Per venue and month: cash received, takings of that month's activities, and the balance before and after.
+
+    Payments without a local time or whose booking has no activity date are left out. The running
+    balance is worked out over one row per venue and month.
+    """
+    days = fct_booking.groupBy("booking_key", "venue_key").agg(F.max("activity_date_local").alias("_day"))
+    dated = fct_payment.join(days, ["booking_key", "venue_key"]).where(
+        F.col("_day").isNotNull() & F.col("paid_at_local").isNotNull())
+    money, none = F.col("amount"), F.lit(0).cast("decimal(12,2)")
+    entry = lambda time, cash, takings: F.struct(
+        F.date_format(time, "yyyy-MM").alias("month"), cash.alias("cash"), takings.alias("takings"))
+    months = dated.select("venue_key", F.explode(F.array(
+        entry("paid_at_local", money, none), entry("_day", none, money))).alias("e")).groupBy("venue_key", "e.month").agg(
+        F.sum("e.cash").cast("decimal(22,2)").alias("cash"), F.sum("e.takings").cast("decimal(22,2)").alias("takings"))
+    so_far = Window.partitionBy("venue_key").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    closing = F.sum(F.col("cash") - F.col("takings")).over(so_far)
+    return months.withColumn("closing", closing.cast("decimal(22,2)")).select(
+        "venue_key", "month", (F.col("closing") - F.col("cash") + F.col("takings")).cast("decimal(22,2)").alias("opening"),
+        "cash", "takings", "closing")
+
+
 def email_name_conflicts(dim_customer: DataFrame) -> DataFrame:
     """Cleaned emails whose records carry more than one distinct name (NULL counts as a value)."""
     c = dim_customer.where(F.col("email").isNotNull())

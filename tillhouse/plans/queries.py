@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import scoped_id
 from tillhouse.operators import analytics, estimates, history, ledger, monitoring, privacy, quality, reports
-from tillhouse.plans.model import Model
+from tillhouse.plans.model import STAGED_TABLES, Model
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import warehouse_folder
 from tillhouse.settings import Settings
@@ -247,6 +247,12 @@ def answers_export(spark: SparkSession, folder: str, year: int = 2025) -> DataFr
     return wh.export_answers(published, year)
 
 
+def staging_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the nine typed and cleaned staging tables; their rows and natural keys."""
+    wh = _warehouse(spark)
+    return wh.staged_census(wh.replace(_model(spark, folder), *STAGED_TABLES))
+
+
 def staging_dedup_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Raw against staged row counts of the four transaction extracts."""
     from tillhouse.operators.staging import dedup_audit
@@ -382,6 +388,12 @@ def venue_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.venue_daily_kpis(m.mart_booking_takings, m.unmatched_bookings)
 
 
+def prepaid_balance_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Money each venue holds for activities still to come, rolled forward month by month."""
+    m = _model(spark, folder)
+    return analytics.prepaid_balance_by_month(m.fct_payment, m.unmatched_bookings)
+
+
 def refund_outcome_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings per platform and money outcome, with split payments."""
     m = _model(spark, folder)

@@ -30,6 +30,14 @@ ANSWER_FILES = ("q1_net_takings_usd", "q2_cancellations", "q3_busiest_hour", "q4
 LAYERS = {name: "staging" for name in STAGED_TABLES} | {
     name: ("quarantine" if name == "orphan_payments" else "core") for name in CORE_TABLES}
 
+# What identifies a row of each staged table.
+STAGED_KEYS = {
+    "staged_operators": ["operator_key"], "staged_patrons": ["patron_key"],
+    "staged_versions": ["reservation_key", "version_seq"], "staged_movements": ["movement_key"],
+    "staged_sites": ["site_no"], "staged_profiles": ["site_no", "profile_no"], "staged_tickets": ["site_no", "ticket_no"],
+    "staged_settlements": ["site_no", "settle_no"], "staged_rates": ["rate_date", "currency"],
+}
+
 # Facts stored in one folder per local activity month, a number such as 202506.
 MONTHLY = ("fct_booking", "mart_booking_takings")
 
@@ -123,6 +131,15 @@ class Warehouse:
         """Replace the staged, core and quarantine tables; return a model that reads them back."""
         return self.replace(model, *STAGED_TABLES, *CORE_TABLES)
 
+    def staged_census(self, model: Model) -> DataFrame:
+        """Rows and distinct natural keys per staged table, named like the raw tables; a NULL is a key value."""
+        parts = [getattr(model, name).agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.struct(*keys)).alias("distinct_keys"))
+                 .select(F.lit(tbl).alias("tbl"), "n", "distinct_keys") for tbl, (name, keys) in zip(RAW_TABLES, STAGED_KEYS.items())]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
     def row_census(self, model: Model) -> DataFrame:
         """Rows per core table and the quarantine."""
         labels = {name: ("quarantine.orphan_payments" if name == "orphan_payments" else name) for name in CORE_TABLES}
