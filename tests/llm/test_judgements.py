@@ -36,6 +36,15 @@ def test_quality_without_labels(spark, data_dir, odd_documents, no_documents):
     assert quality.score_documents(no_documents).count() == 0
 
 
+def test_quality_learns_from_a_bounded_sample_with_every_copy_in_its_share(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(quality, "fit", lambda x, y: seen.append(x) or np.zeros(x.shape[1] + 1))
+    docs = spark.range(6000).select(F.when(F.col("id") % 2 == 0, F.concat(F.lit("plain words of row "), F.col("id"))).alias("text"))
+    quality.quality_score(docs, sample=600)
+    assert 450 < len(seen[0]) <= 600
+    assert 0.4 < (seen[0].sum(1) == 0).mean() < 0.6  # null texts are half of all rows
+
+
 def test_votes_are_weighed_by_agreement():
     rng = np.random.default_rng(1)
     poor = rng.random(4000) < 0.2

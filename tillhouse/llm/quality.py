@@ -78,9 +78,9 @@ def quality_score(docs: DataFrame, sample: int = 5_000) -> Callable[[Column], Co
     """A column function text -> quality from 0 (poor) to 1 (good).
 
     The labellers vote on all of ``docs``, and the votes are weighed by how they agree. A linear
-    model over hashed byte-class triples then learns the resulting probabilities from about
-    ``sample`` of the documents, which bounds what the driver holds. Null and empty texts are
-    scored as texts without words.
+    model over hashed byte-class triples then learns the resulting probabilities from at most
+    ``sample`` rows, which bounds what the driver holds. Each row is drawn by itself, so copies of
+    a text keep their share. Null and empty texts are scored as texts without words.
     """
     @F.pandas_udf("int")
     def vote(texts: pd.Series) -> pd.Series:
@@ -96,9 +96,8 @@ def quality_score(docs: DataFrame, sample: int = 5_000) -> Callable[[Column], Co
         return lambda text: F.lit(1.0)
     bits = (counted["votes"].to_numpy()[:, None] >> np.arange(len(LABELLERS)) & 1).astype(float)
     poor = dict(zip(counted["votes"], weigh_votes(bits, counted["count"].to_numpy(float))))
-    turn = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    taught = docs.where(turn < int(1_000_000 * min(1.0, sample / counted["count"].sum()))).select(
-        vote(text).alias("votes"), measure(text).alias("x")).toPandas()
+    drawn = docs.select(text.alias("text"), F.rand(7).alias("turn")).where(F.col("turn") <= sample / counted["count"].sum())
+    taught = drawn.select("turn", vote(F.col("text")).alias("votes"), measure(F.col("text")).alias("x")).orderBy("turn").limit(sample).toPandas()
     if taught.empty:
         return lambda text: F.lit(1.0)
     weights = fit(np.stack(taught["x"].to_numpy()), 1 - taught["votes"].map(poor).to_numpy(float))
