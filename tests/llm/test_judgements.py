@@ -70,6 +70,31 @@ def test_fixed_formats_and_contexts(spark, odd_documents, no_documents):
     assert personal_data.find_personal_data(no_documents).count() == 0
 
 
+def _spans(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.spans for r in personal_data.find_personal_data(docs).orderBy("doc_id").collect()]
+
+
+def test_unknown_values_do_not_count_against_their_context(spark):
+    """The numbers are made up."""
+    known = [f"please call me at +1 604 555 {1000 + i} now" for i in range(20)]
+    unknown = [f"please call me at (604) 555-{2000 + i} now" for i in range(10)]
+    # Behind "order number" numbers that are too short for a phone outweigh those that are one.
+    mixed = [f"order number +1 604 555 {3000 + i}" for i in range(6)] + [f"order number +{100 + i}" for i in range(6)] + ["order number (604) 555-4000"]
+    found = _spans(spark, known + unknown + mixed)
+    assert found[20:30] == ["phone:18:32"] * 10
+    assert found[-1] == ""
+
+
+def test_contexts_are_followed_until_no_value_is_new(spark):
+    """Each context shares its numbers with the next one only; the numbers are made up."""
+    number = lambda link, i: f"(604) 555-{link}{100 + i}"
+    texts = [f"context zero +1 604 555 {1000 + i}" for i in range(5)] + [f"context zero {number(1, i)}" for i in range(5)]
+    for link, name in enumerate(("one", "two", "three", "four", "five"), 1):
+        texts += [f"context {name} {number(at, i)}" for at in (link, link + 1) for i in range(5)]
+    assert all(_spans(spark, texts))
+
+
 def test_main_text_of_unseen_pages(spark):
     rng = random.Random(2024)
     pages = [main_text.compose_page(rng) for _ in range(150)]

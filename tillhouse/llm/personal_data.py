@@ -1,8 +1,8 @@
 """Personal data in texts: fixed formats, and identifiers found by the contexts that they share.
 
 Emails, IP addresses, card and phone numbers in their usual formats are the seeds. The two words
-before a seed are a pattern; patterns that mostly precede one kind of identifier then reveal
-identifiers of that kind in looser formats, which support further patterns in the next round.
+before a seed are a pattern; patterns whose known values are mostly of one kind then reveal
+identifiers of that kind in looser formats, which support further patterns, until none is new.
 Everything is DataFrame expressions.
 """
 
@@ -52,6 +52,12 @@ VALID: dict[str, Callable[[Column], Column]] = {
     "card": lambda v: F.length(_digits(v)).between(12, 19) & _luhn(_digits(v)),
     "phone": lambda v: F.length(_digits(v)).between(9, 15),
 }
+# What has a kind's format but is none of that kind. Any number has the format of a card, so only those of a card's length count.
+REJECTED: dict[str, Callable[[Column], Column]] = {
+    "ip": lambda v: ~VALID["ip"](v),
+    "card": lambda v: F.length(_digits(v)).between(12, 19) & ~_luhn(_digits(v)),
+    "phone": lambda v: ~VALID["phone"](v),
+}
 
 
 def matches(text: Column, pattern: str, hint: str, kind: int, valid: Callable[[Column], Column]) -> Column:
@@ -85,22 +91,34 @@ def loose_spans(text: Column) -> Column:
     return F.concat(*[matches(text, LOOSE[k], LOOSE_HINTS[k], KINDS.index(k), valid[k]) for k in LOOSE])
 
 
-def discovered(mentions: DataFrame, rounds: int = 3, least_support: int = 5, least_trust: float = 0.8) -> DataFrame:
+def rejected_spans(text: Column) -> Column:
+    """All strings in a fixed format that fail its check."""
+    return F.concat(*[matches(text, FORMATS[k], HINTS[k], KINDS.index(k), REJECTED[k]) for k in REJECTED])
+
+
+def discovered(mentions: DataFrame, least_support: int = 5, least_trust: float = 0.8) -> DataFrame:
     """The unknown mentions that patterns reveal.
 
-    ``mentions`` has kind, value, context and known. In each round a pattern (context and kind) is
-    trusted if at least ``least_support`` distinct known values follow it and these make up
-    ``least_trust`` of all the values behind that context; the values behind trusted patterns are
-    known from then on, wherever they stand.
+    ``mentions`` has kind, value, context and state: known, unknown or rejected (not of that kind).
+    A pattern (context and kind) is trusted if at least ``least_support`` distinct known values
+    follow it and these make up ``least_trust`` of the values behind that context that are known,
+    of any kind, or rejected for this one. Unknown values do not count against it: they are what it
+    is to reveal. The values behind trusted patterns are known from then on, wherever they stand,
+    and all patterns are judged again until no value is new.
     """
-    found = mentions.where("known").select("kind", "value").distinct()
-    edges = stored(mentions.where("context <> ''").select("context", "kind", "value").distinct())
-    behind = edges.groupBy("context").agg(F.countDistinct("value").alias("values"))
-    for _ in range(rounds):
-        support = edges.join(found, ["kind", "value"]).groupBy("context", "kind").count().where(F.col("count") >= least_support)
-        trusted = support.join(behind, "context").where(F.col("count") >= least_trust * F.col("values")).select("context", "kind")
+    found = stored(mentions.where("state = 'known'").select("kind", "value").distinct())
+    behind = stored(mentions.where("context <> ''").select("context", "kind", "value", "state").distinct())
+    edges = behind.where("state <> 'rejected'").select("context", "kind", "value").distinct()
+    against = behind.where("state = 'rejected'").groupBy("context", "kind").agg(F.count("*").alias("rejected"))
+    size, before = found.count(), -1
+    while size > before:
+        support = edges.join(found, ["kind", "value"]).groupBy("context", "kind").count()
+        judged = support.join(support.groupBy("context").agg(F.sum("count").alias("known")), "context").join(against, ["context", "kind"], "left")
+        trusted = judged.where((F.col("count") >= least_support) & (
+            F.col("count") >= least_trust * (F.col("known") + F.coalesce("rejected", F.lit(0))))).select("context", "kind")
         found = stored(found.union(edges.join(trusted, ["context", "kind"]).select("kind", "value")).distinct())
-    return mentions.where("not known").join(found, ["kind", "value"], "left_semi")
+        size, before = found.count(), size
+    return mentions.where("state = 'unknown'").join(found, ["kind", "value"], "left_semi")
 
 
 def with_personal_data(docs: DataFrame) -> DataFrame:
@@ -112,14 +130,18 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     hint = text.rlike("|".join(LOOSE_HINTS.values()))
-    apart = lambda s: ~F.exists("_base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    own = docs.select("text").where(F.col("text").rlike("|".join((*HINTS.values(), *LOOSE_HINTS.values())))).withColumn("_base", base_spans(text))
+    meet = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    apart = lambda s: ~F.exists("_base", lambda b: meet(s, b))
+    # A string that holds a possible identifier of the same kind says nothing against that kind.
+    refuted = lambda s: apart(s) & ~F.exists("_loose", lambda m: (m["kind"] == s["kind"]) & meet(s, m))
+    in_state = lambda spans, state: F.transform(spans, lambda s: F.struct(s.alias("s"), F.lit(state).alias("state")))
+    own = docs.select("text").where(F.col("text").rlike("|".join((*HINTS.values(), *LOOSE_HINTS.values())))).withColumns(
+        {"_base": base_spans(text), "_loose": loose_spans(text), "_rejected": rejected_spans(text)})
     spans = own.select("text", F.xxhash64("text").alias("key"), F.explode(F.concat(
-        F.transform("_base", lambda s: F.struct(s.alias("s"), F.lit(True).alias("known"))),
-        F.transform(F.filter(loose_spans(text), apart), lambda s: F.struct(s.alias("s"), F.lit(False).alias("known"))))).alias("m"))
+        in_state("_base", "known"), in_state(F.filter("_loose", apart), "unknown"), in_state(F.filter("_rejected", refuted), "rejected"))).alias("m"))
     before = F.substring("text", F.greatest(F.col("m.s.start") - 79, F.lit(1)).cast("int"), F.least(F.col("m.s.start"), F.lit(80)).cast("int"))
     context = F.lower(F.regexp_replace(F.regexp_extract(before, r"(\S{1,30}\s{1,3}\S{1,30})\s{0,3}$", 1), "[0-9]", "0"))
-    mentions = stored(spans.select("key", "m.known", "m.s.*", context.alias("context")))
+    mentions = stored(spans.select("key", "m.state", "m.s.*", context.alias("context")))
     added = discovered(mentions).groupBy("key").agg(F.collect_set(F.struct("start", "kind", "end", "value")).cast(SPAN).alias("_added"))
     based = docs.withColumn("_base", base_spans(text))
     # Only texts with a loose match can gain spans, so only they meet the table of new ones.
