@@ -95,6 +95,18 @@ def test_contexts_are_followed_until_no_value_is_new(spark):
     assert all(_spans(spark, texts))
 
 
+def test_loose_formats_behind_trusted_contexts(spark):
+    """The numbers and addresses are made up."""
+    cards = ["4111 1111 1111 1111", "5500 0000 0000 0004", "4012 8888 8888 1881", "3400 0000 0000 009", "6011 0000 0000 0004"]
+    known = [f"please call +1 604 555 {1000 + i}" for i in range(5)] + [f"server address 10.0.0.{i}" for i in range(5)] + [
+        f"card number {c}" for c in cards]
+    loose = {"please call 6045550199 now": "phone:12:22", "please call 030 1234567 now": "phone:12:23", "please call 1-604-555-0199": "phone:12:26",
+             "server address 10[.]0[.]0[.]77 is down": "ip:15:30", "server address 10 dot 0 dot 0 dot 78": "ip:15:36", "server address 10,0,0,79": "ip:15:24",
+             "card number 4222.2222.2222.2220 ok": "card:12:31", "card number 4222  2222  2222  2220": "card:12:34",
+             "card number 4222.2222.2222.2221 ok": "", "in stock 6045550188 or 10,0,0,80 or 4000.0000.0000.0002": ""}
+    assert dict(zip(loose, _spans(spark, known + list(loose))[len(known):])) == loose
+
+
 def test_main_text_of_unseen_pages(spark):
     rng = random.Random(2024)
     pages = [main_text.compose_page(rng) for _ in range(150)]

@@ -25,12 +25,19 @@ FORMATS = {
 }
 # A text without a match of these has none of the format either.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][ -]?[0-9]", "phone": r"\+[0-9]"}
+DOT = r"(?:\x20?[\(\[](?:\.|dot)[\)\]]\x20?|\x20dot\x20|\x20?[.,]\x20?|-)"
 # Looser formats of the same kinds, accepted only behind a trusted pattern.
 LOOSE = {
     "email": r"(?<!\S)[A-Za-z0-9._%+-]{1,64}+ ?[\(\[]at[\)\]] ?[A-Za-z0-9-]{1,64}+(?: ?(?:[\(\[]dot[\)\]]|\.) ?[A-Za-z0-9-]{1,64}+){1,5}+",
-    "phone": r"(?<![0-9A-Za-z+.-])\(?[0-9]{2,5}+\)?(?:[\x20./-]{1,2}+[0-9]{2,5}+){1,5}+(?![0-9A-Za-z])",
+    # The dots in brackets, as words or beside gaps, or other marks in their place.
+    "ip": rf"(?<![0-9A-Za-z.,-])[0-9]{{1,3}}+(?:{DOT}[0-9]{{1,3}}+){{3}}(?![0-9A-Za-z])",
+    # Groups as printed on cards, with the same mark or gap between all of them.
+    "card": r"(?<![0-9A-Za-z.+-])[0-9]{4}([\s\u00a0._/*-]{1,3})[0-9]{4,6}(?:\1[0-9]{4,5}){1,2}(?:\1[0-9]{3})?(?![0-9A-Za-z])",
+    # 7 to 15 digits, unbroken or in groups; only the first group may be a single digit.
+    "phone": r"(?<![0-9A-Za-z+.-])\(?[0-9](?:(?:[)(\x20./-]{1,3}(?=[0-9]{2}))?[0-9]){6,14}(?![0-9A-Za-z])",
 }
-LOOSE_HINTS = {"email": r"[\(\[]at[\)\]]", "phone": r"[0-9][)\x20./-]{1,3}[0-9]"}
+LOOSE_HINTS = {"email": r"[\(\[]at[\)\]]", "ip": rf"[0-9](?:{DOT}[0-9]{{1,3}}){{3}}", "card": r"[0-9]{4}[\s\u00a0._/*-]{1,3}[0-9]{4}",
+               "phone": r"[0-9](?:[)(\x20./-]{0,3}[0-9]){6}"}
 SPAN = "array<struct<start:bigint,kind:int,end:bigint,value:string>>"
 
 
@@ -87,7 +94,7 @@ def base_spans(text: Column) -> Column:
 
 def loose_spans(text: Column) -> Column:
     """All strings that could be identifiers in looser formats."""
-    valid = {"email": lambda v: F.lit(True), "phone": lambda v: F.length(_digits(v)).between(7, 15)}
+    valid = VALID | {"ip": lambda v: VALID["ip"](F.regexp_replace(v, "[^0-9]+", ".")), "phone": lambda v: F.length(_digits(v)).between(7, 15)}
     return F.concat(*[matches(text, LOOSE[k], LOOSE_HINTS[k], KINDS.index(k), valid[k]) for k in LOOSE])
 
 
