@@ -107,6 +107,17 @@ def test_loose_formats_behind_trusted_contexts(spark):
     assert dict(zip(loose, _spans(spark, known + list(loose))[len(known):])) == loose
 
 
+def test_elements_left_open_do_not_swallow_the_page():
+    texts = lambda page: [n.text for n in main_text.parse(page) if n.text]
+    article = "<article><h1>Head</h1><p>Text</p></article>"
+    for before in ("<html><head><title>no</title><meta charset=utf-8><base href='/'><body>", "<head><title>no</title><style>no</style>",
+                   "<head><title>no</title></head><body>", "<svg class='a' />", "<svg><path d='M0'/></svg>", "<svg><path d='M0'/>", "<svg><title>no</title><text>no</text>",
+                   "<svg><foreignObject><div>no</div></foreignObject></svg>", "<button>", "<select>", "<button><div>no</div></button>", "<select><option>no</select>"):
+        for after in ("", "<svg><g></g></svg><button>no</button>"):
+            assert texts(before + article + after) == ["Head", "Text"], before
+    assert [(n.tag, n.depth) for n in main_text.parse("<html><head><title>no</title><body><p>Text")] == [("#root", 0), ("html", 1), ("body", 2), ("p", 3), ("#text", 4)]
+
+
 def test_main_text_of_unseen_pages(spark):
     rng = random.Random(2024)
     pages = [main_text.compose_page(rng) for _ in range(150)]

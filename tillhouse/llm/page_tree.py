@@ -7,12 +7,19 @@ import math
 import re
 from dataclasses import dataclass, field
 
+REST = r"(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+"  # of a tag, up to its end
+BODY = (r"(?:article|aside|blockquote|body|dl|fieldset|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|ul)\b")
+# Comments, elements whose content is no text of the page, and tags. An svg ends where the page's own
+# elements go on, if it is not closed; a select or button without an end is left to its tags.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head|iframe|textarea|select|button)\b.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*+>|<(/?)([a-zA-Z][a-zA-Z0-9-]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)/?>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|iframe|textarea)\b.*?(?:</\1\s*>|\Z)"
+    rf"|<svg\b{REST}(?:(?<=/)>|>(?:[^<]++|<foreignobject\b.*?</foreignobject\s*>|<(?!/svg\b|/?(?:div\b|{BODY})))*+(?:</svg\s*>)?)"
+    rf"|<(select|button)\b{REST}>(?:[^<]++|<(?!/?\2\b|{BODY}))*+</\2\s*>"
+    rf"|<[!?][^>]*+>|<(/?)([a-zA-Z][a-zA-Z0-9-]*+)({REST})/?>", re.S | re.I)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
-          "input", "ins", "kbd", "label", "link", "mark", "meta", "picture", "q", "s", "samp", "small", "source", "span", "strike",
+# Tags that begin no block. A head needs no end: what it may hold is no text, and anything else belongs to the body.
+INLINE = {"a", "abbr", "acronym", "b", "base", "bdi", "bdo", "big", "br", "button", "cite", "code", "data", "del", "dfn", "em", "font", "head", "i", "img",
+          "input", "ins", "kbd", "label", "link", "mark", "meta", "picture", "q", "s", "samp", "select", "small", "source", "span", "strike",
           "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 KEEP_TAGS = {"article", "main"}
@@ -67,9 +74,9 @@ def parse(page: str | None) -> list[Node]:
             parts.append(page[at:m.start()])
             links += (m.start() - at) * in_link
         at = m.end()
-        if not (name := m[3]):
+        if not (name := m[4]):
             continue
-        name, closing = name.lower(), bool(m[2])
+        name, closing = name.lower(), bool(m[3])
         if name in INLINE:
             if name == "a":
                 in_link = not closing
@@ -89,7 +96,7 @@ def parse(page: str | None) -> list[Node]:
             open_.pop()
         if name == "hr":
             continue
-        words = frozenset(re.findall(r"[a-z]+", " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(m[4])).lower())) if m[4] else frozenset()
+        words = frozenset(re.findall(r"[a-z]+", " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(m[5])).lower())) if m[5] else frozenset()
         parent = open_[-1]
         nodes[parent].children.append(len(nodes))
         open_.append(len(nodes))
