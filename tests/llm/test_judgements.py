@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from tillhouse.llm import main_text, personal_data, quality, toxicity
+from tillhouse.llm import main_text, page_tree, personal_data, quality, toxicity
 
 
 def _accuracy(scored, labels, label):
@@ -118,6 +118,12 @@ def test_elements_left_open_do_not_swallow_the_page():
     assert [(n.tag, n.depth) for n in main_text.parse("<html><head><title>no</title><body><p>Text")] == [("#root", 0), ("html", 1), ("body", 2), ("p", 3), ("#text", 4)]
 
 
+def test_place_among_any_number_of_siblings():
+    for n in (10, 1000):
+        rows = page_tree.describe(page_tree.parse("<p>x" * n))
+        assert [row[17] for row in rows[1::2]] == [i / n for i in range(n)]
+
+
 def test_main_text_of_unseen_pages(spark):
     rng = random.Random(2024)
     pages = [main_text.compose_page(rng) for _ in range(150)]

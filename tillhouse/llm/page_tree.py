@@ -48,6 +48,7 @@ class Node:
     links: int = 0
     size: int = 0
     elements: int = 1
+    place: int = 0  # among the children of its parent
     children: list[int] = field(default_factory=list)
 
 
@@ -64,8 +65,8 @@ def parse(page: str | None) -> list[Node]:
         parts.clear()
         if text:
             at = open_[-1]
-            nodes[at].children.append(len(nodes))
-            nodes.append(Node("#text", frozenset(), at, nodes[at].depth + 1, text, min(links, len(text)), len(text)))
+            nodes.append(Node("#text", frozenset(), at, nodes[at].depth + 1, text, min(links, len(text)), len(text), place=len(nodes[at].children)))
+            nodes[at].children.append(len(nodes) - 1)
         links = 0
 
     at = 0
@@ -98,9 +99,9 @@ def parse(page: str | None) -> list[Node]:
             continue
         words = frozenset(re.findall(r"[a-z]+", " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(m[5])).lower())) if m[5] else frozenset()
         parent = open_[-1]
-        nodes[parent].children.append(len(nodes))
         open_.append(len(nodes))
-        nodes.append(Node(name, words, parent, nodes[parent].depth + 1))
+        nodes.append(Node(name, words, parent, nodes[parent].depth + 1, place=len(nodes[parent].children)))
+        nodes[parent].children.append(len(nodes) - 1)
     parts.append(page[at:])
     end_text()
     for node in reversed(nodes[1:]):
@@ -122,7 +123,7 @@ def describe(nodes: list[Node]) -> list[list[float]]:
         page_header = float(node.tag == "header" and not up[18])
         keep = float(node.tag in KEEP_TAGS or bool(node.words & KEEP_WORDS))
         drop = float(node.tag in DROP_TAGS or page_header or any(own))
-        place = above.children.index(i) / len(above.children) if i and len(above.children) < 200 else 0.5
+        place = node.place / len(above.children) if i else 0.5
         out.append([
             *own, float(node.tag in DROP_TAGS), page_header, keep, float(node.tag in ("p", "blockquote", "pre")),
             float(node.tag in ("h1", "h2", "h3", "h4")), float(node.tag in ("ul", "ol", "li")), math.log1p(node.size),
