@@ -28,10 +28,8 @@ def drop_poor(spark: SparkSession, docs: DataFrame, folder: str, threshold: floa
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each group of near-duplicates; rows without a doc_id go."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keeps one document of each group of near-duplicates: the one with the smallest doc_id, if any has one."""
+    return simhash.first_of_each_group(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

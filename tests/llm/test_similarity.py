@@ -9,6 +9,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillhouse.llm import imatch, simhash, vector_search
 
 
@@ -28,6 +29,18 @@ def test_copies_and_wordless_texts_are_linked(odd_documents, no_documents):
     assert simhash.near_duplicates(no_documents).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark, odd_documents, no_documents):
+    a, b, c, d, e = (" ".join(f"{name}{i}" for i in range(40)) for name in ("ash", "birch", "cedar", "dogwood", "elm"))
+    rows = [(5, a), (3, a), (None, a), (None, b), (None, c), (None, c), (7, d), (7, e), (7, e)]
+    docs = spark.createDataFrame([(t, i, "x") for i, t in rows], "text string, doc_id int, fingerprint string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == [(a, 3), (b, None), (c, None), (d, 7), (e, 7)]
+    texts = [r.text for r in corpus_pipeline.drop_near_duplicates(spark, odd_documents, "").collect()]
+    assert len(texts) == len(set(texts)) == 7 and "no id here" in texts
+    assert corpus_pipeline.drop_near_duplicates(spark, no_documents, "").count() == 0
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(300, 8)).round(1)  # rounding makes ties

@@ -37,15 +37,15 @@ def fingerprint(text: str | None, shingle: int = 3, seed: int = 42) -> int:
     return int(np.packbits(2 * ones > len(starts), bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3, seed: int = 42) -> DataFrame:
-    """(doc_id, fingerprint) of every document's whole text."""
+def fingerprints(docs: DataFrame, shingle: int = 3, seed: int = 42, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The whole-number columns ``keys`` and the fingerprint of every document's whole text."""
     def run(batches):
         for batch in batches:
-            found = [fingerprint(t, shingle, seed) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], ["doc_id", "fingerprint"])
+            found = [fingerprint(t, shingle, seed) for t in batch.column(len(keys)).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.int64())], [*keys, "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        run, "doc_id bigint, fingerprint bigint")
+    return docs.select(*[F.col(k).cast("bigint").alias(k) for k in keys], F.col("text").cast("string").alias("text")).mapInArrow(
+        run, ", ".join(f"{k} bigint" for k in (*keys, "fingerprint")))
 
 
 def _halves(fp: Column) -> Column:
@@ -69,6 +69,14 @@ def close_pairs(prints: DataFrame) -> DataFrame:
     return probes.join(table, (probes.part == table.part) & (probes.key == table.key) & near).select("a", "b")
 
 
+def _linked(distinct: DataFrame) -> DataFrame:
+    """Adds ``root``, the same for all fingerprints of a group, to rows with distinct ``fingerprint`` values."""
+    distinct = stored(distinct)
+    roots = connected_components(close_pairs(distinct))
+    return stored(distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
+        *distinct.columns, F.coalesce("root", "fingerprint").alias("root")))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, seed: int = 42) -> DataFrame:
     """One row per row of ``docs``: doc_id, fingerprint (16 hex digits) and component_id.
 
@@ -78,11 +86,24 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, seed: int = 42) -> DataFr
     fingerprint 0 and are linked. A row without a doc_id gets its component's id. Other columns are ignored.
     """
     prints = stored(fingerprints(docs, shingle, seed))
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
-    roots = connected_components(close_pairs(distinct))
-    linked = stored(distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
-        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")))
+    linked = _linked(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
     ids = linked.groupBy("root").agg(F.min("least").alias("component_id"))
     by_print = linked.join(ids, "root").select("fingerprint", "component_id")
     return prints.join(by_print, "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def first_of_each_group(docs: DataFrame) -> DataFrame:
+    """Exactly one row of each group of near-duplicates, as it is in ``docs``.
+
+    That is the row with the smallest doc_id; rows without one come last, and rows that share one
+    are ordered by a hash of all their columns. The hash also tells the rows apart, so it does not
+    matter whether ids are missing or repeated; of rows equal in every column one stays.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")
+    prints = fingerprints(keyed, keys=("doc_id", "_row"))
+    linked = _linked(prints.groupBy("fingerprint").agg(F.min(order).alias("least")))
+    first = linked.groupBy("root").agg(F.min("least").alias("least")).select(F.col("least.doc_id").alias("_id"), F.col("least._row").alias("_first"))
+    kept = keyed.join(first, (F.col("_row") == F.col("_first")) & F.col("doc_id").cast("bigint").eqNullSafe(F.col("_id")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "_row"]).select(docs.columns)
