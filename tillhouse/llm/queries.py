@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import bpe, imatch, main_text, packing, quality, simhash, token_counts, toxicity, vector_search
+from tillhouse.llm import (bpe, fill_in_middle, imatch, line_dedup, main_text, packing, quality, simhash, token_counts, toxicity,
+                           vector_codes, vector_search)
 from tillhouse.llm import personal_data as personal_data_spans
+from tillhouse.llm.storage import stored
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,3 +71,26 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of all web pages."""
     return main_text.extract_main_text(_table(spark, folder, "pages"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes of all vectors with their errors, the error of each label, and the digest of the codebooks."""
+    codes, books = vector_codes.compress_vectors(_table(spark, folder, "embeddings"))
+    codes = stored(codes)
+    labels = codes.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.join(labels, codes.label.eqNullSafe(labels.of)).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that later documents hold too, as digests."""
+    kept = line_dedup.drop_shared_lines(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle examples of all documents and the texts restored from them, as digests."""
+    examples = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                           F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
