@@ -10,6 +10,11 @@ from tillhouse.sources.extracts import EXPECTED_COLUMNS, OTHER_EXTRACTS
 SNAPSHOT_COLUMNS = [("site_no", "bigint"), ("ticket_no", "bigint"), ("extract_date", "date")] + \
     EXPECTED_COLUMNS["tickets"][2:]
 EXTRA = {"ticket_snapshots": SNAPSHOT_COLUMNS,
+         "reservation_feed": [("reservation_key", "bigint"), ("version_seq", "int"), ("extract_date", "date"),
+                              ("operator_key", "bigint"), ("session_start_ts", "string"), ("valid_from_ts", "string"),
+                              ("lifecycle", "string"), ("party_size", "int"), ("price_net", "decimal(12,2)"), ("price_tax", "decimal(12,2)")],
+         "patron_phones": [("note_key", "bigint"), ("patron_key", "bigint"), ("heard_name", "string"), ("phone", "string")],
+         "profile_phones": [("site_no", "bigint"), ("profile_no", "bigint"), ("heard_name", "string"), ("phone", "string")],
          "erasure_requests": [("request_id", "bigint"), ("email", "string"), ("requested_ts", "string"),
                               ("channel", "string")]}
 

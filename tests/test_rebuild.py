@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 import builders
 import compare
 from tillhouse.operators.analytics import prepaid_balance_by_month
+from tillhouse.operators.quality import quality_report
 from tillhouse.operators.schema_contract import SchemaDriftError
 from tillhouse.plans import queries
 from tillhouse.plans.model import CORE_TABLES, STAGED_TABLES, Model
 from tillhouse.plans.warehouse import ANSWER_FILES, DataQualityError, Warehouse
 from tillhouse.sources.extracts import WAREHOUSE_EXTRACTS, read_extracts
+from tillhouse.sources.sinks import read_table
 
 
 def _rows(df):
@@ -24,15 +26,14 @@ def _rows(df):
 def test_two_rebuilds_give_the_same_tables(spark, data_dir, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     first = _rows(wh.rebuild(f"{data_dir}/sf0.001"))
-    core = str(tmp_path / "wh" / "core" / "fct_booking")
-    tables = _rows(spark.read.parquet(core))
+    tables = _rows(wh.table("fct_booking"))
     second = _rows(wh.rebuild(f"{data_dir}/sf0.001"))
-    assert tables == _rows(spark.read.parquet(core))
+    assert tables == _rows(wh.table("fct_booking"))
     assert first == second and len(first) == 28
     for name in ANSWER_FILES:
         files = [f for f in os.listdir(tmp_path / "wh" / "answers" / name) if f.endswith(".csv")]
         assert len(files) == 1
-    raw = spark.read.parquet(str(tmp_path / "wh" / "raw" / "apex_tickets"))
+    raw = wh.raw_extracts()["tickets"]
     assert dict(raw.dtypes)["gross_minor"] == "string" and "_source_file" in raw.columns
     assert raw.count() == spark.read.parquet(f"{data_dir}/sf0.001/tickets.parquet").count()
 
@@ -42,7 +43,7 @@ def test_failed_gate_writes_no_answers(spark, data_dir, tmp_path):
     with pytest.raises(DataQualityError, match="Data quality checks failed: "):
         wh.rebuild(f"{data_dir}/odd")
     assert not (tmp_path / "wh" / "answers").exists()
-    report = spark.read.parquet(str(tmp_path / "wh" / "dq" / "results"))
+    report = quality_report(read_table(spark, str(tmp_path / "wh" / "dq" / "results")))
     assert report.where(F.col("status") == "FAIL").count() > 0
 
 
@@ -52,6 +53,8 @@ def test_csv_and_parquet_extracts_give_the_same_tables(spark, data_dir, tmp_path
     source["money_movements"] = source["money_movements"].withColumn(
         "memo", F.when(F.col("movement_key") % 7 == 0, F.lit('paid "late",\nin two parts')).otherwise(F.col("memo")))
     for name in WAREHOUSE_EXTRACTS:
+        text = [c for c, kind in source[name].dtypes if kind == "string"]
+        source[name] = source[name].withColumns({c: F.nullif(F.col(c), F.lit("")) for c in text})  # in CSV, both are an empty field
         source[name].write.parquet(f"{tmp_path}/in/{name}.parquet")
         source[name].write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(
             f"{tmp_path}/in/{name}.csv")

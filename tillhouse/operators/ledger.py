@@ -89,17 +89,18 @@ def net_by_booking(fct_payment: DataFrame) -> DataFrame:
     )
 
 
-def booking_takings(fct_booking: DataFrame, dim_venue: DataFrame, money: DataFrame, dim_fx_daily: DataFrame) -> DataFrame:
+def booking_takings(fct_booking: DataFrame, dim_venue: DataFrame, money: DataFrame, dim_fx_daily: DataFrame,
+                    carried: tuple[str, ...] = ()) -> DataFrame:
     """Net takings per booking in its own currency and in the quote currency.
 
     Money is dated by the booking's local activity date, never by the payment date, and
     converted at that day's rate without rounding. Unpaid bookings get zeros; a missing rate
-    gives NULL.
+    gives NULL. The ``carried`` columns of each booking are added at the end.
     """
     venues = dim_venue.select("venue_key", "venue_name", "is_test")
     rates = dim_fx_daily.select(
         F.col("rate_date").alias("activity_date_local"), "currency", F.col("usd_per_unit").alias("fx_rate"))
-    b = fct_booking.select("booking_key", "platform", "venue_key", "activity_date_local", "is_cancelled", "currency")
+    b = fct_booking.select("booking_key", "platform", "venue_key", "activity_date_local", "is_cancelled", "currency", *carried)
     t = b.join(venues, "venue_key").join(money, "booking_key", "left").join(
         rates, ["activity_date_local", "currency"], "left")
     zero = F.lit(0).cast("decimal(18,2)")
@@ -107,4 +108,4 @@ def booking_takings(fct_booking: DataFrame, dim_venue: DataFrame, money: DataFra
     return t.select(
         "booking_key", "platform", "venue_key", "venue_name", "is_test", "activity_date_local", "is_cancelled",
         "currency", F.coalesce("collected", zero).alias("collected"), F.coalesce("refunded", zero).alias("refunded"),
-        net.alias("net_takings"), "fx_rate", (net * F.col("fx_rate")).alias("net_takings_usd"))
+        net.alias("net_takings"), "fx_rate", (net * F.col("fx_rate")).alias("net_takings_usd"), *carried)

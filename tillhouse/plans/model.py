@@ -161,6 +161,10 @@ class Model:
         return self._table("mart_booking_takings", lambda: ledger.booking_takings(
             self.unmatched_bookings, self.dim_venue, self.net_by_booking, self.dim_fx_daily))
 
+    def takings_with(self, *carried: str) -> DataFrame:
+        """The takings mart with further columns of the booking that each row stands for."""
+        return ledger.booking_takings(self.fct_booking, self.dim_venue, self.net_by_booking, self.dim_fx_daily, carried)
+
     def core_tables(self) -> dict[str, DataFrame]:
         """Every core table and the quarantine, by table name."""
         return {name: getattr(self, name) for name in CORE_TABLES}

@@ -150,6 +150,12 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
+    def named_takings(self, model: Model) -> DataFrame:
+        """Takings of each booking with its product and its customer's name."""
+        names = model.dim_customer.select("customer_key", "first_name", "last_name")
+        return model.takings_with("product", "person_key", "customer_key").join(names, "customer_key", "left").select(
+            "booking_key", "activity_date_local", "product", "person_key", "first_name", "last_name", "net_takings", "net_takings_usd")
+
     # Checks
     def write_report(self, model: Model) -> DataFrame:
         """Run the checks, replace the dq results table and return the report read back."""

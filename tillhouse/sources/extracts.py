@@ -53,8 +53,8 @@ EXPECTED_COLUMNS: dict[str, list[tuple[str, str]]] = {
 
 WAREHOUSE_EXTRACTS = tuple(RAW_TABLES.values())
 
-# Inputs of the jobs beyond the rebuild: daily ticket change extracts and erasure requests.
-OTHER_EXTRACTS = ("ticket_snapshots", "erasure_requests")
+# Inputs of the jobs beyond the rebuild: daily change extracts, noted phone numbers and erasure requests.
+OTHER_EXTRACTS = ("ticket_snapshots", "reservation_feed", "patron_phones", "profile_phones", "erasure_requests")
 
 
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
 def read_csv_extract(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """A headed CSV extract with every column as text; doubled quotes escape a quote.
 
-    multiline allows quoted line breaks, at the cost of reading each file in one task: a large
-    extract should come as several files. A field without any text is NULL, and "" is empty text.
+    An empty field is NULL, quoted or not. All other text stays as it is, outer spaces, backslashes
+    and quoted line breaks included. A row with more or fewer fields than the header stops the job,
+    and so do files of one extract whose headers differ. multiline allows quoted line breaks, at the
+    cost of reading each file in one task: a large extract should come as several files.
     """
-    # With the default mark for NULL, which is empty text, both would be read as NULL.
-    return (spark.read.option("header", True).option("inferSchema", False).option("escape", '"')
-            .option("nullValue", "\0").option("multiLine", multiline).option("mode", "FAILFAST").csv(path))
+    found = (spark.read.option("header", True).option("inferSchema", False).option("enforceSchema", False).option("escape", '"')
+             .option("multiLine", multiline).option("mode", "FAILFAST").csv(path))
+    return found.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in found.columns])
 
 
 def land(extract: DataFrame) -> DataFrame:

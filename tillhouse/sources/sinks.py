@@ -1,16 +1,52 @@
-"""Writing tables and answers. Every write replaces its target, so a rebuild is repeatable."""
+"""Writing tables and answers. Every write replaces its target, so a rebuild is repeatable.
+
+A table is a folder of versions and a pointer to the current one. Earlier versions stay until
+whoever runs the storage removes them.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+MARKS = "_current"  # Spark's readers pass over names that begin with an underscore
+
 
 def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the Parquet table at path with df."""
-    w = df.write.mode("overwrite")
+    """Replace the table at path with df in one step.
+
+    Rows are written to a new folder under path, and only a finished one becomes the current
+    version. A write that stops half-way leaves the table as it was, and so does a reader that has
+    begun with an earlier version, since no version's files are ever touched again.
+    """
+    version = uuid.uuid4().hex[:12]
+    w = df.write
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    w.parquet(f"{path}/{version}")
+    switch(df.sparkSession, path, version)
+
+
+def versions(spark: SparkSession, root: str) -> list[str]:
+    """The versions that have been current under root, in order; the last one is."""
+    folder = f"{root}/{MARKS}"
+    if not exists(spark, folder):
+        return []
+    target = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    names = sorted(f.getPath().getName() for f in target.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(target))
+    return [name.split("-", 1)[1] for name in names if "-" in name]
+
+
+def switch(spark: SparkSession, root: str, version: str) -> None:
+    """Makes the folder root/version the current one.
+
+    The pointer is the name of an empty file, numbered one above the last, so it appears at once or
+    not at all on any file system.
+    """
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{MARKS}/{len(versions(spark, root)):010d}-{version}")
+    if not mark.getFileSystem(spark._jsc.hadoopConfiguration()).createNewFile(mark):
+        raise RuntimeError(f"{mark} exists already")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -27,14 +63,18 @@ def partitions(spark: SparkSession, path: str) -> list[int]:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A published table."""
-    return spark.read.parquet(path)
+    """The current version of a published table."""
+    found = versions(spark, path)
+    if not found:
+        raise FileNotFoundError(f"no table has been published at {path}")
+    return spark.read.parquet(f"{path}/{found[-1]}")
 
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Replace a small answer with one headed CSV file, keeping the answer's row order.
 
-    Only for reports whose size is bounded (venues times months, a few buckets): the rows are
-    gathered into a single partition so the file reads in order.
+    Only for reports whose size is bounded (venues times months, a few buckets): the rows pass
+    through the driver in order and are written as one partition, which alone promises that order.
     """
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    rows = df.sparkSession.createDataFrame(df.collect(), df.schema)
+    rows.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
