@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import scoped_id
-from tillhouse.operators import analytics, estimates, history, ledger, monitoring, privacy, quality, reports
+from tillhouse.operators import analytics, estimates, history, ledger, matching, monitoring, privacy, quality, reports, visitors
 from tillhouse.plans.model import STAGED_TABLES, Model
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import warehouse_folder
@@ -138,6 +138,16 @@ def shared_customers(spark: SparkSession, folder: str, year: int = 2025) -> Data
     return reports.shared_customers(bookings_in_reporting_year(spark, folder, year), year)
 
 
+def venue_customer_overlap(spark: SparkSession, folder: str, year: int = 2025) -> DataFrame:
+    """For every pair of venues that share people in the reporting year: how many, and of how many."""
+    return visitors.venue_overlap(bookings_in_reporting_year(spark, folder, year))
+
+
+def repeat_customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """People by the month of their first visit: how many return in later months, and what they bring in."""
+    visits = _model(spark, folder).takings_with("person_key")
+    return visitors.return_cohorts(visits.where("not is_test and not is_cancelled and activity_date_local is not null and person_key is not null"))
+
 
 # Checks
 
@@ -427,6 +437,32 @@ def snapshot_change_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.snapshot_change_history(read_extract(spark, folder, "ticket_snapshots"))
 
 
+PACE_DAYS = (0, 1, 7, 14, 30, 60, 90)
+
+
+def booking_pace_curve(spark: SparkSession, folder: str, days_before: tuple[int, ...] = PACE_DAYS) -> DataFrame:
+    """How bookings, guests and value for each venue's activity month built up before the activity."""
+    m = _model(spark, folder)
+    return history.booking_pace(m.unmatched_bookings, m.fct_booking_version, days_before)
+
+
+def landed_history_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each booking's states in the history against those that the daily change extracts delivered."""
+    m = _model(spark, folder)
+    feeds = read_extracts(spark, folder, ("reservation_feed", "ticket_snapshots"))
+    s = m.settings
+    landed = history.landed_states(*feeds.values(), s.versioned_platform, s.snapshot_platform)
+    return history.compare_with_landed(m.fct_booking_version, landed, s.versioned_platform, s.snapshot_platform)
+
+
+def fuzzy_customer_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """The person behind each customer record, by email or else by noted phone lines and similar names."""
+    m = _model(spark, folder)
+    phones = read_extracts(spark, folder, ("patron_phones", "profile_phones"))
+    s = m.settings
+    return matching.match_by_phone_and_name(m.dim_customer, matching.noted_phones(*phones.values(), s.versioned_platform, s.snapshot_platform))
+
+
 def tenant_freshness(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Per venue, the latest event seen and the whole hours since."""
     m = _model(spark, folder)
