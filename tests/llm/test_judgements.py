@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -29,6 +30,15 @@ def test_negation_and_reports_weaken_an_insult():
     assert score("they will hurt you") > 0 == score("does it hurt")
 
 
+def test_a_clause_is_read_whatever_its_length():
+    score = lambda text: toxicity.features(text, toxicity.build_automaton({}))[0]
+    long = "a" * 500
+    assert score(f"you {long} are an idiot") == score("you really are an idiot") > score(f"you. {long} are an idiot")
+    assert score(f"never {long} idiot") == score("never an idiot") < score("idiot") == score("never. idiot")
+    assert score(f"hurt {long} you") == score("hurt and you") > 0 == score(f"hurt {long} and then the you")
+    assert score("words " * 50_000 + "idiot " * 50_000) > 0
+
+
 def test_quality_without_labels(spark, data_dir, odd_documents, no_documents):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     assert _accuracy(quality.score_documents(docs), labels, "quality") > 0.95
@@ -70,6 +80,22 @@ def test_fixed_formats_and_contexts(spark, odd_documents, no_documents):
     assert personal_data.find_personal_data(no_documents).count() == 0
 
 
+def test_texts_with_very_many_numbers(spark):
+    """Made-up numbers: every third is an address, some of which overlap an email; the others only look like one."""
+    words = ["10.0.0.1", "10.0.0.999", "a@1.2.3.4", "300.1.1.1"] * 25_000
+    own = {"10.0.0.1": [("ip", 0, 8)], "a@1.2.3.4": [("email", 0, 9), ("ip", 2, 9)]}
+    text, at, want = " ".join(words), 0, []
+    for word in words:
+        want += [(kind, at + a, at + b) for kind, a, b in own.get(word, [])]
+        at += len(word) + 1
+    docs, began = spark.createDataFrame([(text,)], "text string"), time.monotonic()
+    row = docs.withColumn("found", personal_data.base_spans(F.col("text"))).select(
+        personal_data.as_list(F.col("found")).alias("spans"), personal_data.masked(F.col("text"), F.col("found")).alias("masked")).first()
+    assert row.spans == ",".join(f"{kind}:{a}:{b}" for kind, a, b in want)
+    assert row.masked == text.replace("a@1.2.3.4", "<email>").replace("10.0.0.1 ", "<ip> ")
+    assert time.monotonic() - began < 60
+
+
 def _spans(spark, texts):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     return [r.spans for r in personal_data.find_personal_data(docs).orderBy("doc_id").collect()]

@@ -1,15 +1,17 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-An automaton finds the words of the insult and threat transducers in a text. Around each match
-the clause is read by the target, negation and reported-speech transducers, which raise or lower
-its weight. A logistic curve turns a document's matched clauses into a score. The insult lexicon
-and the curve are learned from labelled documents.
+The insult and threat transducers, kept as one automaton, find their words in a text. Each clause
+with a match is read by the composed target, negation and reported-speech transducers, whose
+state raises or lowers the match's weight. A logistic curve turns a document's matched clauses
+into a score. The insult lexicon and the curve are learned from labelled documents.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
+from dataclasses import dataclass
 
 import ahocorasick
 import numpy as np
@@ -18,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.logistic import fit, predict
+from tillhouse.session import stored
 
 # Words known without any labels, with the weight of a plain match.
 INSULTS = ["idiot", "moron", "stupid", "imbecile", "worthless", "pathetic", "scum", "disgusting", "loser", "dumbass"]
@@ -27,23 +30,58 @@ NEGATIONS = {"not", "no", "never", "isn't", "aren't", "don't", "nicht", "kein",
 REPORTS = {"said", "says", "wrote", "called", "calls", "quoted", "claimed", "sagte", "dit", "dijo"}
 PRIOR_WEIGHT = 4.0
 CLAUSE_END = re.compile(r"[.!?;:\n]")
-CONTEXT = 120
+WORD = re.compile(r"[^\W\d_][\w']*")
 
 
-def clause_weight(kind: str, weight: float, before: str, after: str) -> float:
-    """Weight of one match within its clause, read word by word towards the match and behind it."""
-    left = re.findall(r"[^\W\d_][\w']*", CLAUSE_END.split(before)[-1])
-    right = re.findall(r"[^\W\d_][\w']*", CLAUSE_END.split(after, maxsplit=1)[0])
-    aimed = not TARGETS.isdisjoint(left[-4:]) or not TARGETS.isdisjoint(right[:3])
-    if kind == "threat" and not aimed:
-        return 0.0
-    if aimed:
-        weight *= 1.25
-    if not NEGATIONS.isdisjoint(left[-2:]):
-        weight *= 0.5
-    if not REPORTS.isdisjoint(left[-6:]):
-        weight *= 0.5
-    return weight
+@dataclass(frozen=True)
+class Transducer:
+    """Weighs what stands within ``reach`` words behind one of its own words. Its state is how many words are left."""
+    words: frozenset[str]
+    reach: int
+    weight: float
+
+
+class Composed:
+    """Several transducers that read the same words, as one: a state holds the states of all of them.
+
+    Transitions are worked out when they are first taken; words that no transducer knows are one symbol.
+    """
+    def __init__(self, *parts: Transducer):
+        self.parts, self.known = parts, frozenset().union(*(p.words for p in parts))
+        self.start, self.next = (0,) * len(parts), {}
+
+    def states(self, words: list[str]) -> list[tuple[int, ...]]:
+        """The state before each word, and the one behind the last."""
+        out = [self.start]
+        for word in words:
+            step = (out[-1], word if word in self.known else "")
+            if step not in self.next:
+                self.next[step] = tuple(p.reach if word in p.words else max(0, left - 1) for p, left in zip(self.parts, step[0]))
+            out.append(self.next[step])
+        return out
+
+    def weight(self, state: tuple[int, ...]) -> float:
+        return math.prod(p.weight for p, left in zip(self.parts, state) if left)
+
+
+CONTEXT = Composed(Transducer(frozenset(NEGATIONS), 2, 0.5), Transducer(frozenset(REPORTS), 6, 0.5))
+AIMED_BEFORE, AIMED_AFTER = (Composed(Transducer(frozenset(TARGETS), reach, 1.25)) for reach in (4, 3))
+
+
+def clause_weights(clause: str, matches: list[tuple[int, int, str, float]]) -> list[float]:
+    """Weights of a clause's matches (start, end, kind, weight), after one reading in each direction.
+
+    An insult counts more if it is aimed at somebody, and a threat counts only then.
+    """
+    found = list(WORD.finditer(clause))
+    words, starts = [m[0] for m in found], [m.start() for m in found]
+    context, before, after = CONTEXT.states(words), AIMED_BEFORE.states(words), AIMED_AFTER.states(words[::-1])[::-1]
+    out = []
+    for start, end, kind, weight in matches:
+        left, right = bisect_left(starts, start), bisect_left(starts, end)
+        aimed = max(AIMED_BEFORE.weight(before[left]), AIMED_AFTER.weight(after[right]))
+        out.append(0.0 if kind == "threat" and aimed == 1 else weight * aimed * CONTEXT.weight(context[left]))
+    return out
 
 
 def build_automaton(weights: dict[str, float]) -> ahocorasick.Automaton:
@@ -69,8 +107,14 @@ def features(text: str | None, automaton: ahocorasick.Automaton) -> tuple[float,
             continue
         if start not in best or best[start][1] < weight:
             best[start] = (kind, weight, end + 1)
-    clauses = [clause_weight(kind, weight, text[max(0, start - CONTEXT):start], text[end:end + CONTEXT])
-               for start, (kind, weight, end) in best.items()]
+    by_clause: dict[int, list[tuple[int, int, str, float]]] = {}
+    stops = [m.start() for m in CLAUSE_END.finditer(text)] if best else []
+    for start, (kind, weight, end) in best.items():
+        n = bisect_left(stops, start)
+        begin = stops[n - 1] + 1 if n else 0
+        by_clause.setdefault(n, []).append((start - begin, end - begin, kind, weight))
+    clauses = [w for n, matches in by_clause.items()
+               for w in clause_weights(text[stops[n - 1] + 1 if n else 0:stops[n] if n < len(stops) else None], matches)]
     total, words = sum(clauses), text.count(" ") + text.count("\n") + 1
     return max(clauses, default=0.0), math.log1p(total), math.log1p(words), min(10.0, 100 * total / words)
 
@@ -104,18 +148,32 @@ def learn_insults(labelled: DataFrame, least_documents: int = 3, least_weight: f
     return {r.stem: r.weight for r in kept.select("stem", "weight").collect()}
 
 
-def toxicity_score(labelled: DataFrame, sample: int = 10_000):
+def _drawn(docs: DataFrame, labels: DataFrame, sample: int) -> DataFrame:
+    """(doc_id, text, toxic) of about ``sample`` labelled documents, or of all if there are fewer.
+
+    They are drawn among ids and labels alone; only then are their texts looked up, so no other
+    text is moved. Of rows that share a doc_id the first text in order counts.
+    """
+    labels = labels.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("toxic").cast("int").alias("toxic")).dropna()
+    known = labels.groupBy("doc_id").agg(F.min("toxic").alias("toxic")).join(
+        docs.where(F.col("text").isNotNull()).select(F.col("doc_id").cast("bigint").alias("doc_id")), "doc_id", "left_semi")
+    known = stored(known)
+    share = min(1.0, sample / max(1, known.count()))
+    few = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share))
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(F.broadcast(few), "doc_id")
+    return stored(texts.groupBy("doc_id").agg(F.min("text").alias("text"), F.min("toxic").alias("toxic")).dropna())
+
+
+def toxicity_score(docs: DataFrame, labels: DataFrame, sample: int = 10_000):
     """A column function text -> score from 0 to 1, higher for texts that are likelier toxic.
 
-    Learns from at most about ``sample`` rows of ``labelled`` (doc_id, text, toxic 0 or 1), which
-    bounds the lexicon and what the driver holds; rows with nulls are skipped. Half of them teach
-    the lexicon and the other half the curve. Without labels of both kinds only the built-in
-    words count. Null and empty texts get the score of a text without matches.
+    Learns from about ``sample`` of the rows of ``docs`` (doc_id, text) that ``labels`` (doc_id,
+    toxic 0 or 1) covers, which bounds the lexicon and what the driver holds; rows with nulls are
+    skipped. Half of them teach the lexicon and the other half the curve. Without labels of both
+    kinds only the built-in words count. Null and empty texts get the score of a text without matches.
     """
-    labelled = labelled.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).dropna()
-    share = min(1.0, sample / max(1, labelled.count()))
+    labelled = _drawn(docs, labels, sample)
     turn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    labelled = labelled.where(turn < int(1_000_000 * share))
     weights = learn_insults(labelled.where(turn % 2 == 0))
 
     def measured(texts: pd.Series) -> np.ndarray:
@@ -148,7 +206,6 @@ def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.7)
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
-    learned = labels.select(F.col("doc_id").cast("bigint").alias("doc_id"), "toxic").dropna().dropDuplicates(["doc_id"])
-    score = toxicity_score(docs.where(~held_out).join(learned, "doc_id"))
+    score = toxicity_score(docs.where(~held_out), labels)
     return docs.select("doc_id", held_out.alias("held_out"), score(F.col("text")).alias("score")).withColumn(
         "predicted", (F.col("score") >= threshold).cast("int"))
