@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.storage import stored
+from tillhouse.session import stored
 
 KINDS = ("email", "ip", "card", "phone")
 # The formats, written so that long texts cost no backtracking: \G lets a match begin where the last one ended.
@@ -39,6 +39,27 @@ LOOSE = {
 LOOSE_HINTS = {"email": r"[\(\[]at[\)\]]", "ip": rf"[0-9](?:{DOT}[0-9]{{1,3}}){{3}}", "card": r"[0-9]{4}[\s\u00a0._/*-]{1,3}[0-9]{4}",
                "phone": r"[0-9](?:[)(\x20./-]{0,3}[0-9]){6}"}
 SPAN = "array<struct<start:bigint,kind:int,end:bigint,value:string>>"
+BLOCK = 256
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value worked out once, however often the body uses it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _in_blocks(items: Column, measure: Callable[[Column], Column], join: Callable[[Column, Column], Column],
+               body: Callable[[Column, Column], Column]) -> Column:
+    """Array of ``body(block, before)`` for the items in blocks of BLOCK; ``before`` joins the measures of all blocks before.
+
+    Adding to an array or a text copies it. In blocks the copies stay short, so a text with very many matches is read in
+    nearly linear time.
+    """
+    cut = F.transform(F.sequence(F.lit(0), F.floor((F.greatest(F.size(items), F.lit(1)) - 1) / BLOCK).cast("int")),
+                      lambda i: F.slice(items, i * BLOCK + 1, F.lit(BLOCK)))
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<bigint>").alias("out"))
+    running = lambda measures: F.aggregate(measures, start, lambda so_far, m: F.struct(
+        join(so_far["at"], m).cast("bigint").alias("at"), F.concat(so_far["out"], F.array(so_far["at"])).alias("out")), lambda end: end["out"])
+    return _let(cut, lambda blocks: F.zip_with(blocks, running(F.transform(blocks, measure)), body))
 
 
 def _digits(value: Column) -> Column:
@@ -82,8 +103,10 @@ def matches(text: Column, pattern: str, hint: str, kind: int, valid: Callable[[C
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), (start + m["size"]).alias("end"), m["value"].alias("value"))
         return F.struct((start + m["size"]).alias("at"), F.concat(so_far["out"], F.array(span)).cast(SPAN).alias("out"))
 
-    walked = F.aggregate(F.filter(found, lambda m: m["value"].isNotNull()),  # the gap after the last match has none
-                         F.struct(F.lit(0).cast("bigint").alias("at"), empty.alias("out")), step, lambda end: end["out"])
+    size = lambda block: F.aggregate(block, F.lit(0).cast("bigint"), lambda total, m: total + m["gap"] + m["size"])
+    walk = lambda block, before: F.aggregate(block, F.struct(before.alias("at"), empty.alias("out")), step, lambda end: end["out"])
+    # The gap after the last match has none.
+    walked = _let(F.filter(found, lambda m: m["value"].isNotNull()), lambda items: F.flatten(_in_blocks(items, size, lambda a, b: a + b, walk)))
     return F.when(text.rlike(hint), F.filter(walked, lambda s: valid(s["value"]))).otherwise(empty)
 
 
@@ -180,10 +203,20 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def masked(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in angle brackets; overlapping spans become one."""
     names = F.array(*[F.lit(f"<{kind}>") for kind in KINDS])
-    done = F.aggregate(
-        spans, F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out")),
-        lambda so_far, s: F.when(s["start"] < so_far["at"], F.struct(F.greatest(so_far["at"], s["end"]).alias("at"), so_far["out"].alias("out"))).otherwise(
-            F.struct(s["end"].alias("at"), F.concat(so_far["out"], F.substring(text, (so_far["at"] + 1).cast("int"), (s["start"] - so_far["at"]).cast("int")),
-                                                    F.element_at(names, s["kind"] + 1)).alias("out"))),
-        lambda end: F.concat(end["out"], F.substring(text, (end["at"] + 1).cast("int"), F.char_length(text))))
+    last = lambda block: F.coalesce(F.array_max(F.transform(block, lambda s: s["end"])), F.lit(0))
+    piece = lambda value, start, stop: F.substring(value, (start + 1).cast("int"), (stop - start).cast("int"))
+
+    def fill(block: Column, before: Column) -> Column:
+        """The part of the text from ``before``, where the blocks before end, to the end of this block."""
+        def step(so_far: Column, s: Column) -> Column:
+            at, out = so_far["at"], so_far["out"]
+            inside = F.struct(F.greatest(at, s["end"]).alias("at"), out.alias("out"), so_far["part"].alias("part"))
+            return F.when(s["start"] < at, inside).otherwise(F.struct(
+                s["end"].alias("at"), F.concat(out, piece(so_far["part"], at - before, s["start"] - before), F.element_at(names, s["kind"] + 1)).alias("out"),
+                so_far["part"].alias("part")))
+
+        start = F.struct(before.alias("at"), F.lit("").alias("out"), piece(text, before, F.greatest(before, last(block))).alias("part"))
+        return F.aggregate(block, start, step, lambda end: end["out"])
+
+    done = F.concat(F.array_join(_in_blocks(spans, last, F.greatest, fill), ""), piece(text, last(spans), F.char_length(text)))
     return F.when(F.size(spans) > 0, done).otherwise(text)
