@@ -77,25 +77,45 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(a == b, F.lit(1.0)).otherwise(best).cast("double")
 
 
+def _range_of(value: Column, bounds: list[int]) -> Column:
+    """How many of the ascending bounds lie at or below the value, by bisection."""
+    if not bounds:
+        return F.lit(0)
+    table = F.array(*map(F.lit, bounds)) if len(bounds) < 100 else F.from_json(F.lit(str(bounds)), "array<bigint>")
+
+    def halve(so_far: Column, _: Column) -> Column:
+        low, high = so_far["low"], so_far["high"]
+        middle = F.shiftright(low + high + 1, 1)
+        inside = F.coalesce(F.get(so_far["table"], middle - 1) <= value, F.lit(False))
+        return F.struct(F.when((low < high) & inside, middle).otherwise(low).alias("low"),
+                        F.when((low < high) & ~inside, middle - 1).otherwise(high).alias("high"), so_far["table"].alias("table"))
+
+    steps = F.sequence(F.lit(1), F.lit(len(bounds).bit_length()))
+    return F.aggregate(steps, F.struct(F.lit(0).alias("low"), F.lit(len(bounds)).alias("high"), table.alias("table")), halve, lambda end: end["low"])
+
+
 def with_successor(docs: DataFrame) -> DataFrame:
     """Each row of (doc_id, text) beside the next row's text, in ascending doc_id; the last is followed by the first.
 
-    Documents are dealt by ranges of doc_id, as many ranges as some times the root of their number.
-    The first row of a range is also sent to the range before it, marked ``extra``. Only that
-    short list of first rows is ever sorted as a whole. Adds the columns part, place and following.
+    Documents are dealt by ranges of doc_id that hold about equally many rows, however the ids are
+    spread; there are some times as many ranges as the root of the number of documents. The first
+    row of a range is also sent to the range before it, marked ``extra``. Only that short list of
+    first rows is ever sorted as a whole. Rows that share a doc_id are ordered by their texts' hashes.
+    Adds the columns part, place and following.
     """
-    span = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    least, most, n = span[0] or 0, span[1] or 0, span[2]
-    width = (most - least) // max(1, 4 * math.isqrt(n)) + 1
-    docs = docs.withColumn("part", F.floor((F.col("doc_id") - least) / width))
+    ranges = max(1, 4 * math.isqrt(docs.count()))
+    shares = [i / ranges for i in range(1, ranges)]
+    bounds = docs.agg(F.percentile_approx("doc_id", shares, 10 * ranges)).first()[0] if shares else []
+    docs = docs.withColumn("part", _range_of(F.col("doc_id"), sorted(set(bounds or []))))
     firsts = docs.groupBy("part").agg(F.min("doc_id").alias("first"))
     order = Window.orderBy("part")
-    firsts = firsts.select(F.col("first"), F.coalesce(F.lag("part").over(order), F.lit((most - least) // width)).alias("earlier"))
+    last = F.max("part").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    firsts = firsts.select("first", F.coalesce(F.lag("part").over(order), last).alias("earlier"))
     dealt = docs.join(F.broadcast(firsts), F.col("doc_id") == F.col("first"), "left").select(
         "doc_id", "text", F.explode(F.array_compact(F.array(F.struct("part", F.lit(False).alias("extra")),
                                                             F.when(F.col("earlier").isNotNull(), F.struct(F.col("earlier").alias("part"), F.lit(True).alias("extra")))))).alias("to")
     ).select("doc_id", "text", "to.*")
-    within = Window.partitionBy("part").orderBy("extra", "doc_id")
+    within = Window.partitionBy("part").orderBy("extra", "doc_id", F.xxhash64("text"))
     return dealt.withColumns({"place": F.row_number().over(within), "following": F.lead("text").over(within)})
 
 
@@ -105,8 +125,8 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     The edited copy has the text's last quarter (rounded down, in code points) replaced by as many
     from the start of the next document, or all of it if that is shorter. Returns doc_id, n_chars,
     edited_sha256, fingerprint, edited_fingerprint, near_edited (likeness to the edited copy) and
-    near_next (to the next document). A null text counts as empty. Repeated rows follow each
-    other; rows without a doc_id have no place in the order and are left out; other columns are ignored.
+    near_next (to the next document). A null text counts as empty. Rows that share a doc_id
+    follow each other, ordered by a hash of their texts; rows without a doc_id have no place in the order and are left out; other columns are ignored.
     """
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     kept = lexicon(docs).union(docs.sparkSession.range(0, 1).select(F.col("id")))  # 0 lets each document's own row pass

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.storage import stored
+from tillhouse.session import stored
 
 SCALE = 1024
 
@@ -34,21 +34,21 @@ def _distances(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 def _best(ids, rows, far, query_ids, queries, query_far, k, step=256):
-    """(query, id, score) of the k best rows for each query, by pivot elimination.
+    """(query, id, score) of the k best rows for each query but the query's own row, by pivot elimination.
 
     The largest difference between two vectors' distances to a pivot is a lower bound of their own
     distance, which bounds their inner product from above. Rows are scored in order of that bound
     until it falls below the k-th best score found.
     """
     norms = (rows.astype(np.float64) ** 2).sum(1)
-    for q, own, own_far in zip(query_ids, queries, query_far):
+    for n, (own, own_far) in enumerate(zip(queries, query_far)):
         least = np.zeros(len(rows))
         for p in range(far.shape[1]):
             np.maximum(least, np.abs(far[:, p] - own_far[p]), out=least)
         least = np.maximum(least * (1 - 1e-9) - 1e-3, 0)  # rounding never rules out a row
         bound = (norms + float(own @ own) - least ** 2) / 2 + 1e-3
         order, best = np.argsort(-bound, kind="stable"), []
-        known = {q}
+        order = order[~((ids[order] == query_ids[n]) & (rows[order] == own).all(axis=1))]
         for at in range(0, len(order), step):
             part = order[at:at + step]
             if len(best) == k and bound[part[0]] < best[0][0]:
@@ -56,32 +56,31 @@ def _best(ids, rows, far, query_ids, queries, query_far, k, step=256):
             for score, i in sorted(zip((rows[part] @ own).tolist(), ids[part].tolist()), key=lambda x: (-x[0], x[1])):
                 if len(best) == k and (score, -i) <= best[0]:
                     break
-                if i not in known:
-                    known.add(i)
-                    (heapq.heappush if len(best) < k else heapq.heappushpop)(best, (score, -i))
+                (heapq.heappush if len(best) < k else heapq.heappushpop)(best, (score, -i))
         for score, i in best:
-            yield q, -i, score
+            yield query_ids[n], -i, score
 
 
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, pivots: int = 32, block: int = 20_000) -> DataFrame:
     """The k highest integer inner products of every query: query_id, rank (from 1), vec_id and score.
 
     ``vectors`` has vec_id and embedding; components become floor(1024 * x). The
-    rows that match ``is_query`` are looked up among all rows but those with the query's own id.
-    Ties go to the smaller vec_id. Null vectors, vectors with null or non-finite components,
-    vectors of another length than the commonest and rows without a vec_id take no part. Each vec_id should occur once: of repeated ones, equal rows
-    count once. Other columns are ignored.
+    rows that match ``is_query`` are looked up among all rows but themselves. Ties go to the smaller
+    vec_id. Null vectors, vectors with null or non-finite components and rows without a vec_id take
+    no part; where lengths differ, shorter vectors count as extended by zeros. Rows equal in vec_id
+    and vector count once. Different vectors may share a vec_id: each is a candidate, and the
+    smallest of them is the query. Other columns are ignored.
 
     The distances of every vector to ``pivots`` pivots are stored once. Queries are taken in blocks
     of about ``block`` rows, which bounds what a task holds; each block passes over all vectors.
     """
     whole = _whole(vectors)
-    common = whole.groupBy(F.size("v").alias("width")).count().orderBy(F.desc("count"), F.desc("width")).first()
-    if not common or not common["width"]:
+    width = max(1, whole.agg(F.max(F.size("v"))).first()[0] or 0)
+    zeros = F.array_repeat(F.lit(0).cast("bigint"), width - F.size("v"))
+    whole = whole.select("vec_id", F.concat("v", zeros).alias("v")).distinct()
+    sample = np.array([r.v for r in whole.limit(2048).collect()], np.int64).reshape(-1, width)  # which pivots only changes the speed
+    if not len(sample):
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
-    width = common["width"]
-    whole = whole.where(F.size("v") == width)
-    sample = np.array([r.v for r in whole.limit(2048).collect()], np.int64)  # which pivots only changes the speed
     chosen, gap = [0], np.full(len(sample), np.inf)
     while len(chosen) < min(pivots, len(sample)):  # each next pivot is the vector farthest from those chosen
         gap = np.minimum(gap, _distances(sample, sample[chosen[-1:]])[:, 0])
@@ -95,10 +94,10 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, pivots
 
     table = stored(whole.mapInArrow(measure, "vec_id bigint, v array<bigint>, far array<double>"))
     queries = whole.sparkSession.createDataFrame([], "query_id bigint, vec_id bigint, score bigint")
-    asked = table.where(is_query)
+    asked = table.where(is_query).groupBy("vec_id").agg(F.min(F.struct("v", "far")).alias("own")).select("vec_id", "own.*")
     blocks = max(1, math.ceil(asked.count() / block))
     for b in range(blocks):
-        own = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == b).dropDuplicates(["vec_id"]).toArrow()
+        own = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == b).toArrow()
         if not own.num_rows:
             continue
         own = own.combine_chunks()
@@ -115,5 +114,5 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, pivots
 
         queries = queries.union(table.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    best = queries.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    best = queries.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return best.select("query_id", "rank", "vec_id", "score")
