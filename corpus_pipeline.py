@@ -17,8 +17,7 @@ from tillhouse.session import run_folder
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str, threshold: float = 0.7) -> DataFrame:
     """Keeps the documents whose toxicity score, learned from the folder's labels, is below the threshold."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").dropna().dropDuplicates(["doc_id"])
-    score = toxicity.toxicity_score(docs.select("doc_id", "text").join(labels, "doc_id"))
+    score = toxicity.toxicity_score(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return docs.where(score(F.col("text")) < threshold)
 
 

@@ -8,8 +8,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.components import connected_components
-from tillhouse.llm.storage import stored
+from tillhouse.operators.components import connected_components
+from tillhouse.session import stored
 
 CHUNK = 1 << 18
 
@@ -57,16 +57,18 @@ def close_pairs(prints: DataFrame) -> DataFrame:
     """Pairs (a, b), a < b, of the distinct ``fingerprint`` values that differ in 1 to 3 bits.
 
     Of two such fingerprints at least one 32-bit half differs in at most one bit. So each half is
-    looked up, as it is and with each single bit flipped, among the same halves of all
-    fingerprints, and the whole distance is checked on what is found. Nothing is capped.
+    looked up, as it is and with each of its zero bits set, among the same halves of all
+    fingerprints, and the whole distance is checked on what is found. Of two halves that differ in
+    one bit, one has the zero, so setting bits finds every pair. Nothing is capped.
     """
     table = prints.select(F.col("fingerprint").alias("b"), F.posexplode(_halves(F.col("fingerprint"))).alias("part", "key"))
     ball = F.array(*[F.lit(m).cast("bigint") for m in (0, *(1 << i for i in range(32)))])
     probes = (prints.select(F.col("fingerprint").alias("a"), F.posexplode(_halves(F.col("fingerprint"))).alias("part", "half"))
-              .select("a", "part", "half", F.explode(ball).alias("flip"))
-              .select("a", "part", F.col("half").bitwiseXOR(F.col("flip")).alias("key")))
-    near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= 3)
-    return probes.join(table, (probes.part == table.part) & (probes.key == table.key) & near).select("a", "b")
+              .select("a", "part", "half", F.explode(F.filter(ball, lambda bit: F.col("half").bitwiseAND(bit) == 0)).alias("bit"))
+              .select("a", "part", F.col("half").bitwiseOR(F.col("bit")).alias("key"), (F.col("bit") == 0).alias("same")))
+    near = (~F.col("same") | (F.col("a") < F.col("b"))) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))).between(1, 3))
+    return probes.join(table, (probes.part == table.part) & (probes.key == table.key) & near).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def _linked(distinct: DataFrame) -> DataFrame:
@@ -100,10 +102,11 @@ def first_of_each_group(docs: DataFrame) -> DataFrame:
     are ordered by a hash of all their columns. The hash also tells the rows apart, so it does not
     matter whether ids are missing or repeated; of rows equal in every column one stays.
     """
-    keyed = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    keyed = docs.withColumns({"_row": F.xxhash64(*docs.columns), "_id": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0))})
     order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")
     prints = fingerprints(keyed, keys=("doc_id", "_row"))
     linked = _linked(prints.groupBy("fingerprint").agg(F.min(order).alias("least")))
-    first = linked.groupBy("root").agg(F.min("least").alias("least")).select(F.col("least.doc_id").alias("_id"), F.col("least._row").alias("_first"))
-    kept = keyed.join(first, (F.col("_row") == F.col("_first")) & F.col("doc_id").cast("bigint").eqNullSafe(F.col("_id")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "_row"]).select(docs.columns)
+    first = linked.groupBy("root").agg(F.min("least").alias("least")).select(
+        F.col("least._row").alias("_row"), F.coalesce("least.doc_id", F.lit(0)).alias("_id"))
+    # Both steps need rows with one _row and _id together, so the texts are shuffled once.
+    return keyed.dropDuplicates(["_row", "_id"]).join(first, ["_row", "_id"], "left_semi").select(docs.columns)
