@@ -12,52 +12,77 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.page_tree import Node, describe, parse
+from tillhouse.llm.page_tree import DROP_GROUPS, LAYOUT_WORDS, Node, describe, parse
 
 MARK = "␞"  # opens each article text of a training page
 
 
-def compose_page(rng: random.Random) -> str:
-    """A made-up page to learn from: an article, whose texts begin with MARK, among other parts of pages."""
-    word = lambda: "".join(rng.choice(("ba", "re", "to", "li", "sun", "mar", "ed", "ing", "o")) for _ in range(rng.randint(1, 4)))
-    prose = lambda low, high: " ".join(word() for _ in range(rng.randint(low, high))).capitalize() + rng.choice((".", ".", "?", ""))
-    links = lambda n: "".join(f"<li><a href='/{word()}'>{prose(1, 3)}</a></li>" for _ in range(n))
-    named = lambda tags, names: (rng.choice(tags), f' {rng.choice(("class", "id"))}="{rng.choice(names)}"' if rng.random() < 0.8 else "")
+def compose_page(rng: random.Random, plain: bool | None = None) -> str:
+    """A made-up page to learn from: an article, whose texts begin with MARK, among other parts of pages.
 
-    def block(tags, names, inner, bare=False):
-        tag, name = named(tags, names)
-        if tag == "div" and not name and not bare:
-            name = f' class="{rng.choice(names)}"'
-        return f"<{tag}{name}>{inner}</{tag}>"
+    Both may lack a telling tag or name, and an article's name may hold a word that is common for
+    other parts, so the texts themselves have to count as well. ``plain`` pages have no telling names
+    at all; without a choice, three in ten are plain.
+    """
+    word = lambda: "".join(rng.choice(("ba", "re", "to", "li", "sun", "mar", "ed", "ing", "o")) for _ in range(rng.randint(1, 4)))
+    title = lambda low, high: " ".join(word() for _ in range(rng.randint(low, high))).capitalize()
+    prose = lambda low, high: title(low, high) + rng.choice((".", ".", ".", "?", "!", ""))
+    links = lambda n: "".join(f"<li><a href='/{word()}'>{title(1, 3)}{rng.choice(ends)}</a></li>" for _ in range(n))
+    layout, ends = sorted(LAYOUT_WORDS), ("", "", "", "", ".")
+    plain = rng.random() < 0.3 if plain is None else plain
+
+    def block(tags, names, inner, telling=False):
+        """A part of the page; only one that its texts give away may go without a name."""
+        tag, names = rng.choice(tags), [*names, *(f"{n} {rng.choice(layout)}" for n in names), *(f"{rng.choice(layout)}-{n}" for n in names)]
+        if telling and (plain or rng.random() < 0.15):
+            return f"<div>{inner}</div>"
+        return f'<{tag} {rng.choice(("class", "id"))}="{rng.choice(names)}">{inner}</{tag}>' if tag == "div" or rng.random() < 0.8 else f"<{tag}>{inner}</{tag}>"
 
     def other():
-        return rng.choice((
-            lambda: block(("nav", "div"), ("nav", "main-menu", "breadcrumbs", "navbar"), f"<ul>{links(rng.randint(2, 9))}</ul>"),
+        named = (
             lambda: block(("div", "aside"), ("ad", "ads banner", "advert", "sponsored", "promo"), prose(3, 60)),
-            lambda: block(("aside", "div"), ("sidebar", "related", "widget", "trending"), f"<h3>{prose(1, 4)}</h3><p>{prose(3, 40)}</p><ul>{links(3)}</ul>"),
+            lambda: block(("aside", "div"), ("sidebar", "related", "widget", "trending"), f"<h3>{title(1, 4)}</h3><p>{prose(3, 40)}</p><ul>{links(3)}</ul>"),
             lambda: block(("div", "section"), ("cookie-notice", "consent", "newsletter", "notice", "alert"), f"<p>{prose(4, 40)}</p>"),
-            lambda: block(("form", "div"), ("search", "subscribe", "login-form"), f"<p>{prose(2, 12)}</p><label>{prose(1, 2)}</label><input>"),
             lambda: block(("div", "section"), ("comments", "comment-list", "replies"), "".join(
-                f'<div class="comment"><p>{prose(3, 60)}</p></div>' for _ in range(rng.randint(1, 5)))),
-            lambda: block(("div",), ("share", "social", "tags"), f"<ul>{links(3)}</ul>")))()
+                f'<div class="comment"><p>{prose(3, 60)}</p></div>' for _ in range(rng.randint(1, 5)))))
+        telling = (  # by their texts
+            lambda: block(("nav", "div"), ("nav", "main-menu", "breadcrumbs", "navbar"), f"<ul>{links(rng.randint(2, 9))}</ul>", True),
+            lambda: f"<form><label>{title(1, 2)}</label><input><p>{title(2, 12)}</p></form>",
+            lambda: block(("div", "aside"), ("related", "more", "trending"), f"<h3>{title(1, 4)}</h3><ul>{links(rng.randint(1, 5))}</ul>", True),
+            lambda: block(("div",), ("share", "social", "tags"), f"<ul>{links(3)}</ul>", True))
+        return rng.choice(telling if plain else named + telling)()
 
     def article():
-        text = lambda low, high: MARK + prose(low, high)
-        parts = [f"<h1>{text(2, 10)}</h1>" if rng.random() < 0.7 else f"<header><h1>{text(2, 10)}</h1></header>"]
-        for _ in range(rng.randint(1, 12)):
+        text, head = (lambda low, high: MARK + prose(low, high)), (lambda low, high: MARK + title(low, high))
+        parts = [rng.choice((f"<h1>{head(2, 10)}</h1>", f"<h1>{head(2, 10)}</h1>", f"<h2>{head(2, 10)}</h2>", f"<header><h1>{head(2, 10)}</h1></header>",
+                             f"<center><font size=5>{head(2, 10)}</font></center>", ""))]
+        bare = plain and rng.random() < 0.5 or rng.random() < 0.1
+        for _ in range(rng.randint(2 if bare else 1, 12)):
             parts.append(rng.choices((
-                f"<p>{text(1, 90)}</p>", f"<p><b>{text(1, 90)}<br>{prose(1, 30)}<p>{text(1, 30)}</p>", f"<h2>{text(1, 6)}</h2>",
+                f"<p>{text(5, 90)}</p>", f"<p>{text(1, 30)}</p>", f"<p>{text(9, 90)}", f"<p><b>{text(1, 90)}<br>{prose(1, 30)}<p>{text(1, 30)}</p>", f"<h2>{head(1, 6)}</h2>",
                 f"<blockquote>{text(3, 30)}</blockquote>", f"<ul><li>{text(1, 12)}</li><li>{text(1, 12)}</li></ul>",
-                f"<p><a href='/x'>{text(2, 8)}</a> {prose(1, 20)}</p>", f"<div>{text(3, 60)}</div>",
-                f"<table><tr><td>{text(1, 4)}</td><td>{text(1, 4)}</td></tr></table>", other()), (12, 3, 2, 1, 2, 1, 2, 1, 2))[0])
-        return block(("article", "main", "div", "section"), ("article", "post-content", "entry", "story-body", "main"), "".join(parts), bare=True)
-
-    top = f"<header class='{rng.choice(('header', 'top', 'masthead'))}'><p>{prose(1, 6)}</p></header>" if rng.random() < 0.5 else ""
-    body = [other() for _ in range(rng.randint(0, 3))] + [article()] + [other() for _ in range(rng.randint(0, 3))]
-    inner = "".join(body)
-    if rng.random() < 0.4:
-        inner = f"<div class='{rng.choice(('wrapper', 'page', 'container', 'row'))}'>{inner}</div>"
-    foot = block(("footer", "div"), ("footer", "copyright", "site-footer"), rng.choice((f"&copy; {prose(2, 25)}", f"<p>{prose(2, 25)}</p>")))
+                f"<p><a href='/x'>{head(2, 8)}</a> {prose(1, 20)}</p>", f"<div>{text(3, 60)}</div>",
+                f"<table><tr><td>{text(1, 4)}</td><td>{text(1, 4)}</td></tr></table>", "" if bare else other()), (12, 3, 2, 3, 2, 1, 2, 1, 1, 1, 2))[0])
+        inner = "".join(parts)
+        if bare:
+            return inner
+        if rng.random() < 0.2:  # named for what it is about, which may be anything
+            about = rng.choice(sorted(set().union(*DROP_GROUPS)))
+            return rng.choice((f'<article class="{about}-{word()}">{inner}</article>', f'<div class="post {about}-{word()}">{inner}</div>',
+                               f'<article id="{word()}-of-{about}">{inner}</article>', f'<main class="{word()} {about}-{word()}">{inner}</main>'))
+        return block(("article", "main", "div", "section"), ("article", "post-content", "entry", "story-body", "main", "content", "text"), inner, True)
+
+    top = f"<header class='{rng.choice(('header', 'top', 'masthead'))}'><p>{title(1, 6)}</p></header>" if rng.random() < 0.5 and not plain else ""
+    before, after = ([other() for _ in range(rng.randint(0, 3))] for _ in range(2))
+    if rng.random() < 0.1:
+        inner = f"<table><tr><td>{''.join(before)}</td><td>{article()}</td></tr></table>"
+    else:
+        inner = "".join(before + [article()] + after)
+    for _ in range(rng.randint(0, 2)):
+        inner = f"<div class='{rng.choice(('wrapper', 'page', 'container', 'row'))}'>{inner}</div>" if rng.random() < 0.5 else f"<div>{inner}</div>"
+    rights = f"&copy; {title(2, 25)}"
+    foot = rng.choice((f"<div>{rights}</div>", f"<p>{rights}</p>", "")) if plain else block(
+        ("footer", "div"), ("footer", "copyright", "site-footer"), rng.choice((rights, f"<p>{rights}</p>", f"<p>{prose(2, 25)}</p>")))
     return f"<html><body>{top}{inner}{foot if rng.random() < 0.9 else ''}</body></html>"
 
 
@@ -87,15 +112,13 @@ def _value(tree: tuple, x: np.ndarray) -> np.ndarray:
     return out
 
 
-def learn_nodes(spark: SparkSession, pages: int = 400, trees: int = 12, seed: int = 7) -> list[tuple[float, tuple]]:
+def learn_nodes(spark: SparkSession, pages: int = 800, trees: int = 20, seed: int = 7) -> list[tuple[float, tuple]]:
     """Boosted trees, with their weights, that tell nodes holding article text from others, learned from made-up pages."""
     rng, rows = random.Random(seed), []
     for _ in range(pages):
-        nodes = parse(compose_page(rng))
-        target = _holds_article(nodes)
-        for node in nodes:
-            node.size -= node.text.startswith(MARK)
-        rows += [(x, y) for x, y in zip(describe(nodes), target)]
+        page = compose_page(rng)
+        # The marks tell the truth but must not show in what is learned from.
+        rows += zip(describe(parse(page.replace(MARK, ""))), _holds_article(parse(page)), strict=True)
     data = spark.createDataFrame(rows, "x array<double>, label double").select(array_to_vector("x").alias("features"), "label").coalesce(1)
     model = GBTClassifier(maxIter=trees, maxDepth=5, stepSize=0.3, seed=seed).fit(data)
     return [(weight, _read_tree(tree.toDebugString.splitlines()[1:])) for weight, tree in zip(model.treeWeights, model.trees)]

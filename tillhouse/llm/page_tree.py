@@ -25,6 +25,9 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 KEEP_TAGS = {"article", "main"}
 DROP_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog"}
 KEEP_WORDS = {"article", "content", "post", "entry", "main", "story", "body", "text", "prose"}
+# Words that say where a part stands or how it looks, not what it is about.
+LAYOUT_WORDS = {"site", "page", "list", "item", "items", "box", "block", "wrapper", "container", "section", "area", "top", "bottom", "left", "right",
+                "inner", "outer", "row", "col", "column", "grid", "global", "primary", "secondary", "bar", "panel", "links", "wrap", "hidden", "mobile"}
 DROP_GROUPS = (
     {"nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "pagination", "pager", "toolbar", "tabs", "skip"},
     {"header", "masthead", "footer", "copyright", "legal", "banner", "contentinfo", "topbar", "logo"},
@@ -34,7 +37,12 @@ DROP_GROUPS = (
      "form", "search", "login", "paywall"},
     {"comment", "comments", "reply", "replies", "respond", "disqus", "discussion", "reader"},
 )
-FEATURES = 21
+FEATURES = 28
+HEADINGS = {f"h{n}": 7.0 - n for n in range(1, 7)}
+KNOWN_WORDS = LAYOUT_WORDS.union(KEEP_WORDS, *DROP_GROUPS)
+
+
+ENDS = (".", "!", "?", ":", "\"", "”", "…", "。")
 
 
 @dataclass
@@ -49,6 +57,9 @@ class Node:
     size: int = 0
     elements: int = 1
     place: int = 0  # among the children of its parent
+    longest: int = 0  # text below
+    texts: int = 0  # how many there are below
+    sentences: int = 0  # how many of these end like one
     children: list[int] = field(default_factory=list)
 
 
@@ -65,7 +76,8 @@ def parse(page: str | None) -> list[Node]:
         parts.clear()
         if text:
             at = open_[-1]
-            nodes.append(Node("#text", frozenset(), at, nodes[at].depth + 1, text, min(links, len(text)), len(text), place=len(nodes[at].children)))
+            nodes.append(Node("#text", frozenset(), at, nodes[at].depth + 1, text, min(links, len(text)), len(text), place=len(nodes[at].children),
+                              longest=len(text), texts=1, sentences=text.endswith(ENDS)))
             nodes[at].children.append(len(nodes) - 1)
         links = 0
 
@@ -109,24 +121,34 @@ def parse(page: str | None) -> list[Node]:
         above.size += node.size
         above.links += node.links
         above.elements += node.elements
+        above.texts += node.texts
+        above.sentences += node.sentences
+        above.longest = max(above.longest, node.longest)
     return nodes
 
 
 def describe(nodes: list[Node]) -> list[list[float]]:
-    """FEATURES numbers for each node: tags, attribute words, density, depth, siblings and ancestors."""
+    """FEATURES numbers for each node: tags, attribute words, density, sentences, depth, siblings and ancestors."""
     out: list[list[float]] = []
     for i, node in enumerate(nodes):
         above = nodes[node.parent] if i else node
         up = out[node.parent] if i else [0.0] * FEATURES
-        own = [1.0 if node.words & group else 0.0 for group in DROP_GROUPS]
+        keep = node.tag in KEEP_TAGS or bool(node.words & KEEP_WORDS)
+        # An article's name may also say what it is about, such as "post social-studies".
+        topic = keep and bool(node.words - KNOWN_WORDS)
+        own = [1.0 if node.words & group and not topic else 0.0 for group in DROP_GROUPS]
         # A heading block within the article belongs to it; one of the page does not.
         page_header = float(node.tag == "header" and not up[18])
-        keep = float(node.tag in KEEP_TAGS or bool(node.words & KEEP_WORDS))
         drop = float(node.tag in DROP_TAGS or page_header or any(own))
+        tag = above.tag if node.tag == "#text" else node.tag
         place = node.place / len(above.children) if i else 0.5
+        beside = [nodes[above.children[n]].size if i and 0 <= n < len(above.children) else 0 for n in (node.place - 1, node.place + 1)]
         out.append([
-            *own, float(node.tag in DROP_TAGS), page_header, keep, float(node.tag in ("p", "blockquote", "pre")),
-            float(node.tag in ("h1", "h2", "h3", "h4")), float(node.tag in ("ul", "ol", "li")), math.log1p(node.size),
+            *own, float(node.tag in DROP_TAGS), page_header, float(keep), float(tag in ("p", "blockquote", "pre")),
+            HEADINGS.get(tag, 0.0), float(tag in ("ul", "ol", "li")), math.log1p(node.size),
             node.links / max(1, node.size), node.size / node.elements, float(node.depth), node.size / max(1, above.size),
-            place, float(keep and not drop or up[18]), float(drop or up[19]), float(len(above.children))])
+            place, float(keep and not drop or up[18]), float(drop or up[19]), float(len(above.children)),
+            math.log1p(node.longest), node.sentences / max(1, node.texts), *map(math.log1p, beside),
+            math.log1p(above.longest), node.longest / max(1, nodes[0].longest),
+            float(len(node.words - KNOWN_WORDS))])
     return out
