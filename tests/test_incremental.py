@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +55,24 @@ def test_only_months_with_changes_are_written_again(loaded):
         assert 0 < batches.count(1) <= 3 and batches.count(0) > 6
 
 
+def test_repeated_payments_and_late_customers(spark, tmp_path):
+    """Two equal payments are two payments, also when the overlap is read again; a late customer changes no takings. All made up."""
+    version = {"reservation_key": 1, "version_seq": 1, "operator_key": 10, "patron_key": 5, "lifecycle": "LIVE", "session_start_ts": "2025-03-10T10:00:00Z",
+               "booked_ts": "2025-03-01T10:00:00Z", "valid_from_ts": "2025-03-01T10:00:00Z", "iso_currency": "GBP"}
+    paid = {"movement_key": 9, "reservation_key": 1, "direction": "IN", "value": Decimal(5), "iso_currency": "GBP", "moved_ts": "2025-03-01T10:00:00Z"}
+    patron = {"patron_key": 5, "operator_key": 10, "contact_email": "ann@x.test", "registered_ts": "2025-03-01T10:00:00Z"}
+    venues = {"operators": [builders.OPERATOR], "sites": [builders.SITE]}
+    warehouse = IncrementalWarehouse(spark, str(tmp_path))
+    warehouse.load_batch(builders.extracts(spark, **venues, reservation_versions=[version], money_movements=[paid, paid]))
+    warehouse.load_batch(builders.extracts(spark, **venues, patrons=[patron], money_movements=[paid, paid]))
+    full = Model(builders.extracts(spark, **venues, reservation_versions=[version], money_movements=[paid, paid], patrons=[patron]))
+    for table in ("fct_booking", "fct_payment", "mart_booking_takings"):
+        problem = compare.diff([tuple(r) for r in warehouse.core(table).collect()], [tuple(r) for r in getattr(full, table).collect()])
+        assert not problem, (table, problem)
+    assert warehouse.core("fct_payment").count() == 2 and warehouse.core("fct_booking").first().person_key
+    assert warehouse.touched_bookings(1).count() == 0
+
+
 def test_unreadable_state_stops_the_load(spark, tmp_path):
     folder = tmp_path / "commits"
     folder.mkdir()

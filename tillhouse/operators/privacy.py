@@ -68,3 +68,11 @@ def erasure_log(dim_customer: DataFrame, erasure_requests: DataFrame) -> DataFra
         F.count(F.lit(1)).alias("records_erased"))
     return req.join(counts, "_erase", "left").select(
         "request_id", "requested_ts", "channel", F.coalesce("records_erased", F.lit(0)).alias("records_erased"))
+
+
+def without_requested(records: DataFrame, erasure_requests: DataFrame, email: str, personal: tuple[str, ...]) -> DataFrame:
+    """Source or staged records with their personal fields nulled where the cleaned email was requested; every row stays."""
+    known = clean_email(email).isNotNull()  # the others would all meet in one task
+    found = records.where(known).join(requested_emails(erasure_requests), clean_email(email) == F.col("_erase"), "left")
+    blank = {c: F.when(F.col("_erase").isNull(), F.col(c)).cast("string") for c in personal}
+    return found.select(*[blank.get(c, F.col(c)).alias(c) for c in records.columns]).unionByName(records.where(F.coalesce(~known, F.lit(True))))

@@ -535,12 +535,14 @@ def pseudonymous_person_keys(spark: SparkSession, folder: str, secret: str | Non
 
 
 def personal_data_erasure(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer records after applying the erasure requests; each request is logged with the records it erased."""
+    """Customer records after the erasure requests, which also take effect in the warehouse's stored copies.
+
+    Lands the extracts first, so that the stored copies are those of this folder.
+    """
     from tillhouse.sources.extracts import read_extract
-    from tillhouse.sources.sinks import publish
-    customers, requests = _model(spark, folder).dim_customer, read_extract(spark, folder, "erasure_requests")
-    publish(privacy.erasure_log(customers, requests), _warehouse(spark).path("dq", "erasure_log"))
-    return privacy.apply_erasure(customers, requests)
+    wh = _warehouse(spark)
+    wh.land(folder)
+    return wh.erase(read_extract(spark, folder, "erasure_requests"))
 
 
 def source_schema_contract(spark: SparkSession, folder: str) -> DataFrame:

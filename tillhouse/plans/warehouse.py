@@ -16,13 +16,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators import quality, reports
+from tillhouse.operators import privacy, quality, reports
 from tillhouse.operators.schema_contract import SchemaDriftError, breaking, schema_status
 from tillhouse.plans.model import CORE_TABLES, STAGED_TABLES, Model
 from tillhouse.settings import Settings
 from tillhouse.sources import raw as rawsrc
 from tillhouse.sources.extracts import RAW_TABLES, read_extract
-from tillhouse.sources.sinks import export_csv, publish, read_table
+from tillhouse.sources.sinks import export_csv, publish, read_table, versions
 
 # File names of the four exported answers.
 ANSWER_FILES = ("q1_net_takings_usd", "q2_cancellations", "q3_busiest_hour", "q4_shared_customers")
@@ -42,6 +42,11 @@ STAGED_KEYS = {
 MONTHLY = ("fct_booking", "mart_booking_takings")
 
 
+# The email and name columns of the extracts that hold people, and the tables built from them.
+PERSONAL_FIELDS = {"patrons": ("contact_email", "given_name", "family_name"), "profiles": ("mail", "first", "surname")}
+PERSONAL_TABLES = ("staged_patrons", "staged_profiles", "dim_customer", "dim_person")
+
+
 class DataQualityError(RuntimeError):
     """An error-level data-quality check failed; the message lists the failed checks."""
 
@@ -156,6 +161,27 @@ class Warehouse:
         return model.takings_with("product", "person_key", "customer_key").join(names, "customer_key", "left").select(
             "booking_key", "activity_date_local", "product", "person_key", "first_name", "last_name", "net_takings", "net_takings_usd")
 
+    # Personal data
+    def erase(self, requests: DataFrame) -> DataFrame:
+        """Erases the requested people from the raw, staged and core tables; returns what happened to each customer record.
+
+        The tables of customers are replaced by copies without these people's emails and names.
+        Their earlier versions still hold them, as whoever runs the storage has to know: their
+        folders are published as the table dq/superseded_copies, to be deleted there.
+        """
+        before = Model(self.raw_extracts(), self.settings).dim_customer
+        outcome = privacy.apply_erasure(before, requests)
+        publish(outcome, self.path("dq", "erasure_outcome"))
+        publish(privacy.erasure_log(before, requests), self.path("dq", "erasure_log"))
+        for extract, (email, *names) in PERSONAL_FIELDS.items():
+            path = self.path("raw", next(tbl for tbl, name in RAW_TABLES.items() if name == extract))
+            publish(privacy.without_requested(read_table(self.spark, path), requests, email, (email, *names)), path)
+        self.replace(Model(self.raw_extracts(), self.settings), *PERSONAL_TABLES)
+        paths = [self.path("raw", tbl) for tbl, name in RAW_TABLES.items() if name in PERSONAL_FIELDS] + [self.path(LAYERS[t], t) for t in PERSONAL_TABLES]
+        old = [(f"{path}/{version}",) for path in paths for version in versions(self.spark, path)[:-1]]
+        publish(self.spark.createDataFrame(old, "folder string").coalesce(1), self.path("dq", "superseded_copies"))
+        return read_table(self.spark, self.path("dq", "erasure_outcome"))
+
     # Checks
     def write_report(self, model: Model) -> DataFrame:
         """Run the checks, replace the dq results table and return the report read back."""
