@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.keys import source_key
 from tillhouse.operators.reports import lead_time_bucket
 
 # Months are left out: a model trained on earlier months scores later, unseen ones.
@@ -27,8 +28,24 @@ CATEGORICAL = ["platform_lead", "platform", "venue_key", "vertical", "product",
 NUMERIC = ["first_party_size", "first_price", "lead_days", "booked_hour", "party_missing"]
 
 
-def booking_features(fct_booking: DataFrame, fct_booking_version: DataFrame, dim_venue: DataFrame) -> DataFrame:
-    """One row per booking with its label and booking-time features."""
+def first_offers(staged_versions: DataFrame, versioned: str = "hopscotch") -> DataFrame:
+    """What each reservation was for when it was made: product and session time of its first version."""
+    first = staged_versions.groupBy("reservation_key").agg(F.min(F.struct("version_seq", "product", "activity_start_local")).alias("first"))
+    return first.select(source_key(versioned, "reservation", "reservation_key").alias("booking_key"),
+                        F.col("first.product").alias("_product"), F.col("first.activity_start_local").alias("_start"))
+
+
+def booking_features(fct_booking: DataFrame, fct_booking_version: DataFrame, dim_venue: DataFrame, offers: DataFrame | None = None) -> DataFrame:
+    """One row per booking with its label and booking-time features.
+
+    ``offers`` (``first_offers``) replaces the latest product and session time by the first ones, where
+    a booking has versions. The activity date, by which bookings are split, stays the latest.
+    """
+    if offers is not None:
+        start = F.coalesce("_start", "activity_start_local")
+        fct_booking = fct_booking.join(offers, "booking_key", "left").withColumns({
+            "product": F.coalesce("_product", "product"), "activity_start_local": start,
+            "lead_time_days": F.datediff(F.to_date(start), F.to_date("booked_at_local")).cast("bigint")}).drop("_product", "_start")
     first = fct_booking_version.where(F.col("version_no") == 1).groupBy("booking_key").agg(
         F.min("party_size").alias("_party"), F.min("price_gross").alias("_price"))
     venues = dim_venue.select("venue_key", "vertical")

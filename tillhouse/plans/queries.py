@@ -564,6 +564,7 @@ def cancellation_risk_model(spark: SparkSession, folder: str, cutoff: dt.date =
     from tillhouse.operators import risk
     from tillhouse.session import run_folder
     m = _model(spark, folder)
-    features = risk.booking_features(m.fct_booking, m.fct_booking_version, m.dim_venue)
+    features = risk.booking_features(m.fct_booking, m.fct_booking_version, m.dim_venue,
+                                     risk.first_offers(m.staged_versions, m.settings.versioned_platform))
     scored, _ = risk.train_and_score(features, cutoff, run_folder(spark, "cancellation-model"))
     return scored
