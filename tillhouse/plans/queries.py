@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import scoped_id
-from tillhouse.operators import analytics, estimates, history, ledger, matching, monitoring, privacy, quality, reports, visitors
+from tillhouse.operators import (analytics, estimates, history, ledger, matching, monitoring, privacy, quality, reports, restatement,
+                                 visitors)
 from tillhouse.plans.model import STAGED_TABLES, Model
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import warehouse_folder
@@ -149,6 +150,18 @@ def repeat_customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return visitors.return_cohorts(visits.where("not is_test and not is_cancelled and activity_date_local is not null and person_key is not null"))
 
 
+def month_close_restatement(spark: SparkSession, folder: str, closing_day: int = 5) -> DataFrame:
+    """Each venue's monthly takings as first reported, as they stand now, and the change in between."""
+    m = _model(spark, folder)
+    platforms = m.settings.versioned_platform, m.settings.snapshot_platform
+    feeds = read_extracts(spark, folder, ("reservation_feed", "ticket_snapshots"))
+    bookings = m.unmatched_bookings.select("booking_key", "venue_key", "currency").join(
+        m.dim_venue.where(~F.col("is_test")).select("venue_key", "tz"), "venue_key")
+    return restatement.month_restatement(
+        m.mart_booking_takings.where(~F.col("is_test")), bookings, restatement.landed_dates(*feeds.values(), bookings, *platforms),
+        restatement.landed_payments(m.staged_movements, m.staged_settlements, *platforms), m.dim_fx_daily, closing_day)
+
+
 # Checks
 
 def key_uniqueness_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -568,3 +581,22 @@ def cancellation_risk_model(spark: SparkSession, folder: str, cutoff: dt.date =
                                      risk.first_offers(m.staged_versions, m.settings.versioned_platform))
     scored, _ = risk.train_and_score(features, cutoff, run_folder(spark, "cancellation-model"))
     return scored
+
+
+# Guest demand
+
+FORECAST_DATE = dt.date(2025, 10, 1)
+
+
+def guest_demand_forecast(spark: SparkSession, folder: str, forecast_date: dt.date = FORECAST_DATE) -> DataFrame:
+    """Guests that each venue will host on each of the 28 days from the forecast date, from what was known by then.
+
+    The model and the errors of forecast and baseline are kept in this run's folder.
+    """
+    from tillhouse.operators import demand
+    from tillhouse.session import run_folder
+    m = _model(spark, folder)
+    states = read_extracts(spark, folder, ("ticket_snapshots",))["ticket_snapshots"]
+    known = demand.known_states(m.staged_versions, states, forecast_date, m.settings.versioned_platform, m.settings.snapshot_platform)
+    return demand.train_and_forecast(known, m.dim_venue.where(~F.col("is_test")), m.unmatched_bookings, forecast_date,
+                                     run_folder(spark, "guest-forecast"))
