@@ -3,7 +3,8 @@
 Emails, IP addresses, card and phone numbers in their usual formats are the seeds. The two words
 before a seed are a pattern; patterns whose known values are mostly of one kind then reveal
 identifiers of that kind in looser formats, which support further patterns, until none is new.
-Everything is DataFrame expressions.
+A word of over 30 characters right before an identifier makes no pattern; fixed formats are found
+regardless. Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
