@@ -8,10 +8,9 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from tillhouse.operators.restatement import dates_at_close, month_restatement
+from tillhouse.operators.restatement import dates_at_close, landed_dates, landed_payments, month_restatement
 from tillhouse.plans import queries
 from tillhouse.plans.model import Model
-from tillhouse.operators.restatement import landed_dates, landed_payments
 from tillhouse.sources.extracts import read_extracts
 
 D = dt.date
