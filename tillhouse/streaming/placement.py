@@ -1,146 +1,189 @@
 """Streaming payment placement.
 
-Payments and bookings arrive as one stream of events in event-time order; a payment may
-arrive before its booking. Each micro-batch first records the bookings it carries, then
-places the batch's new payments together with the payments still held from earlier batches.
-Placed payments are appended to the ledger; the rest stay held. When the streams end the
-held payments form the quarantine.
-
-Every output of a batch is written under that batch's id and replaces what was there, so a
-batch replayed after a restart from the checkpoint rewrites its own output instead of adding
-to it: nothing is lost and nothing repeats. The held set is stored as a snapshot per batch;
-a batch reads the latest snapshot before its own id. Settlement rows that repeat exactly are
-recognised by a hash of their source columns, however far apart they arrive.
-
-Each batch also sums the payments it placed by venue and activity date. The running takings
-are the sum of these small tables, so a late payment changes its activity date's figure
-whenever it comes, and a replayed batch is counted once.
+Payments and states of bookings arrive as streams; a payment may arrive before its booking.
+Both are grouped by booking, and Spark keeps a small state for each: its venue and activity
+date, the money placed on it so far, and the payments that still wait for it. A micro-batch
+thus works on the bookings it mentions and reads no earlier payment or booking again.
+
+The job writes what changes:
+
+* ``placed``: a payment whose booking is known, for the ledger;
+* ``held``: a payment that came before its booking; ``released``: that booking has now come.
+  Payments held and never released form the quarantine;
+* ``takings``: what a booking adds to the takings of its venue and activity date, or takes
+  away from the date that it left. The running takings are the sum of these changes, so a late
+  payment or a moved activity corrects its dates whenever it comes.
+
+The changes of a batch replace what an earlier attempt at that batch wrote, and Spark restores
+the state from before the batch, so a restart neither loses nor repeats a payment. Settlement
+rows that repeat exactly count once, however far apart they arrive. There is no cutoff after
+which a booking counts as missing, so the state keeps an entry for every booking.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor
 
-from tillhouse.functions.times import utc_to_local
+from tillhouse.functions.keys import source_key
+from tillhouse.functions.money import minor_to_major
+from tillhouse.functions.times import parse_instant, parse_wall, utc_to_local
 from tillhouse.operators import ledger, staging
 from tillhouse.operators.ledger import LEDGER_COLUMNS, ORPHAN_REASON, PAYMENT_COLUMNS
-from tillhouse.sources.sinks import exists, partitions
+from tillhouse.sources.sinks import exists
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# Columns of the event stream: one row per booking or payment event.
-EVENT_SCHEMA = ("kind string, event_time timestamp_ntz, row_hash string, booking_key string, venue_key string, "
-                "activity_date_local date, "
-                "payment_key string, platform string, source_payment_id string, source_booking_id string, "
-                "payment_type string, amount decimal(12,2), currency string, method string, memo string, "
-                "paid_at_utc timestamp_ntz")
+PAYMENT_SCHEMA = ("payment_key string, booking_key string, platform string, source_payment_id string, source_booking_id string, "
+                  "payment_type string, amount decimal(12,2), currency string, method string, memo string, paid_at_utc timestamp_ntz")
+# Payments pass through the state as text, with times to the microsecond.
+AS_TEXT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+CHANGE_SCHEMA = "change string, booking string, payment string, venue_key string, activity_day int, cents bigint, payments bigint"
+STORED_SCHEMA = (f"booking string, {PAYMENT_SCHEMA}, venue_key string, paid_at_local timestamp_ntz, "
+                 "activity_date_local date, cents bigint, payments bigint, change string, batch_id bigint")
 
 
 def payment_events(movements: DataFrame, settlements: DataFrame, sites: DataFrame, versioned: str = "hopscotch",
                    snapshot: str = "apex") -> DataFrame:
-    """Source payment rows as stream events, each with the hash of its source columns."""
-    mov = staging.stage_movements(movements.withColumn("row_hash", staging.row_hash(movements.columns)))
-    sett = staging.stage_settlements(settlements.withColumn("row_hash", staging.row_hash(staging.SETTLEMENT_COLUMNS)),
-                                     sites)
+    """Source payment rows as events of their booking; a payment without one is on its own."""
+    mov = staging.stage_movements(movements.withColumn("row_hash", F.lit(None).cast("string")))
+    sett = staging.stage_settlements(settlements.withColumn("row_hash", staging.row_hash(staging.SETTLEMENT_COLUMNS)), sites)
     p = ledger.conform_payments(mov, sett, versioned, snapshot)
-    return p.select(F.lit("payment").alias("kind"), F.col("paid_at_utc").alias("event_time"), "row_hash",
-                    "booking_key", F.lit(None).cast("string").alias("venue_key"),
-                    F.lit(None).cast("date").alias("activity_date_local"),
-                    *[c for c in PAYMENT_COLUMNS if c != "booking_key"])
+    return p.select(
+        F.coalesce("booking_key", "payment_key").alias("booking"), F.to_json(F.struct(*PAYMENT_COLUMNS), AS_TEXT).alias("payment"),
+        "row_hash", F.coalesce((F.col("amount") * 100).cast("bigint"), F.lit(0).cast("bigint")).alias("cents"),
+        F.lit(None).cast("int").alias("version_no"), F.lit(None).cast("string").alias("venue_key"), F.lit(None).cast("int").alias("activity_day"))
 
 
-def booking_events(fct_booking: DataFrame) -> DataFrame:
-    """Bookings as stream events, at their booking time."""
-    blank = {c: F.lit(None) for c in PAYMENT_COLUMNS if c != "booking_key"}
-    return fct_booking.select(
-        F.lit("booking").alias("kind"), F.col("booked_at_utc").alias("event_time"),
-        F.lit(None).cast("string").alias("row_hash"), "booking_key", "venue_key", "activity_date_local",
-        *[blank[c].cast(t).alias(c) for c, t in [
-            ("payment_key", "string"), ("platform", "string"), ("source_payment_id", "string"),
-            ("source_booking_id", "string"), ("payment_type", "string"), ("amount", "decimal(12,2)"),
-            ("currency", "string"), ("method", "string"), ("memo", "string"), ("paid_at_utc", "timestamp_ntz")]])
+def booking_events(versions: DataFrame, tickets: DataFrame, operators: DataFrame, versioned: str = "hopscotch",
+                   snapshot: str = "apex") -> DataFrame:
+    """Reservation versions and tickets as events that tell a booking's venue and activity date."""
+    zones = operators.select(F.col("operator_key").cast("bigint").alias("_op"), F.col("tz_name").alias("_tz"))
+    reserved = versions.join(zones, F.col("operator_key").cast("bigint") == F.col("_op"), "left").select(
+        source_key(versioned, "reservation", "reservation_key").alias("booking"), F.col("version_seq").cast("int").alias("version_no"),
+        source_key(versioned, "operator", "operator_key").alias("venue_key"),
+        F.unix_date(F.to_date(utc_to_local(parse_instant("session_start_ts"), "_tz"))).alias("activity_day"))
+    ticketed = tickets.select(
+        source_key(snapshot, "ticket", "ticket_no", scope="site_no").alias("booking"), F.lit(1).alias("version_no"),
+        source_key(snapshot, "site", "site_no").alias("venue_key"), F.unix_date(F.to_date(parse_wall("session_local"))).alias("activity_day"))
+    return reserved.unionByName(ticketed).select(
+        "booking", F.lit(None).cast("string").alias("payment"), F.lit(None).cast("string").alias("row_hash"),
+        F.lit(0).cast("bigint").alias("cents"), "version_no", "venue_key", "activity_day")
+
+
+class BookingPayments(StatefulProcessor):
+    """Holds the payments of one booking until it arrives, and tells every change of its takings."""
+
+    def init(self, handle) -> None:
+        self.booking = handle.getValueState("booking", "venue_key string, version_no int, activity_day int, cents bigint, payments bigint")
+        self.held = handle.getListState("held", "payment string, cents bigint")
+        self.seen = handle.getMapState("seen", "row_hash string", "seen boolean")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        before = self.booking.get()
+        venue, version, day, cents, payments = before or (None, None, None, 0, 0)
+        known = before is not None
+
+        def change(kind, payment=None, day=None, cents=None, payments=None):
+            return Row(change=kind, booking=key[0], payment=payment, venue_key=venue, activity_day=day, cents=cents, payments=payments)
+
+        for r in rows:
+            if r.payment is None:
+                if not known:
+                    known, venue = True, r.venue_key
+                    if self.held.exists():
+                        yield change("released")
+                        for payment, amount in self.held.get():
+                            cents, payments = cents + amount, payments + 1
+                            yield change("placed", payment)
+                        self.held.clear()
+                # The date of the highest version that has one; of two rows of a version, the later date.
+                if r.activity_day is not None and (day is None or (r.version_no, r.activity_day) > (version, day)):
+                    version, day = r.version_no, r.activity_day
+                continue
+            if r.row_hash is not None:
+                if self.seen.containsKey((r.row_hash,)):
+                    continue
+                self.seen.updateValue((r.row_hash,), (True,))
+            if known:
+                cents, payments = cents + r.cents, payments + 1
+                yield change("placed", r.payment)
+            else:
+                self.held.appendValue((r.payment, r.cents))
+                yield change("held", r.payment)
+        now = (venue, version, day, cents, payments)
+        if known and now != before:
+            self.booking.update(now)
+            if before and before[4]:
+                yield change("takings", None, before[2], -before[3], -before[4])
+            if payments:
+                yield change("takings", None, day, cents, payments)
+
+    def close(self) -> None:
+        pass
 
 
 class PaymentPlacement:
-    """State and outputs of the placement stream under one folder."""
+    """Outputs of the placement stream under one folder."""
 
     def __init__(self, spark: SparkSession, root: str, venues: DataFrame):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Venue zones: a small dimension, read for every batch.
-        self.venues = venues.select("venue_key", F.col("tz").alias("_tz"))
+        self.venues = venues.select("venue_key", F.col("tz").alias("_tz"), F.lit(True).alias("_known"))
         self.currencies = venues.select("venue_key", "currency")
 
-    def _path(self, name: str, batch_id: int | None = None) -> str:
-        return f"{self.root}/{name}" + ("" if batch_id is None else f"/batch_id={batch_id}")
-
-    def _read(self, name: str, schema: str, before: int | None = None) -> DataFrame:
-        if not exists(self.spark, self._path(name)):
-            return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema + ", batch_id long").parquet(self._path(name))
-        if before is not None:
-            df = df.where(F.col("batch_id") < before)
-        return df.drop("batch_id")
-
-    _BOOKINGS = "booking_key string, venue_key string, activity_date_local date"
-    _HELD = ("row_hash string, booking_key string, " + ", ".join(
-        f"{c} {t}" for c, t in [("payment_key", "string"), ("platform", "string"), ("source_payment_id", "string"),
-                                ("source_booking_id", "string"), ("payment_type", "string"),
-                                ("amount", "decimal(12,2)"), ("currency", "string"), ("method", "string"),
-                                ("memo", "string"), ("paid_at_utc", "timestamp_ntz")]))
-    _LEDGER = _HELD + ", venue_key string, activity_date_local date, paid_at_local timestamp_ntz"
-    _TAKINGS = "venue_key string, activity_date_local date, net_takings decimal(22,2)"
-
-    def _latest_held(self, batch_id: int) -> DataFrame:
-        """Payments held after the last batch before this one; every batch writes a snapshot, also an empty one."""
-        if batch_id <= 0 or not exists(self.spark, self._path("held_snapshots")):
-            return self.spark.createDataFrame([], self._HELD)
-        held = self.spark.read.schema(self._HELD + ", batch_id long").parquet(self._path("held_snapshots"))
-        last = held.where(F.col("batch_id") < batch_id)
-        # Folder names tell the batches, so that empty snapshots count.
-        ids = [b for b in partitions(self.spark, self._path("held_snapshots")) if b < batch_id]
-        return last.where(F.col("batch_id") == max(ids, default=-1)).drop("batch_id")
-
-    def process(self, events: DataFrame, batch_id: int) -> None:
-        """Place one micro-batch of events; safe to run again for the same batch id."""
-        new_bookings = events.where(F.col("kind") == "booking").select(
-            "booking_key", "venue_key", "activity_date_local").distinct()
-        new_bookings.write.mode("overwrite").parquet(self._path("bookings", batch_id))
-        bookings = self._read("bookings", self._BOOKINGS, before=batch_id + 1).distinct()
-        seen = (self._read("ledger", self._LEDGER, before=batch_id).select("row_hash")
-                .unionByName(self._latest_held(batch_id).select("row_hash")))
-        held_columns = [c.split(" ")[0] for c in self._HELD.split(", ")]
-        arriving = events.where(F.col("kind") == "payment").select(*held_columns).dropDuplicates(["row_hash"])
-        arriving = arriving.join(seen, "row_hash", "left_anti")
-        candidates = self._latest_held(batch_id).unionByName(arriving)
-        placed = candidates.join(bookings, "booking_key").join(self.venues, "venue_key").withColumn(
-            "paid_at_local", utc_to_local("paid_at_utc", "_tz")).drop("_tz")
-        placed.write.mode("overwrite").parquet(self._path("ledger", batch_id))
-        self.spark.read.parquet(self._path("ledger", batch_id)).groupBy("venue_key", "activity_date_local").agg(
-            F.sum("amount").alias("net_takings")).write.mode("overwrite").parquet(self._path("takings", batch_id))
-        known = bookings.select("booking_key")
-        held = candidates.join(known, "booking_key", "left_anti")
-        held.write.mode("overwrite").parquet(self._path("held_snapshots", batch_id))
-
-    def run(self, event_stream: DataFrame, checkpoint: str) -> None:
-        """Run the stream over everything available now, then stop."""
-        q = (event_stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-        q.awaitTermination()
+    def process(self, changes: DataFrame, batch_id: int) -> None:
+        """Store the changes of one micro-batch; safe to run again for the same batch id.
+
+        As in the ledger built at once, a payment of a booking without a known venue is neither placed nor held.
+        """
+        found = changes.withColumn("_p", F.from_json("payment", PAYMENT_SCHEMA, AS_TEXT)).join(self.venues, "venue_key", "left")
+        found.where(F.col("_known") | F.col("change").isin("held", "released")).select(
+            "booking", "_p.*", "venue_key", utc_to_local("_p.paid_at_utc", "_tz").alias("paid_at_local"),
+            F.date_from_unix_date("activity_day").alias("activity_date_local"), "cents", "payments", "change",
+        ).write.mode("overwrite").partitionBy("change").parquet(f"{self.root}/changes/batch_id={batch_id}")
+        self._changes("takings").where(F.col("batch_id") == batch_id).groupBy("venue_key", "activity_date_local").agg(
+            F.sum("cents").alias("cents"), F.sum("payments").alias("payments")).write.mode("overwrite").parquet(
+            f"{self.root}/takings/batch_id={batch_id}")
+
+    def run(self, events: DataFrame, checkpoint: str) -> None:
+        """Run the stream over everything available now, then stop. Its state is kept in RocksDB, on disk."""
+        changes = events.groupBy("booking").transformWithState(BookingPayments(), CHANGE_SCHEMA, "Append", "None")
+        before = self.spark.conf.get(STATE_STORE)
+        self.spark.conf.set(STATE_STORE, ROCKSDB)
+        try:
+            query = (changes.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
+                     .trigger(availableNow=True).start())
+        finally:
+            self.spark.conf.set(STATE_STORE, before)
+        query.awaitTermination()
+
+    def _changes(self, kind: str) -> DataFrame:
+        if not exists(self.spark, f"{self.root}/changes"):
+            return self.spark.createDataFrame([], STORED_SCHEMA)
+        return self.spark.read.schema(STORED_SCHEMA).parquet(f"{self.root}/changes").where(F.col("change") == kind)
 
     def ledger(self) -> DataFrame:
         """Every placed payment, with the ledger's columns."""
-        return self._read("ledger", self._LEDGER).select(*LEDGER_COLUMNS)
+        return self._changes("placed").select(*LEDGER_COLUMNS)
+
+    def quarantine(self) -> DataFrame:
+        """Payments still held after the last batch, with the quarantine's columns."""
+        waiting = self._changes("held").join(self._changes("released").select("booking"), "booking", "left_anti")
+        return waiting.select(*PAYMENT_COLUMNS, F.lit(ORPHAN_REASON).alias("reason"))
 
     def venue_daily_takings(self, dim_fx_daily: DataFrame) -> DataFrame:
         """Net takings so far per venue and local activity date, in the venue's currency and at that day's rate."""
-        total = self._read("takings", self._TAKINGS).groupBy("venue_key", "activity_date_local").agg(
-            F.sum("net_takings").cast("decimal(19,2)").alias("_net"))  # so that the product with a rate is exact
+        stored = "venue_key string, activity_date_local date, cents bigint, payments bigint"
+        takings = (self.spark.read.schema(stored).parquet(f"{self.root}/takings") if exists(self.spark, f"{self.root}/takings")
+                   else self.spark.createDataFrame([], stored))
+        total = takings.groupBy("venue_key", "activity_date_local").agg(F.sum("cents").alias("_cents"), F.sum("payments").alias("_n")).where(
+            "_n > 0").withColumn("_net", minor_to_major("_cents").cast("decimal(19,2)"))  # so that the product with a rate is exact
         rates = dim_fx_daily.select(F.col("rate_date").alias("activity_date_local"), "currency", "usd_per_unit")
         return total.join(self.currencies, "venue_key").join(rates, ["activity_date_local", "currency"], "left").select(
             "venue_key", "activity_date_local", F.col("_net").cast("decimal(22,2)").alias("net_takings"),
             (F.col("_net") * F.col("usd_per_unit")).cast("decimal(38,8)").alias("net_takings_usd"))
-
-    def quarantine(self) -> DataFrame:
-        """Payments still held after the last batch, with the quarantine's columns."""
-        held = self._latest_held(1 << 62)
-        return held.select(*PAYMENT_COLUMNS, F.lit(ORPHAN_REASON).alias("reason"))
