@@ -17,7 +17,9 @@ The job writes what changes:
 The changes of a batch replace what an earlier attempt at that batch wrote, and Spark restores
 the state from before the batch, so a restart neither loses nor repeats a payment. Settlement
 rows that repeat exactly count once, however far apart they arrive. There is no cutoff after
-which a booking counts as missing, so the state keeps an entry for every booking.
+which a booking counts as missing, so the state keeps an entry for every booking. A booking
+whose versions name different venues, an error that the key checks report, stays with the
+venue that came first, and each of its payments is placed once.
 """
 
 from __future__ import annotations
@@ -34,9 +36,7 @@ from tillhouse.functions.times import parse_instant, parse_wall, utc_to_local
 from tillhouse.operators import ledger, staging
 from tillhouse.operators.ledger import LEDGER_COLUMNS, ORPHAN_REASON, PAYMENT_COLUMNS
 from tillhouse.sources.sinks import exists
-
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from tillhouse.streaming.stateful import run_available
 
 PAYMENT_SCHEMA = ("payment_key string, booking_key string, platform string, source_payment_id string, source_booking_id string, "
                   "payment_type string, amount decimal(12,2), currency string, method string, memo string, paid_at_utc timestamp_ntz")
@@ -151,16 +151,9 @@ class PaymentPlacement:
             f"{self.root}/takings/batch_id={batch_id}")
 
     def run(self, events: DataFrame, checkpoint: str) -> None:
-        """Run the stream over everything available now, then stop. Its state is kept in RocksDB, on disk."""
+        """Run the stream over everything available now, then stop."""
         changes = events.groupBy("booking").transformWithState(BookingPayments(), CHANGE_SCHEMA, "Append", "None")
-        before = self.spark.conf.get(STATE_STORE)
-        self.spark.conf.set(STATE_STORE, ROCKSDB)
-        try:
-            query = (changes.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
-                     .trigger(availableNow=True).start())
-        finally:
-            self.spark.conf.set(STATE_STORE, before)
-        query.awaitTermination()
+        run_available(changes, self.process, checkpoint)
 
     def _changes(self, kind: str) -> DataFrame:
         if not exists(self.spark, f"{self.root}/changes"):
