@@ -73,6 +73,25 @@ def test_repeated_payments_and_late_customers(spark, tmp_path):
     assert warehouse.touched_bookings(1).count() == 0
 
 
+def test_a_payment_corrected_to_another_booking_leaves_the_first(spark, tmp_path):
+    """Movements 1 and 3 and settlement 1 move to the second booking, movement 2 to no booking and movement 4 from none. All made up."""
+    version = {"version_seq": 1, "operator_key": 10, "patron_key": 5, "lifecycle": "LIVE", "session_start_ts": "2025-03-10T10:00:00Z",
+               "booked_ts": "2025-03-01T10:00:00Z", "valid_from_ts": "2025-03-01T10:00:00Z", "iso_currency": "GBP"}
+    ticket = {"site_no": 1, "profile_no": 7, "opened_local": "2025-03-01 10:00:00", "session_local": "2025-03-10 10:00:00", "gross_minor": 500, "outcome": "FULFILLED"}
+    moved = lambda key, booking, at="2025-03-01T10:00:00Z": {"movement_key": key, "reservation_key": booking, "direction": "IN", "value": Decimal(5), "iso_currency": "GBP", "moved_ts": at}
+    settled = lambda booking: {"site_no": 1, "settle_no": 1, "ticket_no": booking, "settle_value": Decimal(5), "settle_local": "2025-03-01 10:00:00"}
+    bookings = {"operators": [builders.OPERATOR], "sites": [builders.SITE], "reservation_versions": [{**version, "reservation_key": k} for k in (1, 2)],
+                "tickets": [{**ticket, "ticket_no": k} for k in (1, 2)]}
+    corrected = {"money_movements": [moved(1, 2), moved(2, None), moved(3, 2, "2025-05-01T10:00:00Z"), moved(4, 1)], "settlements": [settled(2)]}
+    warehouse = IncrementalWarehouse(spark, str(tmp_path))
+    warehouse.load_batch(builders.extracts(spark, **bookings, money_movements=[moved(1, 1), moved(2, 1), moved(3, 1), moved(4, None)], settlements=[settled(1)]))
+    warehouse.load_batch(builders.extracts(spark, operators=[builders.OPERATOR], sites=[builders.SITE], **corrected))
+    full = Model(builders.extracts(spark, **bookings, **corrected))
+    for table in ("fct_payment", "orphan_payments", "mart_booking_takings"):
+        problem = compare.diff([tuple(r) for r in warehouse.core(table).collect()], [tuple(r) for r in getattr(full, table).collect()])
+        assert not problem, (table, problem)
+
+
 def test_unreadable_state_stops_the_load(spark, tmp_path):
     folder = tmp_path / "commits"
     folder.mkdir()
