@@ -12,7 +12,7 @@ import compare
 from tillhouse.operators.bookings import HISTORY_COLUMNS
 from tillhouse.plans.model import Model
 from tillhouse.streaming.history import VERSION_SCHEMA, BookingHistory
-from tillhouse.streaming.placement import PaymentPlacement, booking_events, payment_events
+from tillhouse.streaming.placement import PaymentPlacement, booking_events, by_booking, payment_events
 
 
 def _same(got, want):
@@ -115,3 +115,17 @@ def test_takings_follow_a_booking_to_its_new_date(spark, tmp_path):
         _same(job.venue_daily_takings(m.dim_fx_daily).drop("net_takings_usd"), _takings(m))
     got = job.venue_daily_takings(m.dim_fx_daily).collect()
     assert [(str(r.activity_date_local), r.net_takings) for r in got] == [("2025-03-12", Decimal("4.25"))]
+
+
+def _streamed(spark, folder, name):
+    (folder / name).mkdir()
+    return spark.readStream.schema(builders.schema(name)).parquet(f"{folder}/{name}")
+
+
+def test_payments_keep_their_state_without_python(spark, tmp_path):
+    venues = builders.extracts(spark, operators=[builders.OPERATOR], sites=[builders.SITE])
+    feed = lambda name: _streamed(spark, tmp_path, name)
+    events = payment_events(feed("money_movements"), feed("settlements"), venues["sites"]).unionByName(
+        booking_events(feed("reservation_versions"), feed("tickets"), venues["operators"]))
+    plan = by_booking(events)._jdf.queryExecution().analyzed()
+    assert plan.isStreaming() and "Aggregate" in plan.toString() and "TransformWithState" not in plan.toString()

@@ -65,7 +65,7 @@ class BookingHistory:
         """Run the stream over everything available now, then stop."""
         text = F.to_json(F.struct(*VERSION_COLUMNS))
         known = version_stream.select("reservation_key", text.alias("version"), F.md5(text).alias("row_hash")).groupBy(
-            "reservation_key").transformWithState(KnownVersions(), "version string", "Append", "None")
+            "reservation_key").transformWithState(KnownVersions(), "version string", "Update", "None")
         run_available(known, self.process, checkpoint)
 
     def history(self) -> DataFrame:

@@ -1,37 +1,32 @@
 """Streaming payment placement.
 
 Payments and states of bookings arrive as streams; a payment may arrive before its booking.
-Both are grouped by booking, and Spark keeps a small state for each: its venue and activity
-date, the money placed on it so far, and the payments that still wait for it. A micro-batch
-thus works on the bookings it mentions and reads no earlier payment or booking again.
+Both are aggregated by booking, and Spark keeps as its state the payments of each booking, its
+venue and its activity date. A micro-batch thus works on the bookings it mentions and reads no
+earlier payment or booking again.
 
-The job writes what changes:
+The job writes the payments of these bookings as they now stand, in place of what earlier
+batches wrote about the same bookings:
 
-* ``placed``: a payment whose booking is known, for the ledger;
-* ``held``: a payment that came before its booking; ``released``: that booking has now come.
-  Payments held and never released form the quarantine;
-* ``takings``: what a booking adds to the takings of its venue and activity date, or takes
-  away from the date that it left. The running takings are the sum of these changes, so a late
-  payment or a moved activity corrects its dates whenever it comes.
+* ``placed``: the booking and its venue are known, so the payment is in the ledger and counts
+  in the takings of the booking's venue and activity date. A late payment or a moved activity
+  corrects its dates whenever it comes;
+* ``held``: the booking has not come. These payments form the quarantine.
 
-The changes of a batch replace what an earlier attempt at that batch wrote, and Spark restores
+The output of a batch replaces what an earlier attempt at that batch wrote, and Spark restores
 the state from before the batch, so a restart neither loses nor repeats a payment. Settlement
 rows that repeat exactly count once, however far apart they arrive. There is no cutoff after
 which a booking counts as missing, so the state keeps an entry for every booking. A booking
-whose versions name different venues, an error that the key checks report, stays with the
-venue that came first, and each of its payments is placed once.
+whose versions name different venues, an error that the key checks report, belongs to the
+venue of its first version, and each of its payments is placed once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor
 
 from tillhouse.functions.keys import source_key
-from tillhouse.functions.money import minor_to_major
 from tillhouse.functions.times import parse_instant, parse_wall, utc_to_local
 from tillhouse.operators import ledger, staging
 from tillhouse.operators.ledger import LEDGER_COLUMNS, ORPHAN_REASON, PAYMENT_COLUMNS
@@ -40,11 +35,9 @@ from tillhouse.streaming.stateful import run_available
 
 PAYMENT_SCHEMA = ("payment_key string, booking_key string, platform string, source_payment_id string, source_booking_id string, "
                   "payment_type string, amount decimal(12,2), currency string, method string, memo string, paid_at_utc timestamp_ntz")
-# Payments pass through the state as text, with times to the microsecond.
-AS_TEXT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-CHANGE_SCHEMA = "change string, booking string, payment string, venue_key string, activity_day int, cents bigint, payments bigint"
+EVENT_PAYMENT = f"struct<{PAYMENT_SCHEMA}, row_hash string>"
 STORED_SCHEMA = (f"booking string, {PAYMENT_SCHEMA}, venue_key string, paid_at_local timestamp_ntz, "
-                 "activity_date_local date, cents bigint, payments bigint, change string, batch_id bigint")
+                 "activity_date_local date, status string, batch_id bigint")
 
 
 def payment_events(movements: DataFrame, settlements: DataFrame, sites: DataFrame, versioned: str = "hopscotch",
@@ -54,8 +47,7 @@ def payment_events(movements: DataFrame, settlements: DataFrame, sites: DataFram
     sett = staging.stage_settlements(settlements.withColumn("row_hash", staging.row_hash(staging.SETTLEMENT_COLUMNS)), sites)
     p = ledger.conform_payments(mov, sett, versioned, snapshot)
     return p.select(
-        F.coalesce("booking_key", "payment_key").alias("booking"), F.to_json(F.struct(*PAYMENT_COLUMNS), AS_TEXT).alias("payment"),
-        "row_hash", F.coalesce((F.col("amount") * 100).cast("bigint"), F.lit(0).cast("bigint")).alias("cents"),
+        F.coalesce("booking_key", "payment_key").alias("booking"), F.struct(*PAYMENT_COLUMNS, "row_hash").cast(EVENT_PAYMENT).alias("payment"),
         F.lit(None).cast("int").alias("version_no"), F.lit(None).cast("string").alias("venue_key"), F.lit(None).cast("int").alias("activity_day"))
 
 
@@ -70,61 +62,21 @@ def booking_events(versions: DataFrame, tickets: DataFrame, operators: DataFrame
     ticketed = tickets.select(
         source_key(snapshot, "ticket", "ticket_no", scope="site_no").alias("booking"), F.lit(1).alias("version_no"),
         source_key(snapshot, "site", "site_no").alias("venue_key"), F.unix_date(F.to_date(parse_wall("session_local"))).alias("activity_day"))
-    return reserved.unionByName(ticketed).select(
-        "booking", F.lit(None).cast("string").alias("payment"), F.lit(None).cast("string").alias("row_hash"),
-        F.lit(0).cast("bigint").alias("cents"), "version_no", "venue_key", "activity_day")
-
-
-class BookingPayments(StatefulProcessor):
-    """Holds the payments of one booking until it arrives, and tells every change of its takings."""
-
-    def init(self, handle) -> None:
-        self.booking = handle.getValueState("booking", "venue_key string, version_no int, activity_day int, cents bigint, payments bigint")
-        self.held = handle.getListState("held", "payment string, cents bigint")
-        self.seen = handle.getMapState("seen", "row_hash string", "seen boolean")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        before = self.booking.get()
-        venue, version, day, cents, payments = before or (None, None, None, 0, 0)
-        known = before is not None
-
-        def change(kind, payment=None, day=None, cents=None, payments=None):
-            return Row(change=kind, booking=key[0], payment=payment, venue_key=venue, activity_day=day, cents=cents, payments=payments)
-
-        for r in rows:
-            if r.payment is None:
-                if not known:
-                    known, venue = True, r.venue_key
-                    if self.held.exists():
-                        yield change("released")
-                        for payment, amount in self.held.get():
-                            cents, payments = cents + amount, payments + 1
-                            yield change("placed", payment)
-                        self.held.clear()
-                # The date of the highest version that has one; of two rows of a version, the later date.
-                if r.activity_day is not None and (day is None or (r.version_no, r.activity_day) > (version, day)):
-                    version, day = r.version_no, r.activity_day
-                continue
-            if r.row_hash is not None:
-                if self.seen.containsKey((r.row_hash,)):
-                    continue
-                self.seen.updateValue((r.row_hash,), (True,))
-            if known:
-                cents, payments = cents + r.cents, payments + 1
-                yield change("placed", r.payment)
-            else:
-                self.held.appendValue((r.payment, r.cents))
-                yield change("held", r.payment)
-        now = (venue, version, day, cents, payments)
-        if known and now != before:
-            self.booking.update(now)
-            if before and before[4]:
-                yield change("takings", None, before[2], -before[3], -before[4])
-            if payments:
-                yield change("takings", None, day, cents, payments)
-
-    def close(self) -> None:
-        pass
+    return reserved.unionByName(ticketed).select("booking", F.lit(None).cast(EVENT_PAYMENT).alias("payment"), "version_no", "venue_key", "activity_day")
+
+
+def by_booking(events: DataFrame) -> DataFrame:
+    """What is known of each booking: whether it has come, its venue, its activity date and its payments.
+
+    The date is that of the highest version that has one; of two rows of a version, the later date.
+    """
+    payment, is_booking = F.col("payment"), F.col("payment").isNull()
+    return events.groupBy("booking").agg(
+        F.max(is_booking).alias("known"),
+        F.min(F.when(is_booking, F.struct("version_no", "venue_key"))).alias("first"),
+        F.max(F.when(F.col("activity_day").isNotNull(), F.struct("version_no", "activity_day"))).alias("last"),
+        F.collect_list(F.when(payment["row_hash"].isNull(), payment)).alias("counted"),
+        F.collect_set(F.when(payment["row_hash"].isNotNull(), payment)).alias("distinct"))
 
 
 class PaymentPlacement:
@@ -136,46 +88,42 @@ class PaymentPlacement:
         self.venues = venues.select("venue_key", F.col("tz").alias("_tz"), F.lit(True).alias("_known"))
         self.currencies = venues.select("venue_key", "currency")
 
-    def process(self, changes: DataFrame, batch_id: int) -> None:
-        """Store the changes of one micro-batch; safe to run again for the same batch id.
+    def process(self, bookings: DataFrame, batch_id: int) -> None:
+        """Store the payments of the bookings that one micro-batch mentions; safe to run again for the same batch id.
 
         As in the ledger built at once, a payment of a booking without a known venue is neither placed nor held.
         """
-        found = changes.withColumn("_p", F.from_json("payment", PAYMENT_SCHEMA, AS_TEXT)).join(self.venues, "venue_key", "left")
-        found.where(F.col("_known") | F.col("change").isin("held", "released")).select(
-            "booking", "_p.*", "venue_key", utc_to_local("_p.paid_at_utc", "_tz").alias("paid_at_local"),
-            F.date_from_unix_date("activity_day").alias("activity_date_local"), "cents", "payments", "change",
-        ).write.mode("overwrite").partitionBy("change").parquet(f"{self.root}/changes/batch_id={batch_id}")
-        self._changes("takings").where(F.col("batch_id") == batch_id).groupBy("venue_key", "activity_date_local").agg(
-            F.sum("cents").alias("cents"), F.sum("payments").alias("payments")).write.mode("overwrite").parquet(
-            f"{self.root}/takings/batch_id={batch_id}")
+        payments = bookings.select("booking", "known", "first.venue_key", "last.activity_day", F.explode(F.concat("counted", "distinct")).alias("_p"))
+        status = F.when(~F.col("known"), "held").when(F.col("_known"), "placed").otherwise("without venue")
+        payments.join(F.broadcast(self.venues), "venue_key", "left").select(
+            "booking", *[F.col("_p")[c].alias(c) for c in PAYMENT_COLUMNS], "venue_key", utc_to_local("_p.paid_at_utc", "_tz").alias("paid_at_local"),
+            F.date_from_unix_date("activity_day").alias("activity_date_local"), status.alias("status"),
+        ).write.mode("overwrite").parquet(f"{self.root}/payments/batch_id={batch_id}")
 
     def run(self, events: DataFrame, checkpoint: str) -> None:
         """Run the stream over everything available now, then stop."""
-        changes = events.groupBy("booking").transformWithState(BookingPayments(), CHANGE_SCHEMA, "Append", "None")
-        run_available(changes, self.process, checkpoint)
+        run_available(by_booking(events), self.process, checkpoint)
 
-    def _changes(self, kind: str) -> DataFrame:
-        if not exists(self.spark, f"{self.root}/changes"):
+    def _payments(self, status: str) -> DataFrame:
+        """The payments of a status now: of each booking, those that the newest batch wrote."""
+        if not exists(self.spark, f"{self.root}/payments"):
             return self.spark.createDataFrame([], STORED_SCHEMA)
-        return self.spark.read.schema(STORED_SCHEMA).parquet(f"{self.root}/changes").where(F.col("change") == kind)
+        newest = F.max("batch_id").over(Window.partitionBy("booking"))
+        return self.spark.read.schema(STORED_SCHEMA).parquet(f"{self.root}/payments").withColumn("_newest", newest).where(
+            (F.col("batch_id") == F.col("_newest")) & (F.col("status") == status))
 
     def ledger(self) -> DataFrame:
         """Every placed payment, with the ledger's columns."""
-        return self._changes("placed").select(*LEDGER_COLUMNS)
+        return self._payments("placed").select(*LEDGER_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """Payments still held after the last batch, with the quarantine's columns."""
-        waiting = self._changes("held").join(self._changes("released").select("booking"), "booking", "left_anti")
-        return waiting.select(*PAYMENT_COLUMNS, F.lit(ORPHAN_REASON).alias("reason"))
+        return self._payments("held").select(*PAYMENT_COLUMNS, F.lit(ORPHAN_REASON).alias("reason"))
 
     def venue_daily_takings(self, dim_fx_daily: DataFrame) -> DataFrame:
         """Net takings so far per venue and local activity date, in the venue's currency and at that day's rate."""
-        stored = "venue_key string, activity_date_local date, cents bigint, payments bigint"
-        takings = (self.spark.read.schema(stored).parquet(f"{self.root}/takings") if exists(self.spark, f"{self.root}/takings")
-                   else self.spark.createDataFrame([], stored))
-        total = takings.groupBy("venue_key", "activity_date_local").agg(F.sum("cents").alias("_cents"), F.sum("payments").alias("_n")).where(
-            "_n > 0").withColumn("_net", minor_to_major("_cents").cast("decimal(19,2)"))  # so that the product with a rate is exact
+        total = self._payments("placed").groupBy("venue_key", "activity_date_local").agg(
+            F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(19,2)").alias("_net"))  # so that the product with a rate is exact
         rates = dim_fx_daily.select(F.col("rate_date").alias("activity_date_local"), "currency", "usd_per_unit")
         return total.join(self.currencies, "venue_key").join(rates, ["activity_date_local", "currency"], "left").select(
             "venue_key", "activity_date_local", F.col("_net").cast("decimal(22,2)").alias("net_takings"),
