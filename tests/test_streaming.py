@@ -129,3 +129,20 @@ def test_payments_keep_their_state_without_python(spark, tmp_path):
         booking_events(feed("reservation_versions"), feed("tickets"), venues["operators"]))
     plan = by_booking(events)._jdf.queryExecution().analyzed()
     assert plan.isStreaming() and "Aggregate" in plan.toString() and "TransformWithState" not in plan.toString()
+
+
+def test_takings_of_a_booking_with_two_venues_go_to_that_of_its_first_version(spark, tmp_path):
+    """The made-up second version comes first and names another venue; the payment moves to the first version's venue and date stays."""
+    version = {"reservation_key": 1, "patron_key": 5, "lifecycle": "LIVE", "session_start_ts": "2025-03-10T10:00:00Z"}
+    paid = {"movement_key": 1, "reservation_key": 1, "direction": "IN", "value": Decimal("5.25"), "iso_currency": "GBP", "moved_ts": "2025-03-01T10:00:00Z"}
+    steps = [{"reservation_versions": [{**version, "version_seq": 2, "operator_key": 11}], "money_movements": [paid]},
+             {"reservation_versions": [{**version, "version_seq": 1, "operator_key": 10}]}]
+    venues = builders.extracts(spark, operators=[builders.OPERATOR, {**builders.OPERATOR, "operator_key": 11}], sites=[builders.SITE])
+    for k, step in enumerate(steps):
+        for name, rows in step.items():
+            builders.extracts(spark, **{name: rows})[name].coalesce(1).write.parquet(f"{tmp_path}/in/{name}/{k}")
+        job, run = _placement(spark, tmp_path, venues)
+        run()
+    first = Model(venues).dim_venue.where("source_venue_id = '10'").first().venue_key
+    got = job.venue_daily_takings(Model(venues).dim_fx_daily).collect()
+    assert [(r.venue_key, str(r.activity_date_local), r.net_takings) for r in got] == [(first, "2025-03-10", Decimal("5.25"))]
