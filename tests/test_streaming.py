@@ -11,7 +11,7 @@ import builders
 import compare
 from tillhouse.operators.bookings import HISTORY_COLUMNS
 from tillhouse.plans.model import Model
-from tillhouse.streaming.history import VERSION_SCHEMA, BookingHistory
+from tillhouse.streaming.history import VERSION_SCHEMA, BookingHistory, known_versions
 from tillhouse.streaming.placement import PaymentPlacement, booking_events, by_booking, payment_events
 
 
@@ -122,6 +122,12 @@ def _streamed(spark, folder, name):
     return spark.readStream.schema(builders.schema(name)).parquet(f"{folder}/{name}")
 
 
+def test_booking_history_keeps_its_state_without_python(spark, tmp_path):
+    """A state that Python reads and writes booking by booking does not keep up with a large stream."""
+    plan = known_versions(_streamed(spark, tmp_path, "reservation_versions"))._jdf.queryExecution().analyzed()
+    assert plan.isStreaming() and "Aggregate" in plan.toString() and "TransformWithState" not in plan.toString()
+
+
 def test_payments_keep_their_state_without_python(spark, tmp_path):
     venues = builders.extracts(spark, operators=[builders.OPERATOR], sites=[builders.SITE])
     feed = lambda name: _streamed(spark, tmp_path, name)

@@ -1,9 +1,9 @@
 """Streaming booking history: versions arrive as a stream and close the version before them.
 
-Versions may arrive repeatedly and out of order. Spark keeps the distinct versions of each
-booking as its state. When a micro-batch brings a new one, the history of that booking is
-built again from its state and of no other booking, and no earlier file is read. A booking's current
-history is the one of the newest batch that changed it.
+Versions may arrive repeatedly and out of order. The distinct versions of each booking are a
+streaming aggregate, which Spark keeps as its state. When a micro-batch brings versions, the
+history of their bookings is built again from that state and of no other booking, and no
+earlier file is read. A booking's current history is the one of the newest batch that holds it.
 
 The output of a batch is written under its id and replaces what was there, so a batch
 replayed after a restart from the checkpoint neither loses nor repeats a version.
@@ -11,11 +11,8 @@ replayed after a restart from the checkpoint neither loses nor repeats a version
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor
 
 from tillhouse.operators import bookings
 from tillhouse.operators.staging import VERSION_COLUMNS, stage_versions
@@ -25,24 +22,9 @@ from tillhouse.streaming.stateful import run_available
 VERSION_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in EXPECTED_COLUMNS["reservation_versions"])
 
 
-class KnownVersions(StatefulProcessor):
-    """Keeps the distinct version rows of a booking, as text, and returns all of them when one is new."""
-
-    def init(self, handle) -> None:
-        self.known = handle.getMapState("versions", "row_hash string", "version string")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        grown = False
-        for r in rows:
-            if not self.known.containsKey((r.row_hash,)):
-                self.known.updateValue((r.row_hash,), (r.version,))
-                grown = True
-        if grown:
-            for (version,) in self.known.values():
-                yield Row(version=version)
-
-    def close(self) -> None:
-        pass
+def known_versions(versions: DataFrame) -> DataFrame:
+    """The distinct version rows of each reservation."""
+    return versions.groupBy("reservation_key").agg(F.collect_set(F.struct(*VERSION_COLUMNS)).alias("versions"))
 
 
 class BookingHistory:
@@ -55,18 +37,15 @@ class BookingHistory:
         self.versioned = versioned
 
     def process(self, versions: DataFrame, batch_id: int) -> None:
-        """Store the history of the bookings that one micro-batch changes; safe to run again for the same batch id."""
-        rows = versions.select(F.from_json("version", VERSION_SCHEMA).alias("v")).select("v.*")
-        staged = stage_versions(rows, self.operators)
+        """Store the history of the bookings that one micro-batch mentions; safe to run again for the same batch id."""
+        rows = versions.select(F.explode("versions").alias("v")).select("v.*")
+        staged = stage_versions(rows, self.operators, distinct=True)
         bookings.build_history(bookings.real_versions(staged, self.versioned)).write.mode("overwrite").parquet(
             f"{self.root}/history/batch_id={batch_id}")
 
     def run(self, version_stream: DataFrame, checkpoint: str) -> None:
         """Run the stream over everything available now, then stop."""
-        text = F.to_json(F.struct(*VERSION_COLUMNS))
-        known = version_stream.select("reservation_key", text.alias("version"), F.md5(text).alias("row_hash")).groupBy(
-            "reservation_key").transformWithState(KnownVersions(), "version string", "Update", "None")
-        run_available(known, self.process, checkpoint)
+        run_available(known_versions(version_stream), self.process, checkpoint)
 
     def history(self) -> DataFrame:
         """Every version of every booking so far, with its validity interval."""
