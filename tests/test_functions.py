@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+import builders
 from tillhouse.functions.keys import person_key, source_key
 from tillhouse.functions.money import (minor_to_major, minor_to_major_by_currency, percent_half_up,
                                        signed_by_direction, type_by_sign)
 from tillhouse.functions.text import clean_email, strip_spaces
 from tillhouse.functions.times import local_to_utc, parse_instant, utc_to_local
+from tillhouse.operators.keys import surrogate_keys
 from tillhouse.operators.reports import lead_time_bucket
 
 
@@ -125,3 +128,15 @@ def test_keys(spark):
     p = spark.createDataFrame([("a@b.c", "k1"), (None, "k2")], "e string, k string").select(person_key("e", "k"))
     assert [r[0] for r in p.collect()] == [hashlib.md5(b"email|a@b.c").hexdigest(),
                                            hashlib.md5(b"unmatched|k2").hexdigest()]
+
+
+def test_surrogate_keys_shuffle_ids_once_and_count_missing_ones_once(spark):
+    """Made-up payments without a ticket, or of one ticket at two sites."""
+    pay = [{"site_no": s, "settle_no": n, "ticket_no": t} for s, n, t in [(1, 1, 5), (2, 1, 5), (1, 2, None), (2, 2, None), (1, 1, 5)]]
+    keys = surrogate_keys(builders.extracts(spark, settlements=pay, money_movements=[{"movement_key": 5}]))
+    got = sorted((r.entity, r.platform, str(r.source_id)) for r in keys.collect())
+    assert got == [("booking", "apex", "1-5"), ("booking", "apex", "2-5"), ("booking", "apex", "None"), ("booking", "hopscotch", "None"),
+                   ("payment", "apex", "1-1"), ("payment", "apex", "1-2"), ("payment", "apex", "2-1"), ("payment", "apex", "2-2"), ("payment", "hopscotch", "5")]
+    assert keys.where("source_id = '1-5'").first().key == hashlib.md5(b"apex|site=1|ticket|5").hexdigest()
+    plan = keys._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Exchange") == 1

@@ -12,33 +12,33 @@ def surrogate_keys(extracts: dict[str, DataFrame], versioned: str = "hopscotch",
     """One row per distinct (entity, platform, source id) with its key.
 
     Booking ids come from versions, tickets and both payment extracts, so payments that point
-    at missing bookings get keys too. Site-scoped ids read '<site>-<id>'. Ids are projected
-    and de-duplicated before any key is hashed.
+    at missing bookings get keys too. Site-scoped ids read '<site>-<id>'. Ids are
+    de-duplicated once, as numbers and before any key is hashed.
     """
-    e = extracts
-
-    def big(c: str):
-        return F.col(c).cast("bigint")
-
-    parts = [
-        ("venue", versioned, e["operators"].select(F.lit(None).cast("bigint").alias("_s"), big("operator_key").alias("_i")), "operator"),
-        ("venue", snapshot, e["sites"].select(F.lit(None).cast("bigint").alias("_s"), big("site_no").alias("_i")), "site"),
-        ("customer", versioned, e["patrons"].select(F.lit(None).cast("bigint").alias("_s"), big("patron_key").alias("_i")), "patron"),
-        ("customer", snapshot, e["profiles"].select(big("site_no").alias("_s"), big("profile_no").alias("_i")), "profile"),
-        ("booking", versioned, e["reservation_versions"].select(F.lit(None).cast("bigint").alias("_s"), big("reservation_key").alias("_i"))
-         .unionByName(e["money_movements"].select(F.lit(None).cast("bigint").alias("_s"), big("reservation_key").alias("_i"))), "reservation"),
-        ("booking", snapshot, e["tickets"].select(big("site_no").alias("_s"), big("ticket_no").alias("_i"))
-         .unionByName(e["settlements"].select(big("site_no").alias("_s"), big("ticket_no").alias("_i"))), "ticket"),
-        ("payment", versioned, e["money_movements"].select(F.lit(None).cast("bigint").alias("_s"), big("movement_key").alias("_i")), "movement"),
-        ("payment", snapshot, e["settlements"].select(big("site_no").alias("_s"), big("settle_no").alias("_i")), "settlement"),
+    # Entity, platform, kind of record, site column if ids count within a site, id column, extracts.
+    records = [
+        ("venue", versioned, "operator", None, "operator_key", ["operators"]),
+        ("venue", snapshot, "site", None, "site_no", ["sites"]),
+        ("customer", versioned, "patron", None, "patron_key", ["patrons"]),
+        ("customer", snapshot, "profile", "site_no", "profile_no", ["profiles"]),
+        ("booking", versioned, "reservation", None, "reservation_key", ["reservation_versions", "money_movements"]),
+        ("booking", snapshot, "ticket", "site_no", "ticket_no", ["tickets", "settlements"]),
+        ("payment", versioned, "movement", None, "movement_key", ["money_movements"]),
+        ("payment", snapshot, "settlement", "site_no", "settle_no", ["settlements"]),
     ]
-    out = None
-    for entity, platform, ids, kind in parts:
-        ids = ids.distinct()
-        scoped = kind in ("profile", "ticket", "settlement")
-        sid = scoped_id("_s", "_i") if scoped else F.col("_i").cast("string")
-        key = source_key(platform, kind, "_i", scope="_s" if scoped else None)
-        rows = ids.select(F.lit(entity).alias("entity"), F.lit(platform).alias("platform"), sid.alias("source_id"),
-                          key.alias("key"))
-        out = rows if out is None else out.unionByName(rows)
-    return out.distinct()
+    ids, described = None, F
+    for n, (entity, platform, kind, site, source_id, names) in enumerate(records):
+        s, i = F.col("_s"), F.col("_i")
+        for name in names:
+            scope = F.col(site).cast("bigint") if site else F.lit(0).cast("bigint")
+            number = F.col(source_id).cast("bigint")
+            whole = scope.isNotNull() & number.isNotNull()  # an id without one of its parts is no id
+            rows = extracts[name].select(F.lit(n).alias("_n"), F.when(whole, scope).alias("_s"), F.when(whole, number).alias("_i"))
+            ids = rows if ids is None else ids.unionByName(rows)
+        described = described.when(F.col("_n") == n, F.struct(
+            F.lit(entity).alias("entity"), F.lit(platform).alias("platform"),
+            (scoped_id(s, i) if site else i.cast("string")).alias("source_id"),
+            source_key(platform, kind, i, scope=s if site else None).alias("key")))
+    # Numbers compress so well that tasks sized by bytes would hold very many ids, so their count is fixed here.
+    tasks = int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ids.repartition(tasks, "_n", "_s", "_i").distinct().select(described.alias("_k")).select("_k.*")
