@@ -131,3 +131,11 @@ def test_payments_are_held_until_their_booking_lands(spark):
     got = {r.payment_key: (r.promoted, r.still_quarantined) for r in late_promotions(tables, m.unmatched_bookings, m.dim_venue).collect()}
     keys = {r[1]: r[0] for r in tables["money_movements"].select(source_key("hopscotch", "movement", "movement_key"), "movement_key").collect()}
     assert got == {keys[2]: (True, False), keys[3]: (True, False), keys[4]: (False, True), keys[5]: (False, False), keys[6]: (True, False)}
+
+
+def test_only_rows_of_touched_bookings_are_kept_for_the_fact_tables(loaded, spark):
+    """The second batch changes one ticket, so its facts are built from that ticket's rows, which are stored once."""
+    warehouse, _ = loaded
+    step = lambda name: spark.read.parquet(f"{warehouse.root}/steps/touched_{name}/batch_id=1")
+    assert step("tickets").count() == 1 and step("settlements").count() >= 1
+    assert step("reservation_versions").isEmpty() and step("money_movements").isEmpty()
