@@ -137,6 +137,14 @@ def test_payments_keep_their_state_without_python(spark, tmp_path):
     assert plan.isStreaming() and "Aggregate" in plan.toString() and "TransformWithState" not in plan.toString()
 
 
+def test_payments_are_kept_without_their_keys(spark, tmp_path):
+    """Keys are four times as long as source ids, and a state that holds them is read and written with every batch."""
+    venues = builders.extracts(spark, operators=[builders.OPERATOR], sites=[builders.SITE])
+    state = by_booking(payment_events(_streamed(spark, tmp_path, "money_movements"), _streamed(spark, tmp_path, "settlements"), venues["sites"]).unionByName(
+        booking_events(_streamed(spark, tmp_path, "reservation_versions"), _streamed(spark, tmp_path, "tickets"), venues["operators"])))
+    assert "_key" not in state.schema.simpleString()
+
+
 def test_takings_of_a_booking_with_two_venues_go_to_that_of_its_first_version(spark, tmp_path):
     """The made-up second version comes first and names another venue; the payment moves to the first version's venue and date stays."""
     version = {"reservation_key": 1, "patron_key": 5, "lifecycle": "LIVE", "session_start_ts": "2025-03-10T10:00:00Z"}
