@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import builders
-from tillhouse.functions.keys import person_key, source_key
+from tillhouse.functions.keys import packed, person_key, source_key, unpacked
 from tillhouse.functions.money import (minor_to_major, minor_to_major_by_currency, percent_half_up,
                                        signed_by_direction, type_by_sign)
 from tillhouse.functions.text import clean_email, strip_spaces
@@ -140,3 +140,11 @@ def test_surrogate_keys_shuffle_ids_once_and_count_missing_ones_once(spark):
     assert keys.where("source_id = '1-5'").first().key == hashlib.md5(b"apex|site=1|ticket|5").hexdigest()
     plan = keys._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_packed_keys_are_short_and_stay_different(spark):
+    digest = hashlib.md5(b"x").hexdigest()
+    keys = [digest, digest.upper(), digest[:16], "", " ", "k\u00e9", None]
+    rows = spark.createDataFrame([(k,) for k in keys], "k string").select("k", packed("k").alias("p"), unpacked(packed("k")).alias("back")).collect()
+    assert [r.back for r in rows] == keys and len(rows[0].p) == 16
+    assert len({None if r.p is None else bytes(r.p) for r in rows}) == len(keys)
