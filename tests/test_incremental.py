@@ -139,3 +139,28 @@ def test_only_rows_of_touched_bookings_are_kept_for_the_fact_tables(loaded, spar
     step = lambda name: spark.read.parquet(f"{warehouse.root}/steps/touched_{name}/batch_id=1")
     assert step("tickets").count() == 1 and step("settlements").count() >= 1
     assert step("reservation_versions").isEmpty() and step("money_movements").isEmpty()
+
+
+def test_stored_facts_meet_touched_bookings_where_they_lie(loaded):
+    """Months written by several batches are joined by booking without a shuffle, so a batch moves no stored rows."""
+    warehouse, _ = loaded
+    for table in ("fct_booking_version", "fct_booking", "fct_payment", "mart_booking_takings"):
+        joined = warehouse.core(table).hint("merge").join(warehouse.touched_bookings(1), "booking_key", "left_semi")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan, (table, plan)
+
+
+def test_a_warehouse_opened_again_takes_the_next_batch(spark, tmp_path):
+    """The second batch comes through a new object, which knows only the folder, and pays the first booking again. All made up."""
+    version = {"version_seq": 1, "operator_key": 10, "patron_key": 5, "lifecycle": "LIVE", "session_start_ts": "2025-03-10T10:00:00Z",
+               "booked_ts": "2025-03-01T10:00:00Z", "valid_from_ts": "2025-03-01T10:00:00Z", "iso_currency": "GBP"}
+    paid = lambda key: {"movement_key": key, "reservation_key": 1, "direction": "IN", "value": Decimal(5), "iso_currency": "GBP", "moved_ts": "2025-03-01T10:00:00Z"}
+    venues = {"operators": [builders.OPERATOR], "sites": [builders.SITE]}
+    versions = [{**version, "reservation_key": k} for k in (1, 2)]
+    IncrementalWarehouse(spark, str(tmp_path)).load_batch(builders.extracts(spark, **venues, reservation_versions=versions, money_movements=[paid(1)]))
+    IncrementalWarehouse(spark, str(tmp_path)).load_batch(builders.extracts(spark, **venues, money_movements=[paid(1), paid(2)]))
+    full = Model(builders.extracts(spark, **venues, reservation_versions=versions, money_movements=[paid(1), paid(2)]))
+    for table in ("fct_booking_version", "fct_booking", "fct_payment", "mart_booking_takings"):
+        rows = IncrementalWarehouse(spark, str(tmp_path)).core(table).collect()
+        problem = compare.diff([tuple(r) for r in rows], [tuple(r) for r in getattr(full, table).collect()])
+        assert not problem, (table, problem)
